@@ -30,7 +30,7 @@ def strip_cr(line: Column) -> Column:
 
 def is_blank(line: Column) -> Column:
     """True for empty or whitespace-only lines (after the carriage return is removed)."""
-    return F.trim(strip_cr(line), " \t") == ""
+    return F.trim(strip_cr(line), F.lit(" \t")) == ""
 
 
 def csv_fields(line: Column) -> Column:
