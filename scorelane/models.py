@@ -55,8 +55,14 @@ class Feature:
         return "string" if self.is_text else NUMERIC_TYPES.get(self.dtype, "double")
 
     def typed(self, col: Column) -> Column:
-        """The raw input cast to the feature's declared type (NULL when it does not convert)."""
-        return col.cast("string") if self.is_text else col.try_cast(self.spark_type)
+        """The raw input in the feature's type: text, float for Float32, else double.
+
+        Integer features are read as doubles so that text such as '2.0' keeps
+        its value; anything that does not convert is NULL.
+        """
+        if self.is_text:
+            return col.cast("string")
+        return col.try_cast("float") if self.dtype == "Float32" else col.try_cast("double")
 
     def value(self, col: Column) -> Column:
         """Numeric value the model uses for this feature, as a double."""
