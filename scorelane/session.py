@@ -27,6 +27,8 @@ def local_session(app: str = "scorelane", cores: int = 8, checkpoint_dir: str |
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores)))
     for key, value in RECOMMENDED_CONF.items():
         builder = builder.config(key, value)
+    if checkpoint_dir:
+        builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
