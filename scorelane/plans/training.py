@@ -155,31 +155,32 @@ def _distances(zcols: list[str], centres: list[list[float]]) -> list[Column]:
             for c in centres]
 
 
-def cluster_distance_features(spark: SparkSession, base: str, k: int = 8, max_rounds: int = 30) -> DataFrame:
+def cluster_distance_features(spark: SparkSession, base: str, k: int = 8, seeds: tuple[int, ...] = (1, 2, 3),
+                              max_iter: int = 1000) -> DataFrame:
     """Cluster id, distance to each of k centres and the cluster's share of class-3 readings.
 
-    MLlib k-means (k-means|| start) fits the centres; Lloyd rounds then run
-    until assignments stop changing, so every centre is the mean of its
-    readings and every reading sits at its nearest centre. Each round is one
-    pass with the k centres as literals and one k-row aggregate.
+    MLlib k-means (k-means|| starts) runs from several seeds concurrently, each
+    until no centre moves (so every centre is the mean of its readings and
+    every reading sits at its nearest centre); the run with the smallest sum
+    of squared distances wins. The final assignment and distances are one
+    projection with the k centres as literals.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     data, zcols = standardized_channels(spark, base, ["cool_cond"])
     data = data.persist()
     vec = VectorAssembler(inputCols=zcols, outputCol="v").transform(data).select("v").persist()
-    km = KMeans(k=k, featuresCol="v", seed=11, maxIter=100, tol=0.0).fit(vec)
+
+    def fit(seed: int):
+        return KMeans(k=k, featuresCol="v", seed=seed, maxIter=max_iter, tol=1e-12, initSteps=5).fit(vec)
+
+    with ThreadPoolExecutor(len(seeds)) as pool:
+        fitted = list(pool.map(fit, seeds))
     vec.unpersist()
-    centres = [list(map(float, c)) for c in km.clusterCenters()]
-    for _ in range(max_rounds):
-        d = _distances(zcols, centres)
-        best = F.array_min(F.array(*[F.struct(x.alias("d"), F.lit(j).alias("j")) for j, x in enumerate(d)]))["j"]
-        means = data.select(best.alias("c"), *zcols).groupBy("c").agg(*[F.avg(z).alias(z) for z in zcols]).collect()
-        new = [list(c) for c in centres]
-        for r in means:
-            new[r["c"]] = [float(r[z]) for z in zcols]
-        moved = float(np.max(np.abs(np.array(new) - np.array(centres))))
-        centres = new
-        if moved < 1e-9:
-            break
+    best_model = min(fitted, key=lambda m: m.summary.trainingCost)
+    if best_model.summary.numIter >= max_iter:
+        log.warning("k-means stopped after %d iterations before converging", max_iter)
+    centres = [list(map(float, c)) for c in best_model.clusterCenters()]
     d = _distances(zcols, centres)
     best = F.array_min(F.array(*[F.struct(x.alias("d"), F.lit(j).alias("j")) for j, x in enumerate(d)]))["j"]
     out = data.select("reading_id", "cool_cond", best.cast("int").alias("cluster_id"),
