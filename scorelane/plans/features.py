@@ -130,7 +130,7 @@ SELECT l.id, CAST(year(d) AS INT) AS year, CAST(month(d) AS INT) AS month, CAST(
        CAST(isodow(d) AS INT) AS day_of_week, CAST(dayofyear(d) AS INT) AS day_of_year,
        CAST(d - DATE '1970-01-01' AS INT) AS epoch_days,
        EXISTS (SELECT 1 FROM holidays h WHERE h.holiday_date = d AND (h.region = 'ALL' OR h.region = l.addr_state)) AS is_holiday
-FROM (SELECT id, addr_state, CAST(issue_d AS DATE) AS d FROM loan_applications) l
+FROM (SELECT id, addr_state, CAST(timezone('UTC', issue_d) AS DATE) AS d FROM loan_applications) l
 """
 
 TEXT_TFIDF_SQL = r"""

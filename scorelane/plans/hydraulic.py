@@ -149,7 +149,7 @@ WHERE l.line_no <> 1 AND l.file_path IN (SELECT file_path FROM landed_files WHER
 FILE_MANIFEST_SQL = """
 WITH m AS (SELECT model_id, created_at FROM model_specs WHERE name = 'hydraulic_cooler' AND status = 'active'),
 f AS (SELECT file_path, any_value(format) AS format, any_value(layout) AS layout, max(size_bytes) AS size_bytes,
-             max(mime_type) AS mime_type, min(listed_at) AS first_listed_at, count(*) AS sightings
+             max(mime_type) AS mime_type, timezone('UTC', min(listed_at)) AS first_listed_at, count(*) AS sightings
       FROM landed_files GROUP BY file_path),
 lc AS (SELECT file_path, count(*) AS lines FROM landed_lines
        WHERE trim(regexp_replace(line, '\\r$', ''), ' \t') <> '' GROUP BY file_path),
@@ -160,6 +160,6 @@ SELECT f.file_path, f.format, f.layout, f.size_bytes, f.mime_type, f.first_liste
        CAST(CASE WHEN f.format = 'csv' THEN
               CASE WHEN f.layout = 'batch' THEN greatest(coalesce(lc.lines, 0) - 1, 0) ELSE coalesce(lc.lines, 0) END
             ELSE coalesce(rc.readings, 0) END AS BIGINT) AS records,
-       (SELECT model_id FROM m) AS model_id, (SELECT created_at FROM m) AS model_created_at
+       (SELECT model_id FROM m) AS model_id, (SELECT timezone('UTC', created_at) FROM m) AS model_created_at
 FROM f LEFT JOIN lc USING (file_path) LEFT JOIN rc USING (file_path)
 """
