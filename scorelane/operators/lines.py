@@ -36,9 +36,15 @@ def lines_of(lines: DataFrame, paths: DataFrame) -> DataFrame:
 
 
 def with_fields(lines: DataFrame) -> DataFrame:
-    """Adds ``fields`` (cleaned fields), ``n_fields`` and ``blank`` to each line."""
+    """Adds ``fields`` (cleaned fields), ``n_fields`` and ``blank`` to each line.
+
+    The parse is produced by a one-row generator rather than a projection:
+    the optimizer would otherwise push later filters on derived columns
+    (status, error counts) below it and repeat the whole parse for every
+    reference in the condition.
+    """
     cleaned = F.transform(text.csv_fields(F.col("line")), text.clean_field)
-    return (lines.withColumn("fields", cleaned)
+    return (lines.select("*", F.explode(F.array(cleaned)).alias("fields"))
             .withColumn("n_fields", F.size("fields").cast("int"))
             .withColumn("blank", text.is_blank(F.col("line"))))
 

@@ -33,24 +33,32 @@ def column_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         F.col("r.distinct").cast("bigint").alias("distinct"), "r.min", "r.max", "r.mean", "r.stddev")
 
 
+def _long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """(column_name, value) rows: each row's columns side by side become one row per column.
+
+    A grouped aggregate over this long form keeps one small buffer per column
+    group, where a wide aggregate would carry every column's buffer at once
+    (too many fields for generated code with sketches such as HyperLogLog).
+    """
+    items = F.array(*[F.struct(F.lit(c).alias("column_name"), qcol(c).cast("double").alias("value")) for c in columns])
+    return df.select(F.inline(items))
+
+
 def approx_stats(df: DataFrame, columns: Sequence[str], quantiles: Sequence[float] = (0.05, 0.5, 0.95),
                  accuracy: int = 10_000, rsd: float = 0.01) -> DataFrame:
     """column_name, approximate quantiles and distinct count per column, in one pass.
 
     Quantile rank error is about n/accuracy; distinct counts have relative
-    standard deviation ``rsd``. Both are bounded sketches per column.
+    standard deviation ``rsd``. Both are bounded sketches per column, combined
+    map-side before the shuffle.
     """
-    aggs = []
-    for i, c in enumerate(columns):
-        aggs += [F.percentile_approx(qcol(c).cast("double"), list(quantiles), accuracy).alias(f"q{i}"),
-                 F.approx_count_distinct(qcol(c), rsd).alias(f"d{i}")]
-    one = df.agg(*aggs)
     qnames = [f"p{int(round(q * 100)):02d}" for q in quantiles]
-    items = [F.struct(F.lit(c).alias("column_name"),
-                      *[F.col(f"q{i}")[j].alias(qn) for j, qn in enumerate(qnames)],
-                      F.col(f"d{i}").cast("bigint").alias("approx_distinct"))
-             for i, c in enumerate(columns)]
-    return one.select(_rows(items).alias("r")).select("r.*")
+    agg = _long(df, columns).groupBy("column_name").agg(
+        F.percentile_approx("value", list(quantiles), accuracy).alias("q"),
+        F.approx_count_distinct("value", rsd).alias("d"))
+    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
+    return agg.orderBy(order).select("column_name", *[F.col("q")[j].alias(n) for j, n in enumerate(qnames)],
+                                     F.col("d").cast("bigint").alias("approx_distinct"))
 
 
 def top_k(df: DataFrame, group: Sequence[str], order: Sequence[Column], k: int, shards: int = 64,
@@ -118,19 +126,20 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFra
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """column_a, column_b, n (both present) and Pearson correlation for every pair, in one pass.
 
-    NULL when either column is constant over the pair's rows.
+    Each row contributes one (pair, a, b) row per pair where both values are
+    present; a grouped aggregate per pair keeps four small buffers, combined
+    map-side. NULL when either column is constant over the pair's rows.
     """
     pairs = [(a, b) for i, a in enumerate(columns) for b in columns[i + 1:]]
-    aggs = []
-    for j, (a, b) in enumerate(pairs):
-        xa, xb = qcol(a).cast("double"), qcol(b).cast("double")
-        both = xa.isNotNull() & xb.isNotNull()
-        aggs += [F.count(F.when(both, 1)).alias(f"n{j}"), F.corr(xa, xb).alias(f"r{j}"),
-                 F.var_pop(F.when(both, xa)).alias(f"va{j}"), F.var_pop(F.when(both, xb)).alias(f"vb{j}")]
-    one = df.agg(*aggs)
-    items = [F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(f"n{j}").alias("n"),
-                      F.when((F.col(f"va{j}") > 0) & (F.col(f"vb{j}") > 0) & ~F.isnan(F.col(f"r{j}")),
-                             F.col(f"r{j}")).alias("corr"))
-             for j, (a, b) in enumerate(pairs)]
-    return one.select(_rows(items).alias("r")).select(
-        "r.column_a", "r.column_b", F.col("r.n").cast("bigint").alias("n"), "r.corr")
+    items = F.array(*[F.struct(F.lit(j).alias("pair"), qcol(a).cast("double").alias("a"),
+                               qcol(b).cast("double").alias("b")) for j, (a, b) in enumerate(pairs)])
+    long = df.select(F.inline(items)).where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    agg = long.groupBy("pair").agg(F.count(F.lit(1)).alias("n"), F.corr("a", "b").alias("r"),
+                                   F.var_pop("a").alias("va"), F.var_pop("b").alias("vb"))
+    names = F.array(*[F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b")) for a, b in pairs])
+    every = df.sparkSession.range(len(pairs)).select(F.col("id").cast("int").alias("pair"))
+    out = every.join(agg, "pair", "left").select(
+        "pair", F.element_at(names, F.col("pair") + 1).alias("names"),
+        F.coalesce("n", F.lit(0)).cast("bigint").alias("n"),
+        F.when((F.col("va") > 0) & (F.col("vb") > 0) & ~F.isnan(F.col("r")), F.col("r")).alias("corr"))
+    return out.orderBy("pair").select("names.column_a", "names.column_b", "n", "corr")

@@ -23,6 +23,7 @@ def local_session(app: str = "scorelane", cores: int = 8, checkpoint_dir: str |
     """A local session for tests and benchmarks (clusters pass their own session)."""
     builder = (SparkSession.builder.master(f"local[{cores}]").appName(app)
                .config("spark.ui.enabled", "false")
+               .config("spark.ui.showConsoleProgress", "false")
                .config("spark.driver.memory", "16g")
                .config("spark.sql.shuffle.partitions", str(shuffle_partitions or cores)))
     for key, value in RECOMMENDED_CONF.items():
