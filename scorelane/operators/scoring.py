@@ -72,31 +72,38 @@ def predicted_class(df: DataFrame, model: LinearModel, key: str) -> DataFrame:
         class_of(F.col("b.label")).alias("predicted_class"), F.col("b.probability").alias("probability"))
 
 
-def score_batches(df: DataFrame, predict: Callable[[pd.DataFrame], pd.DataFrame], schema: str,
-                  features: Sequence[str] | None = None) -> DataFrame:
-    """Apply a Python model (pandas frame -> pandas frame of outputs) with Arrow batches.
-
-    Only the feature columns travel to Python; filters and projections should be
-    applied before this step since the plan cannot push them through it. The
-    model function is shipped once per task and called once per Arrow batch.
-    The output frame must keep the row count; input columns are appended back.
+def score_batches(df: DataFrame, predict: Callable[[pd.DataFrame], pd.DataFrame], outputs: Sequence[str],
+                  features: Sequence[str] | None = None, dtype: str = "double") -> DataFrame:
+    """Apply a Python model (pandas frame -> pandas frame of ``outputs``) on Arrow batches.
+
+    Every input column is kept and the outputs are appended. Only the feature
+    columns reach the model; filters and projections should come before this
+    step since the plan cannot push them through it. The model function is
+    shipped once per task and called once per Arrow batch.
     """
-    cols = list(features or df.columns)
-    passthrough = [c for c in df.columns]
+    names = list(df.columns)
+    feats = list(features or names)
+    safe = [f"__c{i}" for i in range(len(names))]
+    outs = [f"__o{j}" for j in range(len(outputs))]
+    renamed = df.select(*[qcol(c).alias(s) for c, s in zip(names, safe)])
+    by_name = dict(zip(names, safe))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            out = predict(batch[cols])
-            if len(out) != len(batch):
+            frame = batch[[by_name[f] for f in feats]]
+            frame.columns = feats
+            result = predict(frame)
+            if len(result) != len(batch):
                 raise ValueError("a model must return one row per input row")
-            yield pd.concat([batch[passthrough].reset_index(drop=True), out.reset_index(drop=True)], axis=1)
-
-    in_schema = ", ".join(f"{qcol_name(f.name)} {f.dataType.simpleString()}" for f in df.schema.fields)
-    return df.mapInPandas(run, f"{in_schema}, {schema}")
-
-
-def qcol_name(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"
+            result = result[list(outputs)].reset_index(drop=True)
+            result.columns = outs
+            yield pd.concat([batch.reset_index(drop=True), result], axis=1)
+
+    schema = ", ".join([f"{s} {f.dataType.simpleString()}" for s, f in zip(safe, df.schema.fields)] +
+                       [f"{o} {dtype}" for o in outs])
+    mapped = renamed.mapInPandas(run, schema)
+    return mapped.select(*[F.col(s).alias(c) for c, s in zip(names, safe)],
+                         *[F.col(o).alias(n) for o, n in zip(outs, outputs)])
 
 
 def pandas_predictor(model: LinearModel) -> Callable[[pd.DataFrame], pd.DataFrame]:
