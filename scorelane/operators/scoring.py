@@ -136,3 +136,48 @@ def pandas_predictor(model: LinearModel) -> Callable[[pd.DataFrame], pd.DataFram
         return pd.DataFrame(out, columns=list(model.outputs))
 
     return predict
+
+
+def _sql_text(value: str) -> str:
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def sql_expressions(model: LinearModel) -> tuple[list[str], list[str]]:
+    """Parameter declarations and one SQL expression per output, for SQL functions."""
+    params = [f"p{i} {'STRING' if f.is_text else 'DOUBLE'}" for i, f in enumerate(model.features)]
+    xs = []
+    for i, f in enumerate(model.features):
+        if f.is_text:
+            levels = ", ".join(_sql_text(v) for v in (f.levels or ()))
+            xs.append(f"CAST(coalesce(array_position(array({levels}), p{i}), 0) AS DOUBLE)" if levels else "0.0D")
+        else:
+            xs.append(f"coalesce(CAST(p{i} AS DOUBLE), {float(f.fill)!r}D)" if f.fill is not None
+                      else f"CAST(p{i} AS DOUBLE)")
+    zs = [" + ".join([f"{float(model.intercepts[k])!r}D"] +
+                     [f"({float(f.weights[k])!r}D * {x})" for f, x in zip(model.features, xs)])
+          for k in range(model.margins)]
+    if model.kind == "linear":
+        outs = [zs[0]]
+    elif model.kind == "logistic":
+        p1 = f"(1.0D / (1.0D + exp(-({zs[0]}))))"
+        outs = [f"(1.0D - {p1})", p1]
+    else:
+        top = "greatest(" + ", ".join(f"({z})" for z in zs) + ")"
+        exps = [f"exp(({z}) - {top})" for z in zs]
+        outs = [f"({e}) / ({' + '.join(exps)})" for e in exps]
+    return params, outs
+
+
+def register_sql_functions(spark, model: LinearModel, prefix: str) -> list[str]:
+    """Temporary SQL functions ``<prefix>_<output>`` taking the features in model order.
+
+    The bodies are plain SQL expressions, so calls from SQL queries are
+    compiled like any other expression.
+    """
+    params, outs = sql_expressions(model)
+    names = []
+    for out, body in zip(sql_names(model.outputs), outs):
+        name = f"{prefix}_{out}".replace("?", "")
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({', '.join(params)}) RETURNS DOUBLE RETURN {body}")
+        names.append(name)
+    return names

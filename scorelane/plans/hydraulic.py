@@ -89,6 +89,16 @@ def realtime_line_scores(spark: SparkSession, base: str) -> DataFrame:
     return model.score(bound).select("file_path", "line_no", *[qcol(o) for o in model.outputs])
 
 
+def realtime_first_row_scores(spark: SparkSession, base: str) -> DataFrame:
+    """Real-time mode: only the first cleanly bound row of each real-time file is scored."""
+    from scorelane.operators.positions import first_row_per_file
+
+    t, model = _setup(spark, base)
+    bound = bind_lines_by_position(spark, base).where(F.col("status") == "ok")
+    first = first_row_per_file(bound, model.feature_names)
+    return model.score(first).select("file_path", "line_no", *[qcol(o) for o in model.outputs])
+
+
 def score_text(model) -> F.Column:
     """The outputs joined by commas, each rounded to 6 places in plain notation."""
     return F.concat_ws(",", *[plain6(qcol(o)) for o in model.outputs])
