@@ -1,9 +1,9 @@
 """Row positions: dense indexes from an explicit order, pairing by position, first row per file.
 
 A DataFrame has no row order, so positions come from an order column. Dense
-indexes are built from range partitions: each partition is numbered by a
-window over that partition alone, and a small table of per-partition counts
-gives the offsets. No window spans the whole table.
+indexes are built from ordered buckets: each bucket is numbered by a window
+over that bucket alone, and a small table of per-bucket counts gives the
+offsets. No window spans the whole table.
 """
 
 from __future__ import annotations
@@ -14,18 +14,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dense_index(df: DataFrame, order: Sequence[str], name: str = "pos", parts: int | None = None) -> DataFrame:
-    """Adds ``name``: 0-based position of each row in ``order`` (which must be unique)."""
-    n = parts or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("__pid", F.spark_partition_id())
-    counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__pid", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    in_part = Window.partitionBy("__pid").orderBy(*order)
-    numbered = ranged.withColumn("__rn", F.row_number().over(in_part))
-    return (numbered.join(offsets, "__pid")
+def dense_index(df: DataFrame, order: Sequence[str], name: str = "pos", buckets: int = 256) -> DataFrame:
+    """Adds ``name``: 0-based position of each row in ``order`` (which must be unique).
+
+    Rows are placed in ordered buckets by approximate quantiles of the first
+    order column (boundaries computed once and fixed as literals, so every
+    use of the plan buckets alike); rows are numbered by a window inside each
+    bucket, and bucket offsets come from a small per-bucket count table.
+    """
+    first = F.col(order[0])
+    numeric = dict(df.dtypes)[order[0]] in ("int", "bigint", "smallint", "tinyint", "double", "float",
+                                             "timestamp", "date") or dict(df.dtypes)[order[0]].startswith("decimal")
+    if numeric and buckets > 1:
+        key = first.cast("timestamp").cast("double") if dict(df.dtypes)[order[0]] in ("timestamp", "date") \
+            else first.cast("double")
+        probs = [i / buckets for i in range(1, buckets)]
+        bounds = sorted(set(df.select(key.alias("__k")).approxQuantile("__k", probs, 0.001)))
+        arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
+        bucket = F.size(F.filter(arr, lambda b: b < key)).cast("int")
+    else:
+        bucket = F.lit(0)
+    staged = df.withColumn("__b", bucket)
+    counts = staged.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
+    before = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("__b", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    in_bucket = Window.partitionBy("__b").orderBy(*order)
+    numbered = staged.withColumn("__rn", F.row_number().over(in_bucket))
+    return (numbered.join(offsets, "__b")
             .withColumn(name, (F.col("__off") + F.col("__rn") - 1).cast("bigint"))
-            .drop("__pid", "__n", "__off", "__rn"))
+            .drop("__b", "__n", "__off", "__rn"))
 
 
 def join_by_position(left: DataFrame, left_order: Sequence[str], right: DataFrame, right_order: Sequence[str]
