@@ -29,9 +29,10 @@ def predictions(spark: SparkSession, base: str, task: str | list[str] | None = N
 
 
 def _binary(spark: SparkSession, base: str) -> DataFrame:
+    """Binary predictions with an outcome and a logged score (rows without probabilities cannot be ranked)."""
     rows = predictions(spark, base, "binary")
     return rows.select("model_id", "scored_at", F.try_element_at("probs", F.lit(2)).alias("p"),
-                       F.col("actual").cast("int").alias("y"))
+                       F.col("actual").cast("int").alias("y")).where(F.col("p").isNotNull())
 
 
 def metric_confusion(spark: SparkSession, base: str) -> DataFrame:
@@ -41,7 +42,8 @@ def metric_confusion(spark: SparkSession, base: str) -> DataFrame:
 def metric_logloss(spark: SparkSession, base: str) -> DataFrame:
     rows = predictions(spark, base, ["binary", "multiclass"])
     q = F.try_element_at("probs", (F.col("actual").cast("int") + 1))
-    return metrics.logloss(rows.select("model_id", q.alias("q")), "q", BY) \
+    scored = rows.select("model_id", q.alias("q")).where(F.col("q").isNotNull())
+    return metrics.logloss(scored, "q", BY) \
         .select("model_id", F.col("n").cast("bigint").alias("n"), "logloss")
 
 
@@ -84,7 +86,8 @@ def model_monitoring_daily(spark: SparkSession, base: str) -> DataFrame:
         F.sqrt(F.avg(F.when(F.col("task") == "regression", F.pow(F.col("predicted") - F.col("actual"), 2))))
         .alias("rmse"))
     binary = rows.where((F.col("task") == "binary") & F.col("actual").isNotNull()).select(
-        "model_id", "day", F.try_element_at("probs", F.lit(2)).alias("p"), F.col("actual").cast("int").alias("y"))
+        "model_id", "day", F.try_element_at("probs", F.lit(2)).alias("p"), F.col("actual").cast("int").alias("y")) \
+        .where(F.col("p").isNotNull())
     aucs = metrics.auc(binary, "y", "p", ["model_id", "day"]).select("model_id", "day", "auc")
     specs = t.model_specs.select("model_id", F.col("name").alias("model_name"), F.col("version").alias("model_version"))
     return (counts.join(aucs, ["model_id", "day"], "left").join(specs, "model_id", "left")
@@ -119,7 +122,7 @@ log AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY log_id ORDER BY
 
 METRIC_CONFUSION_SQL = f"""
 WITH {_LOG_ONCE},
-b AS (SELECT model_id, probs[2] AS p, CAST(actual AS INT) AS y FROM log WHERE task = 'binary' AND actual IS NOT NULL),
+b AS (SELECT model_id, probs[2] AS p, CAST(actual AS INT) AS y FROM log WHERE task = 'binary' AND actual IS NOT NULL AND probs[2] IS NOT NULL),
 c AS (SELECT model_id, count(*) AS n,
         count(*) FILTER (WHERE p >= 0.5 AND y = 1) AS tp, count(*) FILTER (WHERE p >= 0.5 AND y <> 1) AS fp,
         count(*) FILTER (WHERE p < 0.5 AND y <> 1) AS tn, count(*) FILTER (WHERE p < 0.5 AND y = 1) AS fn
@@ -139,13 +142,14 @@ FROM r
 METRIC_LOGLOSS_SQL = f"""
 WITH {_LOG_ONCE}
 SELECT model_id, CAST(count(*) AS BIGINT) AS n, avg(-ln(greatest(probs[CAST(actual AS INT) + 1], 1e-15))) AS logloss
-FROM log WHERE task IN ('binary', 'multiclass') AND actual IS NOT NULL GROUP BY model_id
+FROM log WHERE task IN ('binary', 'multiclass') AND actual IS NOT NULL
+  AND probs[CAST(actual AS INT) + 1] IS NOT NULL GROUP BY model_id
 """
 
 # ROC area by average ranks: (sum of positive ranks - P(P+1)/2) / (P N); ties share their mean rank.
 METRIC_AUC_GINI_SQL = f"""
 WITH {_LOG_ONCE},
-b AS (SELECT model_id, probs[2] AS p, CAST(actual AS INT) AS y FROM log WHERE task = 'binary' AND actual IS NOT NULL),
+b AS (SELECT model_id, probs[2] AS p, CAST(actual AS INT) AS y FROM log WHERE task = 'binary' AND actual IS NOT NULL AND probs[2] IS NOT NULL),
 r AS (SELECT model_id, y, (rank() OVER (PARTITION BY model_id ORDER BY p)
                           + (count(*) OVER (PARTITION BY model_id, p) - 1) / 2.0) AS rk FROM b),
 s AS (SELECT model_id, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y <> 1) AS neg,
@@ -158,7 +162,7 @@ FROM s
 
 METRIC_AUCPR_SQL = f"""
 WITH {_LOG_ONCE},
-b AS (SELECT model_id, probs[2] AS p, CAST(actual AS INT) AS y FROM log WHERE task = 'binary' AND actual IS NOT NULL),
+b AS (SELECT model_id, probs[2] AS p, CAST(actual AS INT) AS y FROM log WHERE task = 'binary' AND actual IS NOT NULL AND probs[2] IS NOT NULL),
 t AS (SELECT model_id, p, count(*) FILTER (WHERE y = 1) AS pos, count(*) AS cnt FROM b GROUP BY model_id, p),
 c AS (SELECT model_id, p, pos, sum(pos) OVER w AS tp, sum(cnt) OVER w AS k,
              sum(pos) OVER (PARTITION BY model_id) AS tot
