@@ -214,3 +214,82 @@ SELECT id,
        ELSE addr_state END AS addr_state
 FROM loan_applications
 """
+
+
+def _loan_features_sql(rows: str) -> str:
+    """CTEs ending in ``x``: (rk, id, name, pos, w, mean, x) for the active loan model over ``rows``.
+
+    ``rows`` is a query returning loan rows with a unique row key ``rk``.
+    """
+    casts = ", ".join(c if c in TEXT_FEATURES else f"CAST({c} AS VARCHAR) AS {c}" for c in SELECT_COLUMNS[1:])
+    return f"""
+m AS (SELECT * FROM model_specs WHERE name = 'loan_default' AND status = 'active'),
+fv AS (SELECT f.name AS name, f.dtype AS dtype, f.fill AS fill, f.mean AS mean, f.levels AS levels, f.weights[1] AS w, pos
+       FROM (SELECT unnest(features) AS f, generate_subscripts(features, 1) AS pos FROM m)),
+src AS ({rows}),
+long AS (SELECT * FROM (SELECT rk, id, {casts} FROM src)
+         UNPIVOT INCLUDE NULLS (v FOR name IN ({", ".join(SELECT_COLUMNS[1:])}))),
+x AS (SELECT long.rk, long.id, fv.name, fv.pos, fv.w, fv.mean,
+             CASE WHEN fv.dtype = 'Str' THEN CAST(coalesce(list_position(fv.levels, long.v), 0) AS DOUBLE)
+                  ELSE coalesce(CAST(long.v AS DOUBLE), fv.fill) END AS x
+      FROM long JOIN fv USING (name))"""
+
+
+_ACCEPTED_ROWS = """SELECT row_number() OVER () AS rk, l.* FROM loan_applications l
+  JOIN (SELECT id FROM loan_applications WHERE id IS NOT NULL GROUP BY id HAVING count(*) = 1) once USING (id)"""
+_SELECTED_ROWS = """SELECT row_number() OVER () AS rk, s.* FROM sel s
+  JOIN (SELECT id FROM sel WHERE id IS NOT NULL GROUP BY id HAVING count(*) = 1) once USING (id)"""
+_CONTRIB_COLUMNS = ", ".join(f"max(w * (x - mean)) FILTER (WHERE name = '{c}') AS contrib_{c}"
+                             for c in SELECT_COLUMNS[1:])
+
+LOAN_INSERT_SCORES_SQL = f"""
+WITH {_loan_features_sql("SELECT row_number() OVER () AS rk, * FROM loan_applications WHERE id IS NOT NULL")},
+z AS (SELECT rk, any_value(id) AS id, (SELECT intercepts[1] FROM m) + sum(w * x) AS z FROM x GROUP BY rk)
+SELECT id, 1 - 1 / (1 + exp(-z)) AS bad_loan_0, 1 / (1 + exp(-z)) AS bad_loan_1 FROM z
+"""
+
+LINEAR_CONTRIBUTIONS_SQL = f"""
+WITH {_loan_features_sql(_ACCEPTED_ROWS)}
+SELECT id, {_CONTRIB_COLUMNS}, (SELECT intercepts[1] FROM m) + sum(w * mean) AS contrib_bias
+FROM x GROUP BY id
+"""
+
+FEATURE_IMPORTANCE_SQL = f"""
+WITH {_loan_features_sql(_ACCEPTED_ROWS)},
+i AS (SELECT name, pos, avg(abs(w * (x - mean))) AS importance FROM x GROUP BY name, pos)
+SELECT name AS feature, importance, importance / sum(importance) OVER () AS share,
+       CAST(row_number() OVER (ORDER BY importance DESC, pos) AS INT) AS rank FROM i
+"""
+
+TOP_REASONS_SQL = f"""
+WITH {_loan_features_sql(_ACCEPTED_ROWS)},
+c AS (SELECT id, name, pos, w * (x - mean) AS contribution FROM x),
+r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY abs(contribution) DESC, pos) AS rank FROM c)
+SELECT id, CAST(rank AS INT) AS rank, name AS feature, contribution FROM r WHERE rank <= 3
+"""
+
+PARTIAL_DEPENDENCE_SQL = f"""
+WITH {_loan_features_sql(_ACCEPTED_ROWS)},
+g AS (SELECT 5.0 + 2.5 * i AS int_rate FROM range(11) t(i)),
+z AS (SELECT g.int_rate, x.rk, (SELECT intercepts[1] FROM m)
+             + sum(x.w * CASE WHEN x.name = 'int_rate' THEN g.int_rate ELSE x.x END) AS z
+      FROM x CROSS JOIN g GROUP BY g.int_rate, x.rk),
+p AS (SELECT int_rate, 1 / (1 + exp(-z)) AS p1 FROM z)
+SELECT CAST(int_rate AS DOUBLE) AS int_rate, CAST(count(*) AS BIGINT) AS rows, avg(p1) AS mean_p1, min(p1) AS min_p1,
+       max(p1) AS max_p1
+FROM p GROUP BY int_rate
+"""
+
+LOAN_MERGE_SCORES_SQL = f"""
+WITH sel AS (SELECT * FROM loan_applications WHERE issue_d >= TIMESTAMPTZ '2025-01-01 00:00:00+00'),
+{_loan_features_sql(_SELECTED_ROWS)},
+z AS (SELECT id, (SELECT intercepts[1] FROM m) + sum(w * x) AS z FROM x GROUP BY id),
+fresh AS (SELECT id, 1 - 1 / (1 + exp(-z)) AS b0, 1 / (1 + exp(-z)) AS b1 FROM z),
+old AS (SELECT * FROM (SELECT id, bad_loan_0, bad_loan_1, row_number() OVER (PARTITION BY id
+          ORDER BY loan_amnt, bad_loan_0 NULLS FIRST, bad_loan_1 NULLS FIRST) AS rn
+        FROM loan_applications WHERE id IS NOT NULL) WHERE rn = 1)
+SELECT old.id, CASE WHEN fresh.id IS NOT NULL THEN fresh.b0 ELSE old.bad_loan_0 END AS bad_loan_0,
+       CASE WHEN fresh.id IS NOT NULL THEN fresh.b1 ELSE old.bad_loan_1 END AS bad_loan_1,
+       fresh.id IS NOT NULL AS updated
+FROM old LEFT JOIN fresh USING (id)
+"""

@@ -139,3 +139,114 @@ def rolling_features(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
     prev = series.previous_values(rows, "rig_id", "read_at", KEY, "eff_fact_pct", k)
     n, mean, mx, ewma = series.trailing_stats(F.col("prev"))
     return prev.select(KEY, n, mean.alias("mean_prev5"), mx.alias("max_prev5"), ewma.alias("ewma_prev5"))
+
+
+# --- reference SQL (DuckDB) ---------------------------------------------------
+
+_CHANNEL_LIST = ", ".join(CHANNELS)
+
+
+def _cooler_probabilities_sql(model_filter: str) -> str:
+    """CTEs ending in ``p``: (reading_id, version, k, output, p) for the selected cooler models."""
+    return f"""
+ms AS (SELECT * FROM model_specs WHERE name = 'hydraulic_cooler' AND {model_filter}),
+fw AS (SELECT version, f.name AS name, f.fill AS fill, f.weights AS w FROM (SELECT version, unnest(features) AS f FROM ms)),
+r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY ingested_at) AS rn FROM sensor_readings)
+      WHERE rn = 1),
+long AS (SELECT * FROM (SELECT reading_id, {_CHANNEL_LIST} FROM r) UNPIVOT INCLUDE NULLS (v FOR name IN ({_CHANNEL_LIST}))),
+zk AS (SELECT l.reading_id, fw.version, k.k, sum(fw.w[k.k] * coalesce(CAST(l.v AS DOUBLE), fw.fill)) AS s
+       FROM long l JOIN fw USING (name) CROSS JOIN range(1, 4) k(k) GROUP BY l.reading_id, fw.version, k.k),
+z AS (SELECT zk.reading_id, zk.version, zk.k, zk.s + ms.intercepts[zk.k] AS z, ms.outputs[zk.k] AS output
+      FROM zk JOIN ms USING (version)),
+e AS (SELECT *, exp(z - max(z) OVER (PARTITION BY reading_id, version)) AS e FROM z),
+p AS (SELECT reading_id, version, k, output, e / sum(e) OVER (PARTITION BY reading_id, version) AS p FROM e),
+best AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY reading_id, version ORDER BY p DESC, k) AS b FROM p)
+         WHERE b = 1)"""
+
+
+_ACTIVE = _cooler_probabilities_sql("status = 'active'")
+
+RELABEL_OUTPUTS_SQL = f"""
+WITH {_ACTIVE}
+SELECT reading_id, max(p) FILTER (WHERE k = 1) AS cool_3, max(p) FILTER (WHERE k = 2) AS cool_20,
+       max(p) FILTER (WHERE k = 3) AS cool_100 FROM p GROUP BY reading_id
+"""
+
+PREDICTED_CLASS_SQL = f"""
+WITH {_ACTIVE}
+SELECT reading_id, output AS predicted_label, CAST(split_part(output, '.', -1) AS INT) AS predicted_class,
+       p AS probability FROM best
+"""
+
+RIG_DAILY_SUMMARY_SQL = f"""
+WITH {_ACTIVE},
+j AS (SELECT b.reading_id, CAST(split_part(b.output, '.', -1) AS INT) AS cls, p3.p AS p3, r.rig_id,
+             CAST(timezone('UTC', r.read_at) AS DATE) AS day, r.cool_cond
+      FROM best b JOIN p p3 ON p3.reading_id = b.reading_id AND p3.output = 'cool_cond_y.3'
+      JOIN r ON r.reading_id = b.reading_id)
+SELECT rig_id, day, CAST(count(*) AS BIGINT) AS readings, CAST(count(*) FILTER (WHERE cls = 3) AS BIGINT) AS pred_3,
+       CAST(count(*) FILTER (WHERE cls = 20) AS BIGINT) AS pred_20,
+       CAST(count(*) FILTER (WHERE cls = 100) AS BIGINT) AS pred_100, avg(p3) AS mean_p3,
+       CAST(count(cool_cond) AS BIGINT) AS labelled, CAST(count(*) FILTER (WHERE cool_cond = cls) AS BIGINT) AS agree
+FROM j GROUP BY rig_id, day
+"""
+
+MODEL_VERSION_AGREEMENT_SQL = f"""
+WITH {_cooler_probabilities_sql("version IN (1, 2)")},
+c AS (SELECT reading_id, max(CAST(split_part(output, '.', -1) AS INT)) FILTER (WHERE version = 1) AS c1,
+             max(CAST(split_part(output, '.', -1) AS INT)) FILTER (WHERE version = 2) AS c2 FROM best GROUP BY reading_id),
+d AS (SELECT reading_id, abs(max(p) FILTER (WHERE version = 1) - max(p) FILTER (WHERE version = 2)) AS d3
+      FROM p WHERE output = 'cool_cond_y.3' GROUP BY reading_id)
+SELECT r.rig_id, CAST(count(*) AS BIGINT) AS readings, CAST(count(*) FILTER (WHERE c1 = c2) AS BIGINT) AS agree,
+       count(*) FILTER (WHERE c1 = c2) / count(*)::DOUBLE AS agree_share, avg(d3) AS mean_abs_diff_p3
+FROM c JOIN d USING (reading_id) JOIN r USING (reading_id) GROUP BY r.rig_id
+"""
+
+_ONCE = """r AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY reading_id ORDER BY ingested_at) AS rn
+                  FROM sensor_readings) WHERE rn = 1)"""
+
+LAG_FEATURES_SQL = f"""
+WITH {_ONCE}
+SELECT reading_id, rig_id, timezone('UTC', read_at) AS read_at, lag(eff_fact_pct, 1) OVER w AS lag_1,
+       lag(eff_fact_pct, 2) OVER w AS lag_2,
+       CAST(eff_fact_pct AS DOUBLE) - CAST(lag(eff_fact_pct, 1) OVER w AS DOUBLE) AS diff_1
+FROM r WINDOW w AS (PARTITION BY rig_id ORDER BY read_at, reading_id)
+"""
+
+_LAGS = ", ".join(f"CAST(lag(eff_fact_pct, {k}) OVER w AS DOUBLE) AS l{k}" for k in range(1, 6))
+_WSUM = " + ".join(f"coalesce({0.5 ** (k - 1)!r} * l{k}, 0)" for k in range(1, 6))
+_WTOT = " + ".join(f"CASE WHEN l{k} IS NOT NULL THEN {0.5 ** (k - 1)!r} ELSE 0 END" for k in range(1, 6))
+
+ROLLING_FEATURES_SQL = f"""
+WITH {_ONCE},
+l AS (SELECT reading_id, {_LAGS} FROM r WINDOW w AS (PARTITION BY rig_id ORDER BY read_at, reading_id)),
+s AS (SELECT reading_id, l1, l2, l3, l4, l5,
+             (l1 IS NOT NULL)::INT + (l2 IS NOT NULL)::INT + (l3 IS NOT NULL)::INT + (l4 IS NOT NULL)::INT
+             + (l5 IS NOT NULL)::INT AS n FROM l)
+SELECT reading_id, CAST(n AS INT) AS n_prev,
+       CASE WHEN n > 0 THEN (coalesce(l1, 0) + coalesce(l2, 0) + coalesce(l3, 0) + coalesce(l4, 0) + coalesce(l5, 0)) / n END
+         AS mean_prev5,
+       CASE WHEN n > 0 THEN greatest(l1, l2, l3, l4, l5) END AS max_prev5,
+       CASE WHEN n > 0 THEN ({_WSUM}) / ({_WTOT}) END AS ewma_prev5
+FROM s
+"""
+
+TIME_SERIES_ERROR_SQL = f"""
+WITH m AS (SELECT * FROM model_specs WHERE name = 'pump_efficiency' AND status = 'active'),
+fw AS (SELECT f.name AS name, f.fill AS fill, f.mean AS mean, f.weights[1] AS w, pos
+       FROM (SELECT unnest(features) AS f, generate_subscripts(features, 1) AS pos FROM m)),
+{_ONCE},
+t AS (SELECT * FROM r WHERE eff_fact_pct IS NOT NULL),
+long AS (SELECT * FROM (SELECT reading_id, {_CHANNEL_LIST} FROM t) UNPIVOT INCLUDE NULLS (v FOR name IN ({_CHANNEL_LIST}))),
+x AS (SELECT l.reading_id, fw.name, fw.pos, fw.w * coalesce(CAST(l.v AS DOUBLE), fw.fill) AS wx,
+             abs(fw.w * (coalesce(CAST(l.v AS DOUBLE), fw.fill) - fw.mean)) AS c FROM long l JOIN fw USING (name)),
+pred AS (SELECT reading_id, (SELECT intercepts[1] FROM m) + sum(wx) AS pred FROM x GROUP BY reading_id),
+g AS (SELECT t.reading_id, t.rig_id, CAST(date_trunc('week', timezone('UTC', t.read_at)) AS DATE) AS week,
+             pred.pred - CAST(t.eff_fact_pct AS DOUBLE) AS err FROM t JOIN pred USING (reading_id)),
+agg AS (SELECT rig_id, week, CAST(count(*) AS BIGINT) AS n, avg(abs(err)) AS mae, avg(err) AS bias FROM g GROUP BY ALL),
+fc AS (SELECT g.rig_id, g.week, x.name, x.pos, avg(x.c) AS mc FROM x JOIN g USING (reading_id) GROUP BY ALL),
+top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rig_id, week ORDER BY mc DESC, pos) AS rk FROM fc)
+        WHERE rk = 1)
+SELECT agg.rig_id, agg.week, agg.n, agg.mae, agg.bias, top.name AS top_feature
+FROM agg JOIN top USING (rig_id, week)
+"""

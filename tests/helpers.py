@@ -1,5 +1,6 @@
 """Comparison of Spark results with reference results, ignoring row order."""
 
+import datetime as _dt
 import math
 
 import pandas as pd
@@ -10,6 +11,8 @@ def _norm(v):
         return None
     if isinstance(v, float) and math.isnan(v):
         return None
+    if isinstance(v, _dt.date) and not isinstance(v, _dt.datetime):
+        return pd.Timestamp(v)
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").tz_localize(None) if v.tzinfo else v
     if v is pd.NaT:

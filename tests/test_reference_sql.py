@@ -3,7 +3,7 @@
 import pytest
 
 from helpers import assert_same
-from scorelane.plans import credit, features, hydraulic, loans, monitoring, profiling
+from scorelane.plans import credit, features, hydraulic, loans, monitoring, profiling, readings
 
 CASES = [
     (loans.loan_update_scores, loans.LOAN_UPDATE_SCORES_SQL),
@@ -32,6 +32,19 @@ CASES = [
     (features.category_encodings, features.CATEGORY_ENCODINGS_SQL),
     (features.date_calendar_features, features.DATE_CALENDAR_SQL),
     (features.text_tfidf_features, features.TEXT_TFIDF_SQL),
+    (loans.loan_insert_scores, loans.LOAN_INSERT_SCORES_SQL),
+    (loans.loan_merge_scores, loans.LOAN_MERGE_SCORES_SQL),
+    (loans.linear_contributions, loans.LINEAR_CONTRIBUTIONS_SQL),
+    (loans.feature_importance, loans.FEATURE_IMPORTANCE_SQL),
+    (loans.top_reasons, loans.TOP_REASONS_SQL),
+    (loans.rate_partial_dependence, loans.PARTIAL_DEPENDENCE_SQL),
+    (readings.relabel_outputs, readings.RELABEL_OUTPUTS_SQL),
+    (readings.predicted_class_argmax, readings.PREDICTED_CLASS_SQL),
+    (readings.rig_daily_condition_summary, readings.RIG_DAILY_SUMMARY_SQL),
+    (readings.model_version_agreement, readings.MODEL_VERSION_AGREEMENT_SQL),
+    (readings.lag_features, readings.LAG_FEATURES_SQL),
+    (readings.rolling_features, readings.ROLLING_FEATURES_SQL),
+    (readings.time_series_error_by_rig_week, readings.TIME_SERIES_ERROR_SQL),
 ]
 
 
