@@ -173,3 +173,93 @@ SELECT f.file_path, f.format, f.layout, f.size_bytes, f.mime_type, f.first_liste
        (SELECT model_id FROM m) AS model_id, (SELECT timezone('UTC', created_at) FROM m) AS model_created_at
 FROM f LEFT JOIN lc USING (file_path) LEFT JOIN rc USING (file_path)
 """
+
+# Line rules in DuckDB terms: fields split on commas outside quotes, each trimmed of spaces
+# and one pair of quotes; missing = NULL, '' or 'null' in any case; numbers are plain decimals.
+_CLEAN = ("lambda f: CASE WHEN length(trim(f, ' ')) >= 2 AND starts_with(trim(f, ' '), '\"') "
+          "AND ends_with(trim(f, ' '), '\"') THEN substr(trim(f, ' '), 2, length(trim(f, ' ')) - 2) "
+          "ELSE trim(f, ' ') END")
+_PARSED = f"""
+parsed AS (SELECT file_path, line_no, line,
+  list_transform(regexp_extract_all(',' || regexp_replace(line, '\\r$', ''), ',((?:[^,"]|"[^"]*"?)*)', 1), {_CLEAN})
+    AS fields,
+  trim(regexp_replace(line, '\\r$', ''), ' \t') = '' AS blank
+  FROM landed_lines)"""
+_DECIMAL = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)'"
+
+
+def _bad_sql(v: str) -> str:
+    return f"({v} IS NOT NULL AND {v} <> '' AND lower({v}) <> 'null' AND NOT regexp_full_match({v}, {_DECIMAL}))"
+
+
+_CHANNELS = ["psa_bar", "psb_bar", "psc_bar", "psd_bar", "pse_bar", "psf_bar", "fsa_vol_flow", "fsb_vol_flow",
+             "tsa_temp", "tsb_temp", "tsc_temp", "tsd_temp", "pump_eff", "vs_vib", "cool_pwr_pct", "eff_fact_pct"]
+
+BIND_LINES_BY_POSITION_SQL = f"""
+WITH {_PARSED},
+rt AS (SELECT p.* FROM parsed p WHERE NOT blank AND file_path IN (SELECT file_path FROM landed_files
+       WHERE layout = 'realtime'))
+SELECT file_path, line_no,
+  CASE WHEN len(list_filter(fields[17:], lambda v: v <> '')) > 0 THEN 'too_long'
+       WHEN len(list_filter(fields[1:16], lambda v: {_bad_sql('v')})) > 0 THEN 'bad_value' ELSE 'ok' END AS status,
+  CAST(len(fields) AS INT) AS n_fields,
+  {", ".join(f"CASE WHEN regexp_full_match(fields[{i + 1}], {_DECIMAL}) THEN CAST(fields[{i + 1}] AS FLOAT) END AS {c}"
+             for i, c in enumerate(_CHANNELS))}
+FROM rt
+"""
+
+REJECT_UNCONVERTIBLE_SQL = f"""
+WITH {_PARSED},
+csv AS (SELECT DISTINCT file_path, layout FROM landed_files WHERE format = 'csv'),
+data AS (SELECT p.* FROM parsed p JOIN csv USING (file_path)
+         WHERE NOT p.blank AND (csv.layout = 'realtime' OR (csv.layout = 'batch' AND p.line_no > 1))),
+b AS (SELECT file_path, line_no, list_filter([{", ".join(
+    f"CASE WHEN {_bad_sql(f'fields[{i + 1}]')} THEN '{c}' END" for i, c in enumerate(_CHANNELS))}],
+    lambda x: x IS NOT NULL) AS bad_fields FROM data)
+SELECT file_path, line_no, bad_fields, CAST(len(bad_fields) AS INT) AS errors FROM b WHERE len(bad_fields) > 0
+"""
+
+ROUTE_FILES_SQL = f"""
+WITH {_PARSED},
+paths AS (SELECT DISTINCT file_path FROM landed_files WHERE layout = 'batch'),
+hdr AS (SELECT file_path, len(fields) AS header_n FROM parsed WHERE line_no = 1),
+data AS (SELECT p.file_path, len(p.fields) <> hdr.header_n
+                OR len(list_filter(p.fields, lambda v: {_bad_sql('v')})) > 0 AS bad
+         FROM parsed p JOIN paths USING (file_path) LEFT JOIN hdr USING (file_path)
+         WHERE p.line_no > 1 AND NOT p.blank),
+agg AS (SELECT file_path, count(*) AS data_lines, count(*) FILTER (WHERE bad) AS bad_lines FROM data GROUP BY file_path)
+SELECT paths.file_path, CASE WHEN coalesce(bad_lines, 0) > 0 THEN 'failure' ELSE 'success' END AS route,
+       CAST(coalesce(data_lines, 0) AS BIGINT) AS data_lines, CAST(coalesce(bad_lines, 0) AS BIGINT) AS bad_lines
+FROM paths LEFT JOIN agg USING (file_path)
+"""
+
+BIND_AUTO_NAMES_SQL = f"""
+WITH names AS (SELECT list_transform(features, lambda f: f.name) AS n FROM model_specs
+               WHERE name = 'hydraulic_cooler' AND status = 'active'),
+h AS (SELECT l.file_path, string_split(regexp_replace(l.line, '\\r$', ''), ',') AS header FROM landed_lines l
+      WHERE l.line_no = 1 AND l.file_path IN (SELECT file_path FROM landed_files WHERE layout = 'batch')),
+m AS (SELECT file_path, header, list_sort(header) = list_sort(names.n) AS same,
+             CAST(len(list_filter(header, lambda x: NOT list_contains(names.n, x))) AS INT) AS mismatched
+      FROM h, names)
+SELECT file_path, CASE WHEN same THEN 'by_name' WHEN len(header) = {len(_CHANNELS)} THEN 'by_position' ELSE 'failed' END
+         AS mode, mismatched,
+       (NOT same AND len(header) = {len(_CHANNELS)}) AND mismatched BETWEEN 1 AND 3 AS warning
+FROM m
+"""
+
+BIND_RECORDS_BY_NAME_SQL = f"""
+WITH {_PARSED},
+hdr AS (SELECT file_path, string_split(regexp_replace(line, '\\r$', ''), ',') AS header FROM landed_lines
+        WHERE line_no = 1 AND file_path IN (SELECT file_path FROM landed_files WHERE layout = 'batch')),
+data AS (SELECT p.file_path, p.line_no, p.fields, h.header FROM parsed p JOIN hdr h USING (file_path)
+         WHERE p.line_no > 1 AND NOT p.blank),
+named AS (SELECT file_path, line_no, len(fields) <> len(header) AS bad_arity,
+  [{", ".join(f"CASE WHEN list_position(header, '{c}') > 0 THEN fields[list_position(header, '{c}')] END"
+             for c in _CHANNELS)}] AS v FROM data)
+SELECT file_path, line_no,
+  CASE WHEN bad_arity THEN 'bad_arity' WHEN len(list_filter(v, lambda x: {_bad_sql('x')})) > 0 THEN 'bad_value'
+       ELSE 'ok' END AS status,
+  {", ".join(f"CASE WHEN regexp_full_match(v[{i + 1}], {_DECIMAL}) THEN CAST(v[{i + 1}] AS FLOAT) END AS {c}"
+             for i, c in enumerate(_CHANNELS))}
+FROM named
+"""

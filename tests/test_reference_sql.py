@@ -45,6 +45,11 @@ CASES = [
     (readings.lag_features, readings.LAG_FEATURES_SQL),
     (readings.rolling_features, readings.ROLLING_FEATURES_SQL),
     (readings.time_series_error_by_rig_week, readings.TIME_SERIES_ERROR_SQL),
+    (hydraulic.bind_lines_by_position, hydraulic.BIND_LINES_BY_POSITION_SQL),
+    (hydraulic.bind_records_by_name, hydraulic.BIND_RECORDS_BY_NAME_SQL),
+    (hydraulic.bind_auto_names, hydraulic.BIND_AUTO_NAMES_SQL),
+    (hydraulic.reject_unconvertible_values, hydraulic.REJECT_UNCONVERTIBLE_SQL),
+    (hydraulic.route_files_all_or_nothing, hydraulic.ROUTE_FILES_SQL),
 ]
 
 
