@@ -111,6 +111,16 @@ def bind_by_name(lines: DataFrame, model: LinearModel) -> DataFrame:
                          *[text.to_float(v).alias(f.name) for v, f in zip(named, model.features)])
 
 
+def _mode_columns(model: LinearModel) -> list[Column]:
+    names = F.array(*[F.lit(n) for n in model.feature_names])
+    sorted_names = F.array(*[F.lit(n) for n in sorted(model.feature_names)])
+    h = F.col("header")
+    mismatched = F.size(F.filter(h, lambda n: ~F.array_contains(names, n))).cast("int")
+    mode = (F.when(F.array_sort(h) == sorted_names, "by_name")
+            .when(F.size(h) == len(model.features), "by_position").otherwise("failed"))
+    return [mode.alias("mode"), mismatched.alias("mismatched")]
+
+
 def binding_mode(lines: DataFrame, model: LinearModel) -> DataFrame:
     """Per headed file: mode ('by_name', 'by_position', 'failed'), mismatched, warning.
 
@@ -118,13 +128,7 @@ def binding_mode(lines: DataFrame, model: LinearModel) -> DataFrame:
     by_position when the header has exactly the model's width; else failed.
     A warning marks positional binding forced by one to three wrong names.
     """
-    names = F.array(*[F.lit(n) for n in model.feature_names])
-    sorted_names = F.array(*[F.lit(n) for n in sorted(model.feature_names)])
-    h = F.col("header")
-    mismatched = F.size(F.filter(h, lambda n: ~F.array_contains(names, n))).cast("int")
-    mode = (F.when(F.array_sort(h) == sorted_names, "by_name")
-            .when(F.size(h) == len(model.features), "by_position").otherwise("failed"))
-    return (headers(lines).select("file_path", mode.alias("mode"), mismatched.alias("mismatched"))
+    return (headers(lines).select("file_path", *_mode_columns(model))
             .withColumn("warning", (F.col("mode") == "by_position") & F.col("mismatched").between(1, 3)))
 
 
@@ -133,10 +137,11 @@ def bind_auto(lines: DataFrame, model: LinearModel) -> DataFrame:
 
     Files whose header fits neither rule give no rows. Lines are rejected as in
     ``bind_by_name`` (field count must equal the header's; values must convert).
+    The header table (one row per file, with its binding mode) is joined once.
     """
-    modes = binding_mode(lines, model).where(F.col("mode") != "failed")
+    info = headers(lines).select("file_path", "header", *_mode_columns(model)).where(F.col("mode") != "failed")
     data = with_fields(lines.where(F.col("line_no") > 1)).where(~F.col("blank"))
-    joined = data.join(headers(lines), "file_path").join(modes.select("file_path", "mode"), "file_path")
+    joined = data.join(info.select("file_path", "header", "mode"), "file_path")
     by_name = F.col("mode") == "by_name"
     chosen = []
     for i, f in enumerate(model.features):

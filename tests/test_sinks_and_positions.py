@@ -6,6 +6,7 @@ from scorelane.functions.names import qcol
 from scorelane.operators import positions, scoring
 from scorelane.plans import loans
 from scorelane.sinks import files, jdbc
+from scorelane.sources import jdbc as jdbc_source
 from scorelane.sources.tables import Tables
 
 
@@ -23,7 +24,7 @@ def test_sql_functions_equal_expression_scores(spark, sf):
 
 def test_key_range_predicates_cover_every_row_once(spark, sf):
     loans_df = Tables(spark, sf).loan_applications
-    preds = jdbc.key_range_predicates("id", 1000000, 1006000, 5)
+    preds = jdbc_source.key_range_predicates("id", 1000000, 1006000, 5)
     parts = [loans_df.where(p.replace('"', "`")) for p in preds]
     union = parts[0]
     for p in parts[1:]:
