@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from scorelane.models import Feature, LinearModel
 from scorelane.operators import lines as L
 
+# A made-up four-feature model and made-up (partly corrupted) CSV lines, for these tests only.
 NAMES = ["a", "b", "c", "d"]
 MODEL = LinearModel("m", "t", 1, "active", 0, "softmax", "y",
                     tuple(Feature(n, "Float32", 0.0, 0.0, None, (0.1, -0.1)) for n in NAMES),

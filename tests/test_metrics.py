@@ -9,6 +9,7 @@ from scorelane.operators import metrics
 
 
 def _data(seed=3, n=300):
+    """Made-up scored rows with many tied scores, for the tests."""
     rnd = random.Random(seed)
     rows = []
     for i in range(n):

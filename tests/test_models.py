@@ -10,6 +10,7 @@ from scorelane.models import Feature, LinearModel
 from scorelane.operators import explain, scoring
 
 
+# Models and rows below are made up for the tests.
 def _model(kind, outputs, intercepts, weights):
     feats = (Feature("x.a", "Float64", 1.5, 1.0, None, tuple(weights[0])),
              Feature("Int'l Plan", "Str", None, 1.5, ("no", "yes"), tuple(weights[1])),

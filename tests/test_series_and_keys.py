@@ -10,6 +10,7 @@ from scorelane.operators.merge import update_by_key
 
 
 def test_previous_values_match_brute_force_across_buckets(spark):
+    # made-up readings: one hot series and a few small ones over twenty days
     rnd = random.Random(5)
     start = dt.datetime(2026, 1, 1)
     rows = []
