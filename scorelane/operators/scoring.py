@@ -107,33 +107,43 @@ def score_batches(df: DataFrame, predict: Callable[[pd.DataFrame], pd.DataFrame]
 
 
 def pandas_predictor(model: LinearModel) -> Callable[[pd.DataFrame], pd.DataFrame]:
-    """The same model as a pandas function, for Python-side scoring paths and checks."""
+    """The same model as a pandas function, for Python-side scoring paths and checks.
+
+    The returned function closes over plain values only (names, levels, fills
+    and NumPy weights), so Python workers need nothing but pandas and NumPy.
+    """
     import numpy as np
 
+    specs = [(f.name, f.is_text, {v: i + 1 for i, v in enumerate(f.levels or ())}, f.fill) for f in model.features]
+    weights = np.array([f.weights for f in model.features], dtype="float64").reshape(len(model.features),
+                                                                                     model.margins)
+    intercepts = np.array(model.intercepts, dtype="float64")
+    kind = model.kind
+    outputs = list(model.outputs)
+
     def predict(frame: pd.DataFrame) -> pd.DataFrame:
         xs = []
-        for f in model.features:
-            raw = frame[f.name] if f.name in frame.columns else pd.Series([None] * len(frame))
-            if f.is_text:
-                pos = {v: i + 1 for i, v in enumerate(f.levels or ())}
-                xs.append(raw.map(lambda v: pos.get(v, 0) if isinstance(v, str) else 0).astype("float64").to_numpy())
+        for name, is_text, positions, fill in specs:
+            raw = frame[name] if name in frame.columns else pd.Series([None] * len(frame))
+            if is_text:
+                xs.append(raw.map(lambda v: positions.get(v, 0) if isinstance(v, str) else 0)
+                          .astype("float64").to_numpy())
             else:
                 values = pd.to_numeric(raw, errors="coerce").astype("float64")
-                if f.fill is not None:
-                    values = values.fillna(float(f.fill))
+                if fill is not None:
+                    values = values.fillna(float(fill))
                 xs.append(values.to_numpy())
         x = np.vstack(xs).T if xs else np.zeros((len(frame), 0))
-        w = np.array([f.weights for f in model.features], dtype="float64").reshape(len(model.features), model.margins)
-        z = x @ w + np.array(model.intercepts)
-        if model.kind == "linear":
+        z = x @ weights + intercepts
+        if kind == "linear":
             out = z[:, :1]
-        elif model.kind == "logistic":
+        elif kind == "logistic":
             p1 = 1.0 / (1.0 + np.exp(-z[:, 0]))
             out = np.column_stack([1.0 - p1, p1])
         else:
             e = np.exp(z - z.max(axis=1, keepdims=True))
             out = e / e.sum(axis=1, keepdims=True)
-        return pd.DataFrame(out, columns=list(model.outputs))
+        return pd.DataFrame(out, columns=outputs)
 
     return predict
 

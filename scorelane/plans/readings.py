@@ -250,3 +250,26 @@ top AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY rig_id, week OR
 SELECT agg.rig_id, agg.week, agg.n, agg.mae, agg.bias, top.name AS top_feature
 FROM agg JOIN top USING (rig_id, week)
 """
+
+
+def score_rows_expression(spark: SparkSession, base: str) -> DataFrame:
+    """reading_id and the active cooler model's outputs, computed as Spark expressions."""
+    t = Tables(spark, base)
+    model = t.model(MODEL)
+    return scoring.score_rows(readings(spark, base, model.feature_names), model, key=KEY)
+
+
+def score_rows_python(spark: SparkSession, base: str) -> DataFrame:
+    """The same outputs from the model as a pandas function on Arrow batches (the Python path)."""
+    t = Tables(spark, base)
+    model = t.model(MODEL)
+    rows = readings(spark, base, model.feature_names)
+    scored = scoring.score_batches(rows, scoring.pandas_predictor(model), model.outputs,
+                                   features=model.feature_names)
+    return scored.select(KEY, *[qcol(o) for o in model.outputs])
+
+SCORE_ROWS_SQL = f"""
+WITH {_ACTIVE}
+SELECT reading_id, max(p) FILTER (WHERE k = 1) AS "cool_cond_y.3", max(p) FILTER (WHERE k = 2) AS "cool_cond_y.20",
+       max(p) FILTER (WHERE k = 3) AS "cool_cond_y.100" FROM p GROUP BY reading_id
+"""

@@ -38,6 +38,8 @@ CASES = [
     (loans.feature_importance, loans.FEATURE_IMPORTANCE_SQL),
     (loans.top_reasons, loans.TOP_REASONS_SQL),
     (loans.rate_partial_dependence, loans.PARTIAL_DEPENDENCE_SQL),
+    (readings.score_rows_expression, readings.SCORE_ROWS_SQL),
+    (readings.score_rows_python, readings.SCORE_ROWS_SQL),
     (readings.relabel_outputs, readings.RELABEL_OUTPUTS_SQL),
     (readings.predicted_class_argmax, readings.PREDICTED_CLASS_SQL),
     (readings.rig_daily_condition_summary, readings.RIG_DAILY_SUMMARY_SQL),
