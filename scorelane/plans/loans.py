@@ -109,6 +109,30 @@ def check_arity(lines: DataFrame, n_features: int, sep: str = ",") -> DataFrame:
                         F.when(ok, 0).otherwise(1).cast("int").alias("errors"))
 
 
+def parse_keyed_lines(lines: DataFrame, model, sep: str = ",") -> DataFrame:
+    """Keyed text lines bound by position: id, the typed features, status and errors.
+
+    A line needs the key plus one field per feature (split on the literal
+    separator, empty fields kept); otherwise it is 'bad_arity' with one error.
+    NULL, empty and 'null' (any case) fields are missing and still scored; a
+    numeric field that does not convert makes the line 'bad_value', one error
+    per failing field.
+    """
+    fields = text.split_literal(F.col("line"), sep)
+    n = len(model.features)
+    ok_arity = F.size(fields) == n + 1
+    values = [text.normalize_missing(F.try_element_at(fields, F.lit(i + 2))) for i in range(n)]
+    bad = [F.lit(0) if f.is_text else F.when(v.isNotNull() & f.typed(v).isNull(), 1).otherwise(0)
+           for f, v in zip(model.features, values)]
+    n_bad = sum(bad[1:], bad[0]) if bad else F.lit(0)
+    first = F.try_element_at(fields, F.lit(1))
+    status = F.when(~ok_arity, "bad_arity").when(n_bad > 0, "bad_value").otherwise("ok")
+    errors = F.when(~ok_arity, 1).otherwise(n_bad).cast("int")
+    return lines.select(F.when(F.lower(first) == "null", None).otherwise(first.try_cast("bigint")).alias("id"),
+                        *[f.typed(v).alias(f.name) for f, v in zip(model.features, values)],
+                        status.alias("status"), errors.alias("errors"))
+
+
 def reject_wrong_arity(spark: SparkSession, base: str, sep: str = ",") -> DataFrame:
     """Keyed loan lines checked for one key plus the model's feature count."""
     _, model = _setup(spark, base)
