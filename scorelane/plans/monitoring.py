@@ -219,3 +219,22 @@ s AS (SELECT model_id, c, count(*) FILTER (WHERE pos) AS np, count(*) FILTER (WH
 a AS (SELECT model_id, (rs - np * (np + 1) / 2.0) / (np::DOUBLE * nn) AS auc FROM s WHERE np > 0 AND nn > 0)
 SELECT model_id, CAST(count(*) AS INT) AS classes, avg(auc) AS macro_auc FROM a GROUP BY model_id
 """
+
+MODEL_MONITORING_DAILY_SQL = f"""
+WITH {_LOG_ONCE},
+d AS (SELECT *, CAST(timezone('UTC', scored_at) AS DATE) AS day FROM log),
+c AS (SELECT model_id, day, any_value(task) AS task, count(*) AS scored, count(actual) AS with_outcome,
+             sqrt(avg((predicted - actual) ^ 2) FILTER (WHERE task = 'regression')) AS rmse FROM d GROUP BY ALL),
+b AS (SELECT model_id, day, probs[2] AS p, CAST(actual AS INT) AS y FROM d
+      WHERE task = 'binary' AND actual IS NOT NULL AND probs[2] IS NOT NULL),
+r AS (SELECT model_id, day, y, rank() OVER (PARTITION BY model_id, day ORDER BY p)
+             + (count(*) OVER (PARTITION BY model_id, day, p) - 1) / 2.0 AS rk FROM b),
+a AS (SELECT model_id, day, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y <> 1) AS neg,
+             sum(rk) FILTER (WHERE y = 1) AS rs FROM r GROUP BY ALL)
+SELECT c.model_id, c.day, s.name AS model_name, s.version AS model_version, CAST(c.scored AS BIGINT) AS scored,
+       CAST(c.with_outcome AS BIGINT) AS with_outcome,
+       CASE WHEN c.task = 'binary' AND a.pos > 0 AND a.neg > 0 THEN (a.rs - a.pos * (a.pos + 1) / 2.0) / (a.pos::DOUBLE * a.neg)
+       END AS auc,
+       CASE WHEN c.task = 'regression' THEN c.rmse END AS rmse
+FROM c LEFT JOIN a USING (model_id, day) LEFT JOIN model_specs s ON s.model_id = c.model_id
+"""

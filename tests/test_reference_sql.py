@@ -27,6 +27,7 @@ CASES = [
     (monitoring.metric_regression, monitoring.METRIC_REGRESSION_SQL),
     (monitoring.metric_relative_error, monitoring.METRIC_RELATIVE_ERROR_SQL),
     (monitoring.metric_regression_gini, monitoring.METRIC_REGRESSION_GINI_SQL),
+    (monitoring.model_monitoring_daily, monitoring.MODEL_MONITORING_DAILY_SQL),
     (features.target_encoding_out_of_fold, features.TARGET_ENCODING_SQL),
     (features.weight_of_evidence_bins, features.WEIGHT_OF_EVIDENCE_SQL),
     (features.category_encodings, features.CATEGORY_ENCODINGS_SQL),
