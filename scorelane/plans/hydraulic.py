@@ -263,3 +263,25 @@ SELECT file_path, line_no,
              for i, c in enumerate(_CHANNELS))}
 FROM named
 """
+
+
+def _missing_sql(v: str) -> str:
+    return f"({v} IS NULL OR {v} = '' OR lower({v}) = 'null')"
+
+
+CSV_INFERRED_READ_SQL = f"""
+WITH {_PARSED},
+hdr AS (SELECT file_path, string_split(regexp_replace(line, '\\r$', ''), ',') AS header FROM landed_lines
+        WHERE line_no = 1 AND file_path IN (SELECT file_path FROM landed_files WHERE layout = 'batch')),
+hcols AS (SELECT file_path, unnest(header) AS column_name, generate_subscripts(header, 1) AS position FROM hdr),
+data AS (SELECT p.file_path, p.fields FROM parsed p JOIN hdr USING (file_path)
+         WHERE p.line_no > 1 AND NOT p.blank AND len(p.fields) <= len(hdr.header)),
+cells AS (SELECT file_path, unnest(fields) AS v, generate_subscripts(fields, 1) AS position FROM data),
+st AS (SELECT file_path, position, count(*) FILTER (WHERE {_missing_sql('v')}) AS missing,
+              count(*) FILTER (WHERE {_bad_sql('v')}) AS bad, count(*) FILTER (WHERE NOT {_missing_sql('v')}) AS present
+       FROM cells GROUP BY file_path, position)
+SELECT h.file_path, CAST(h.position AS INT) AS position, h.column_name,
+       CASE WHEN coalesce(st.bad, 0) = 0 AND coalesce(st.present, 0) > 0 THEN 'double' ELSE 'string' END AS inferred_type,
+       CAST(coalesce(st.missing, 0) AS BIGINT) AS n_missing
+FROM hcols h LEFT JOIN st USING (file_path, position)
+"""

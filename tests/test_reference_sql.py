@@ -53,6 +53,7 @@ CASES = [
     (hydraulic.bind_auto_names, hydraulic.BIND_AUTO_NAMES_SQL),
     (hydraulic.reject_unconvertible_values, hydraulic.REJECT_UNCONVERTIBLE_SQL),
     (hydraulic.route_files_all_or_nothing, hydraulic.ROUTE_FILES_SQL),
+    (hydraulic.csv_inferred_read, hydraulic.CSV_INFERRED_READ_SQL),
 ]
 
 
