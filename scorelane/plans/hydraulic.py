@@ -285,3 +285,82 @@ SELECT h.file_path, CAST(h.position AS INT) AS position, h.column_name,
        CAST(coalesce(st.missing, 0) AS BIGINT) AS n_missing
 FROM hcols h LEFT JOIN st USING (file_path, position)
 """
+
+_CHANNEL_LIST = ", ".join(_CHANNELS)
+
+
+def _line_probabilities_sql(bound: str) -> str:
+    """CTEs ending in ``p``: (file_path, line_no, k, output, p) for the active cooler model over ``bound``."""
+    return f"""
+ms AS (SELECT * FROM model_specs WHERE name = 'hydraulic_cooler' AND status = 'active'),
+fw AS (SELECT f.name AS name, f.fill AS fill, f.weights AS w FROM (SELECT unnest(features) AS f FROM ms)),
+bound AS ({bound}),
+long AS (SELECT * FROM (SELECT file_path, line_no, {_CHANNEL_LIST} FROM bound)
+         UNPIVOT INCLUDE NULLS (v FOR name IN ({_CHANNEL_LIST}))),
+zk AS (SELECT l.file_path, l.line_no, k.k, sum(fw.w[k.k] * coalesce(CAST(l.v AS DOUBLE), fw.fill)) AS s
+       FROM long l JOIN fw USING (name) CROSS JOIN range(1, 4) k(k) GROUP BY l.file_path, l.line_no, k.k),
+z AS (SELECT zk.file_path, zk.line_no, zk.k, zk.s + ms.intercepts[zk.k] AS z, ms.outputs[zk.k] AS output FROM zk, ms),
+e AS (SELECT *, exp(z - max(z) OVER (PARTITION BY file_path, line_no)) AS e FROM z),
+p AS (SELECT file_path, line_no, k, output, e / sum(e) OVER (PARTITION BY file_path, line_no) AS p FROM e)"""
+
+
+def _plain6(v: str) -> str:
+    return (f"regexp_replace(regexp_replace(CAST(CAST(round({v}, 6) AS DECIMAL(38, 6)) AS VARCHAR), '0+$', ''), "
+            f"'\\.$', '')")
+
+
+_WIDE = ('max(p) FILTER (WHERE k = 1) AS "cool_cond_y.3", max(p) FILTER (WHERE k = 2) AS "cool_cond_y.20", '
+         'max(p) FILTER (WHERE k = 3) AS "cool_cond_y.100"')
+
+_BATCH_BOUND = f"""
+WITH {_PARSED},
+names AS (SELECT list_transform(features, lambda f: f.name) AS n FROM model_specs
+          WHERE name = 'hydraulic_cooler' AND status = 'active'),
+hdr AS (SELECT file_path, string_split(regexp_replace(line, '\\r$', ''), ',') AS header FROM landed_lines
+        WHERE line_no = 1 AND file_path IN (SELECT file_path FROM landed_files WHERE layout = 'batch')),
+hm AS (SELECT hdr.file_path, hdr.header, CASE WHEN list_sort(hdr.header) = list_sort(names.n) THEN 'by_name'
+              WHEN len(hdr.header) = {len(_CHANNELS)} THEN 'by_position' ELSE 'failed' END AS mode FROM hdr, names),
+data AS (SELECT p.file_path, p.line_no, p.fields, h.header, h.mode FROM parsed p JOIN hm h USING (file_path)
+         WHERE p.line_no > 1 AND NOT p.blank AND h.mode <> 'failed'),
+chosen AS (SELECT file_path, line_no, len(fields) <> len(header) AS bad_arity,
+  [{", ".join(f"CASE WHEN mode = 'by_name' THEN (CASE WHEN list_position(header, '{c}') > 0 "
+             f"THEN fields[list_position(header, '{c}')] END) ELSE fields[{i + 1}] END" for i, c in enumerate(_CHANNELS))}]
+  AS v FROM data)
+SELECT file_path, line_no,
+  CASE WHEN bad_arity THEN 'bad_arity' WHEN len(list_filter(v, lambda x: {_bad_sql('x')})) > 0 THEN 'bad_value'
+       ELSE 'ok' END AS status,
+  {", ".join(f"CASE WHEN regexp_full_match(v[{i + 1}], {_DECIMAL}) THEN CAST(v[{i + 1}] AS FLOAT) END AS {c}"
+             for i, c in enumerate(_CHANNELS))}
+FROM chosen
+"""
+
+BATCH_LINE_SCORES_SQL = f"""
+WITH {_line_probabilities_sql(f"SELECT * FROM ({_BATCH_BOUND}) WHERE status = 'ok'")}
+SELECT file_path, line_no, {_WIDE} FROM p GROUP BY file_path, line_no
+"""
+
+PREPEND_HEADER_LINE_SQL = f"""
+WITH {_line_probabilities_sql(f"SELECT * FROM ({_BATCH_BOUND}) WHERE status = 'ok'")},
+body AS (SELECT file_path, CAST(line_no AS INT) AS ordinal, string_agg({_plain6('p')}, ',' ORDER BY k) AS text
+         FROM p GROUP BY file_path, line_no)
+SELECT DISTINCT file_path, 0 AS ordinal, (SELECT array_to_string(outputs, ',') FROM ms) AS text FROM body
+UNION ALL SELECT * FROM body
+"""
+
+REALTIME_LINE_SCORES_SQL = f"""
+WITH {_line_probabilities_sql(f"SELECT * FROM ({BIND_LINES_BY_POSITION_SQL}) WHERE status = 'ok'")}
+SELECT file_path, line_no, {_WIDE} FROM p GROUP BY file_path, line_no
+"""
+
+SCORE_LINES_TO_TOPIC_SQL = f"""
+WITH {_line_probabilities_sql(f"SELECT * FROM ({BIND_LINES_BY_POSITION_SQL}) WHERE status = 'ok'")}
+SELECT file_path || '#' || CAST(line_no AS VARCHAR) AS key,
+       (SELECT array_to_string(outputs, ',') FROM ms) || ':' || string_agg({_plain6('p')}, ',' ORDER BY k) AS value
+FROM p GROUP BY file_path, line_no
+"""
+
+REALTIME_FIRST_ROW_SQL = f"""
+WITH {_line_probabilities_sql(f'''SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY line_no)
+  AS first FROM ({BIND_LINES_BY_POSITION_SQL}) WHERE status = 'ok') WHERE first = 1''')}
+SELECT file_path, line_no, {_WIDE} FROM p GROUP BY file_path, line_no
+"""

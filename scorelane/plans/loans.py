@@ -317,3 +317,15 @@ SELECT old.id, CASE WHEN fresh.id IS NOT NULL THEN fresh.b0 ELSE old.bad_loan_0
        fresh.id IS NOT NULL AS updated
 FROM old LEFT JOIN fresh USING (id)
 """
+
+FORMAT_KEYED_LINE_SQL = f"""
+SELECT id, concat_ws(',', {", ".join(f"coalesce(CAST({c} AS VARCHAR), 'null')" for c in SELECT_COLUMNS)}) AS line
+FROM loan_applications
+"""
+
+REJECT_WRONG_ARITY_SQL = f"""
+WITH l AS ({FORMAT_KEYED_LINE_SQL}), s AS (SELECT string_split(line, ',') AS f FROM l)
+SELECT CASE WHEN lower(f[1]) = 'null' THEN NULL ELSE TRY_CAST(f[1] AS BIGINT) END AS id,
+       CAST(len(f) AS INT) AS n_fields, len(f) = 17 AS accepted, CASE WHEN len(f) = 17 THEN 0 ELSE 1 END AS errors
+FROM s
+"""

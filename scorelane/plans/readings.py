@@ -273,3 +273,20 @@ WITH {_ACTIVE}
 SELECT reading_id, max(p) FILTER (WHERE k = 1) AS "cool_cond_y.3", max(p) FILTER (WHERE k = 2) AS "cool_cond_y.20",
        max(p) FILTER (WHERE k = 3) AS "cool_cond_y.100" FROM p GROUP BY reading_id
 """
+
+
+def _plain6_sql(v: str) -> str:
+    return (f"regexp_replace(regexp_replace(CAST(CAST(round({v}, 6) AS DECIMAL(38, 6)) AS VARCHAR), '0+$', ''), "
+            f"'\\.$', '')")
+
+
+FORMAT_SCORE_LINE_SQL = f"""
+WITH {_ACTIVE}
+SELECT reading_id, string_agg({_plain6_sql('p')}, ',' ORDER BY k) AS line FROM p GROUP BY reading_id
+"""
+
+KEY_SCORE_LINE_SQL = f"""
+WITH {_ACTIVE}
+SELECT reading_id, (SELECT array_to_string(outputs, ',') FROM ms) || ':' || string_agg({_plain6_sql('p')}, ',' ORDER BY k)
+       AS line FROM p GROUP BY reading_id
+"""

@@ -54,6 +54,15 @@ CASES = [
     (hydraulic.reject_unconvertible_values, hydraulic.REJECT_UNCONVERTIBLE_SQL),
     (hydraulic.route_files_all_or_nothing, hydraulic.ROUTE_FILES_SQL),
     (hydraulic.csv_inferred_read, hydraulic.CSV_INFERRED_READ_SQL),
+    (loans.format_keyed_line, loans.FORMAT_KEYED_LINE_SQL),
+    (loans.reject_wrong_arity, loans.REJECT_WRONG_ARITY_SQL),
+    (readings.format_score_line, readings.FORMAT_SCORE_LINE_SQL),
+    (readings.key_score_line, readings.KEY_SCORE_LINE_SQL),
+    (hydraulic.batch_line_scores, hydraulic.BATCH_LINE_SCORES_SQL),
+    (hydraulic.prepend_header_line, hydraulic.PREPEND_HEADER_LINE_SQL),
+    (hydraulic.realtime_line_scores, hydraulic.REALTIME_LINE_SCORES_SQL),
+    (hydraulic.score_lines_to_topic, hydraulic.SCORE_LINES_TO_TOPIC_SQL),
+    (hydraulic.realtime_first_row_scores, hydraulic.REALTIME_FIRST_ROW_SQL),
 ]
 
 
