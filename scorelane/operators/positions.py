@@ -1,9 +1,9 @@
 """Row positions: dense indexes from an explicit order, pairing by position, first row per file.
 
 A DataFrame has no row order, so positions come from an order column. Dense
-indexes are built from ordered buckets: each bucket is numbered by a window
-over that bucket alone, and a small table of per-bucket counts gives the
-offsets. No window spans the whole table.
+indexes are built from ordered range buckets: each bucket is numbered by a
+window over that bucket alone, and a small table of per-bucket counts gives
+the offsets. No window over the data spans the whole table.
 """
 
 from __future__ import annotations
@@ -14,27 +14,29 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def dense_index(df: DataFrame, order: Sequence[str], name: str = "pos", buckets: int = 256) -> DataFrame:
+def dense_index(df: DataFrame, order: Sequence[str], name: str = "pos", rows_per_bucket: int = 1_000_000,
+                max_buckets: int = 1_000_000) -> DataFrame:
     """Adds ``name``: 0-based position of each row in ``order`` (which must be unique).
 
-    Rows are placed in ordered buckets by approximate quantiles of the first
-    order column (boundaries computed once and fixed as literals, so every
-    use of the plan buckets alike); rows are numbered by a window inside each
-    bucket, and bucket offsets come from a small per-bucket count table.
+    Rows are placed in ordered range buckets over the first order column
+    (bounds from one min/max/count aggregate, fixed as literals so every use
+    of the plan buckets alike; about ``rows_per_bucket`` rows per bucket).
+    Rows are numbered by a window inside each bucket, and bucket offsets come
+    from a small per-bucket count table.
     """
     first = F.col(order[0])
-    numeric = dict(df.dtypes)[order[0]] in ("int", "bigint", "smallint", "tinyint", "double", "float",
-                                             "timestamp", "date") or dict(df.dtypes)[order[0]].startswith("decimal")
-    if numeric and buckets > 1:
-        key = first.cast("timestamp").cast("double") if dict(df.dtypes)[order[0]] in ("timestamp", "date") \
-            else first.cast("double")
-        probs = [i / buckets for i in range(1, buckets)]
-        bounds = sorted(set(df.select(key.alias("__k")).approxQuantile("__k", probs, 0.001)))
-        arr = F.array(*[F.lit(float(b)) for b in bounds]) if bounds else F.array().cast("array<double>")
-        bucket = F.size(F.filter(arr, lambda b: b < key)).cast("int")
-    else:
-        bucket = F.lit(0)
-    staged = df.withColumn("__b", bucket)
+    kind = dict(df.dtypes)[order[0]]
+    numeric = kind in ("int", "bigint", "smallint", "tinyint", "double", "float", "timestamp", "date") \
+        or kind.startswith("decimal")
+    bucket = F.lit(0)
+    if numeric:
+        key = first.cast("timestamp").cast("double") if kind in ("timestamp", "date") else first.cast("double")
+        stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
+        n_buckets = int(min(max(1, stats["n"] // rows_per_bucket), max_buckets))
+        if stats["lo"] is not None and stats["hi"] > stats["lo"] and n_buckets > 1:
+            width = (stats["hi"] - stats["lo"]) / n_buckets
+            bucket = F.least(F.floor((key - F.lit(stats["lo"])) / F.lit(width)), F.lit(n_buckets - 1)).cast("int")
+    staged = df.withColumn("__b", F.coalesce(bucket, F.lit(-1)))
     counts = staged.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
     before = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("__b", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
