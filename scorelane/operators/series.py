@@ -2,8 +2,8 @@
 
 A plain ``Window.partitionBy(series)`` sends every row of a series to one
 task; a series holding a third of all rows would then be sorted by a single
-task. Instead rows are windowed per (series, time bucket), which keeps groups
-small, and only the first ``k`` rows of each bucket -- the ones whose
+task. Instead rows are windowed per (series, time bucket), with buckets sized
+from the data so that groups stay small, and only the first ``k`` rows of each bucket -- the ones whose
 predecessors lie in earlier buckets -- are recomputed over a small table of
 bucket heads and tails (at most ``2k`` rows per bucket). Those few rows are
 joined back by their row key.
@@ -20,14 +20,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def time_bucket(df: DataFrame, series: str, order: str, max_rows: int = 2_000_000) -> Column:
+    """An ordered time bucket sized so no (series, bucket) group exceeds about ``max_rows``.
+
+    Starts from calendar days; when the fullest (series, day) holds more rows,
+    buckets shrink in proportion (down to one second). One small aggregate.
+    """
+    fullest = (df.groupBy(series, F.to_date(F.col(order)).alias("__d")).agg(F.count(F.lit(1)).alias("n"))
+               .agg(F.max("n").alias("m")).first()["m"]) or 0
+    seconds = 86_400 if fullest <= max_rows else max(1, int(86_400 * max_rows / fullest))
+    return F.floor(F.unix_micros(F.col(order).cast("timestamp")) / F.lit(seconds * 1_000_000)).cast("bigint")
+
+
 def previous_values(df: DataFrame, series: str, order: str, key: str, value: str, k: int,
-                    bucket: Column | None = None, keep: Sequence[str] = ()) -> DataFrame:
+                    bucket: Column | None = None, keep: Sequence[str] = (), max_rows: int = 2_000_000) -> DataFrame:
     """key, ``keep`` columns, and ``prev``: up to ``k`` earlier values (oldest first) as struct(v).
 
     Null values keep their place (a struct with a null field). ``bucket``
-    defaults to the calendar day of ``order``.
+    defaults to :func:`time_bucket` (days, or shorter spans for hot series).
     """
-    bucket = bucket if bucket is not None else F.to_date(F.col(order))
+    bucket = bucket if bucket is not None else time_bucket(df, series, order, max_rows)
     rows = df.select(F.col(series).alias("__s"), F.col(order).alias("__o"), F.col(key).alias("__k"),
                      F.struct(F.col(value).alias("v")).alias("__v"), bucket.alias("__b"),
                      *[F.col(c) for c in keep])
