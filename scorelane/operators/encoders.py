@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from scorelane.functions.names import qcol
+from scorelane.operators.joins import bounded
 
 
 def _fold_stats(train: DataFrame, category: str, measures: dict[str, Column]) -> tuple[DataFrame, ...]:
@@ -42,9 +43,9 @@ def out_of_fold(rows: DataFrame, category: str, is_train: Column, fold: Column,
     cf, per_cat, per_fold, overall = _fold_stats(train, category, {n: F.col(f"__m_{n}") for n in names})
     ov = overall.first()
     cat = F.col(category)
-    per_cat = per_cat.withColumnRenamed(category, "__pc_cat")
-    cf = cf.withColumnRenamed(category, "__cf_cat").withColumnRenamed("fold", "__cf_fold")
-    per_fold = per_fold.withColumnRenamed("fold", "__pf_fold")
+    per_cat = bounded(per_cat.withColumnRenamed(category, "__pc_cat"))
+    cf = bounded(cf.withColumnRenamed(category, "__cf_cat").withColumnRenamed("fold", "__cf_fold"))
+    per_fold = bounded(per_fold.withColumnRenamed("fold", "__pf_fold"))
     j = (tagged.join(per_cat, cat.eqNullSafe(F.col("__pc_cat")), "left")
          .join(cf, cat.eqNullSafe(F.col("__cf_cat")) & (F.col("fold") == F.col("__cf_fold")), "left")
          .join(per_fold, F.col("fold") == F.col("__pf_fold"), "left"))

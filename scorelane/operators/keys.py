@@ -3,16 +3,18 @@
 The repeated keys are found by an aggregate over the key column alone, which
 combines map-side, so a key that holds a large share of all rows collapses to
 one row per task before the shuffle. The rows are then matched against that
-(usually small) key set with an anti or semi join; adaptive execution turns
-the join into a broadcast when the measured key set is small and splits
-skewed partitions otherwise.
+(usually small) key set with an anti or semi join, broadcast after its size
+is checked; a large key set falls back to a shuffle join whose skewed
+partitions adaptive execution splits.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from scorelane.operators.joins import bounded
+
 
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """Non-null keys that occur more than once, with their row count ``n``."""
@@ -21,14 +23,19 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def accepted_rows(df: DataFrame, key: str) -> DataFrame:
-    """Rows whose key is not null and occurs exactly once."""
-    return df.where(F.col(key).isNotNull()).join(repeated_keys(df, key).select(key), key, "left_anti")
+    """Rows whose key is not null and occurs exactly once.
+
+    The repeated keys are counted before the anti join and broadcast only
+    when few, so the rows are not shuffled just to drop a handful of keys.
+    """
+    repeats = bounded(repeated_keys(df, key).select(key))
+    return df.where(F.col(key).isNotNull()).join(repeats, key, "left_anti")
 
 
 def rejected_rows(df: DataFrame, key: str) -> DataFrame:
     """Rows set aside, with ``reason`` 'null_key' or 'repeated_key'."""
     nulls = df.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))
-    repeats = (df.where(F.col(key).isNotNull()).join(repeated_keys(df, key).select(key), key, "left_semi")
+    repeats = (df.where(F.col(key).isNotNull()).join(bounded(repeated_keys(df, key).select(key)), key, "left_semi")
                .withColumn("reason", F.lit("repeated_key")))
     return nulls.unionByName(repeats)
 

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from scorelane.functions import text
 from scorelane.models import LinearModel
+from scorelane.operators.joins import bounded
 
 LINE_COLS = ["file_path", "line_no", "line"]
 
@@ -31,8 +32,8 @@ def paths_with_layout(files: DataFrame, layout: str) -> DataFrame:
 
 
 def lines_of(lines: DataFrame, paths: DataFrame) -> DataFrame:
-    """Lines of the listed paths only (a semi join on the path)."""
-    return lines.join(paths, "file_path", "left_semi")
+    """Lines of the listed paths only (a semi join on the path, broadcast when the listing is small)."""
+    return lines.join(bounded(paths), "file_path", "left_semi")
 
 
 def with_fields(lines: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorelane.operators.joins import bounded
+
 
 def time_bucket(df: DataFrame, series: str, order: str, max_rows: int = 2_000_000) -> Column:
     """An ordered time bucket sized so no (series, bucket) group exceeds about ``max_rows``.
@@ -50,8 +52,8 @@ def previous_values(df: DataFrame, series: str, order: str, key: str, value: str
     # Heads need predecessors from earlier buckets: recompute them over heads and tails only.
     edges = ranked.where((F.col("__rn") <= k) | (F.col("__rd") <= k)).select("__s", "__o", "__k", "__v", "__rn")
     in_series = Window.partitionBy("__s").orderBy("__o", "__k").rowsBetween(-k, -1)
-    heads = (edges.withColumn("__prev2", F.collect_list("__v").over(in_series))
-             .where(F.col("__rn") <= k).select("__k", "__prev2"))
+    heads = bounded(edges.withColumn("__prev2", F.collect_list("__v").over(in_series))
+                    .where(F.col("__rn") <= k).select("__k", "__prev2"))
     return (ranked.join(heads, "__k", "left")
             .select(F.col("__k").alias(key), *[F.col(c) for c in keep],
                     F.when(F.col("__rn") <= k, F.col("__prev2")).otherwise(F.col("__prev")).alias("prev")))
