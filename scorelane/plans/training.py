@@ -5,6 +5,8 @@ clusters, principal directions and a model interpretation report.
 from __future__ import annotations
 
 import logging
+import time
+import uuid
 
 import numpy as np
 from pyspark.ml import Pipeline
@@ -111,7 +113,10 @@ def sensor_time_series_experiment(spark: SparkSession, base: str, cutoff: str =
     model = training.fit_multiclass(data.where(before).where(F.col("label") >= 0), "label", feats)
     folder = _model_folder(spark, "cooler-series-models")
     if folder:
-        model.write().overwrite().save(f"{folder}/pipeline")
+        identity = training.TrainedModel(model=model, model_id=str(uuid.uuid4()), created_at=time.time(),
+                                          point={"kind": "multinomial_logistic", "cutoff": cutoff,
+                                                 "features": feats})
+        identity.save(folder)
     scored = model.transform(data.where(~before)).select("reading_id", vector_to_array("probability").alias("p"))
     return scored.select("reading_id", *[F.col("p")[i].alias(f"p_{c}") for i, c in enumerate(COOLER_CLASSES)])
 
