@@ -329,3 +329,20 @@ SELECT CASE WHEN lower(f[1]) = 'null' THEN NULL ELSE TRY_CAST(f[1] AS BIGINT) EN
        CAST(len(f) AS INT) AS n_fields, len(f) = 17 AS accepted, CASE WHEN len(f) = 17 THEN 0 ELSE 1 END AS errors
 FROM s
 """
+
+
+def loan_scores_in_sql(spark: SparkSession, base: str, view: str = "loan_rows") -> DataFrame:
+    """The keyed-update rows computed by a SQL query calling the model as SQL functions.
+
+    The model's outputs are registered as temporary SQL functions whose bodies
+    are plain expressions, so the query is planned and code-generated like
+    any other SQL.
+    """
+    t, model = _setup(spark, base)
+    names = scoring.register_sql_functions(spark, model, "loan_model")
+    t.loan_applications.createOrReplaceTempView(view)
+    args = ", ".join(f"`{f}`" for f in model.feature_names)
+    return spark.sql(f"""
+        SELECT id, {names[0]}({args}) AS bad_loan_0, {names[1]}({args}) AS bad_loan_1
+        FROM {view}
+        WHERE id IN (SELECT id FROM {view} WHERE id IS NOT NULL GROUP BY id HAVING count(*) = 1)""")

@@ -8,6 +8,7 @@ from scorelane.plans import credit, features, hydraulic, loans, monitoring, prof
 CASES = [
     (loans.loan_update_scores, loans.LOAN_UPDATE_SCORES_SQL),
     (loans.loan_update_one_column, loans.LOAN_UPDATE_ONE_COLUMN_SQL),
+    (loans.loan_scores_in_sql, loans.LOAN_UPDATE_SCORES_SQL),
     (loans.loan_select, loans.LOAN_SELECT_SQL),
     (loans.scoring_run_stats, loans.SCORING_RUN_STATS_SQL),
     (loans.normalize_missing_markers, loans.NORMALIZE_MISSING_SQL),
