@@ -68,3 +68,21 @@ def test_route_stream_restart_adds_nothing(spark, tmp_path):
     paths = spark.createDataFrame([("a.csv",), ("b.csv",)], "file_path string")
     assert first == sorted(L.route_files(lines, paths).collect())
     assert {r["file_path"]: r["route"] for r in first} == {"a.csv": "success", "b.csv": "failure"}
+
+
+def test_realtime_stream_first_row_mode(spark, tmp_path):
+    from scorelane.models import Feature, LinearModel
+
+    # a made-up two-feature model and made-up one- and two-row files for the test
+    model = LinearModel("m", "t", 1, "active", 0, "logistic", "y",
+                        (Feature("a", "Float32", 0.0, 0.0, None, (0.5,)), Feature("b", "Float32", 0.0, 0.0, None, (-0.5,))),
+                        ("y.0", "y.1"), (0.1,)).check()
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "one.csv").write_text("1,2\n")
+    (landing / "two.csv").write_text("x,1\n3,4\n5,6\n")
+    out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stream = streams.line_stream(spark, str(landing))
+    streams.run(stream, streams.score_lines_batch(model, out, first_only=True), ckpt)
+    got = sorted((r["file_path"].rsplit("/", 1)[-1], r["line_no"]) for r in spark.read.parquet(f"{out}/scores").collect())
+    assert got == [("one.csv", 1), ("two.csv", 2)]
