@@ -290,3 +290,19 @@ WITH {_ACTIVE}
 SELECT reading_id, (SELECT array_to_string(outputs, ',') FROM ms) || ':' || string_agg({_plain6_sql('p')}, ',' ORDER BY k)
        AS line FROM p GROUP BY reading_id
 """
+
+
+def join_scores_by_position(spark: SparkSession, base: str) -> DataFrame:
+    """Readings paired with a separately computed score frame by position (both in reading order).
+
+    Equals appending the scores to the readings; pairing fails if the two
+    frames differ in length.
+    """
+    from scorelane.operators.positions import join_by_position
+
+    t = Tables(spark, base)
+    model = t.model(MODEL)
+    rows = readings(spark, base, model.feature_names)
+    scores = scoring.score_rows(rows, model, key=KEY).withColumnRenamed(KEY, "__score_key")
+    paired = join_by_position(rows.select(KEY), [KEY], scores, ["__score_key"])
+    return paired.select(KEY, *[qcol(o) for o in model.outputs])

@@ -42,6 +42,7 @@ CASES = [
     (loans.rate_partial_dependence, loans.PARTIAL_DEPENDENCE_SQL),
     (readings.score_rows_expression, readings.SCORE_ROWS_SQL),
     (readings.score_rows_python, readings.SCORE_ROWS_SQL),
+    (readings.join_scores_by_position, readings.SCORE_ROWS_SQL),
     (readings.relabel_outputs, readings.RELABEL_OUTPUTS_SQL),
     (readings.predicted_class_argmax, readings.PREDICTED_CLASS_SQL),
     (readings.rig_daily_condition_summary, readings.RIG_DAILY_SUMMARY_SQL),
