@@ -62,3 +62,15 @@ def test_file_sinks_round_trip(spark, tmp_path):
     empty = scores.where("false")
     files.write_records(empty, str(tmp_path / "empty"))
     assert spark.read.parquet(str(tmp_path / "empty")).columns == scores.columns
+
+
+def test_csv_staging_keeps_the_last_row(spark, tmp_path):
+    from scorelane.sources.files import stage_csv_dataset
+
+    rows = spark.range(0, 100_001).select(F.col("id").cast("string").alias("id"),
+                                          F.when(F.col("id") % 7 == 0, None).otherwise(F.lit("v")).alias("v"))
+    handle = stage_csv_dataset(rows.coalesce(1), str(tmp_path), "staged", max_records_per_file=100_000)
+    back = spark.read.option("header", "true").schema("id string, v string").csv(handle)
+    assert back.count() == 100_001
+    assert back.where("id = '100000'").count() == 1
+    assert back.where("v IS NULL").count() == rows.where("v IS NULL").count()
