@@ -74,3 +74,10 @@ def test_csv_staging_keeps_the_last_row(spark, tmp_path):
     assert back.count() == 100_001
     assert back.where("id = '100000'").count() == 1
     assert back.where("v IS NULL").count() == rows.where("v IS NULL").count()
+
+
+def test_score_lines_carry_their_label(spark, tmp_path):
+    lines = spark.createDataFrame([("0.25,0.75",), ("1,0",)], "line string")
+    files.write_score_lines(lines, str(tmp_path / "lines"), prefix="cooler> ")
+    back = sorted(r["value"] for r in spark.read.text(str(tmp_path / "lines")).collect())
+    assert back == ["cooler> 0.25,0.75", "cooler> 1,0"]
