@@ -46,3 +46,19 @@ def test_loan_select_does_not_depend_on_split_size(spark, sf):
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
     assert [c for c in base.columns] == loans.SELECT_COLUMNS
     assert base.select(qcol("term")).where("term LIKE ' %'").count() > 0  # values are not trimmed
+
+
+def test_contribution_responses_add_up_to_the_log_odds(spark, sf):
+    import json
+
+    model = Tables(spark, sf).model("churn")
+    # a made-up request asking for contributions
+    body = ('{"id": 9, "method": "score", "params": {"row": {"Int\'l Plan": "no", "Day Charge": "41.2", '
+            '"Eve Charge": "12.0", "Night Charge": "8.1", "Intl Charge": "3.3", "CustServ Calls": "2"}, '
+            '"pred_contribs": true}}')
+    df = spark.createDataFrame([(9, None, "test", body)], "request_id long, received_at timestamp, client string, body string")
+    r = answer_requests(parse_requests(df), model).first()
+    result = json.loads(r["response"])["result"]
+    assert len(result) == len(model.features) + 1
+    p = r[model.outputs[1]]
+    assert abs(sum(result) - math.log(p / (1 - p))) < 1e-9
