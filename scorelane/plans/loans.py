@@ -346,3 +346,19 @@ def loan_scores_in_sql(spark: SparkSession, base: str, view: str = "loan_rows")
         SELECT id, {names[0]}({args}) AS bad_loan_0, {names[1]}({args}) AS bad_loan_1
         FROM {view}
         WHERE id IN (SELECT id FROM {view} WHERE id IS NOT NULL GROUP BY id HAVING count(*) = 1)""")
+
+
+def write_back_scores(spark: SparkSession, base: str, target: str) -> DataFrame:
+    """Write the loan table with bad_loan_0 and bad_loan_1 replaced for accepted ids to ``target``.
+
+    Every other row and column is unchanged. Returns the run counts
+    (selected, scored, rejected_rows, errors). ``target`` must not be the
+    folder being read; the written table replaces the source once the job
+    has succeeded.
+    """
+    t, model = _setup(spark, base)
+    loans_df = t.loan_applications
+    scores = loan_update_scores(spark, base)
+    updated = update_by_key(loans_df, scores, KEY, sql_names(model.outputs))
+    updated.write.mode("overwrite").parquet(target)
+    return scoring_run_stats(spark, base)

@@ -84,3 +84,20 @@ def test_requests_answered_once_each(spark, sf):
     total = qcol("Churn?.False.") + qcol("Churn?.True.")
     assert ok.where(F.abs(total - 1) > 1e-12).count() == 0
     assert answered.where(F.col("response").isNull()).count() == 0
+
+
+def test_write_back_changes_only_accepted_scores(spark, sf, tmp_path):
+    target = str(tmp_path / "loans_scored")
+    counts = loans.write_back_scores(spark, sf, target).first()
+    before = spark.read.parquet(f"{sf}/loan_applications.parquet")
+    after = spark.read.parquet(target)
+    assert after.count() == before.count() == counts["selected"]
+    scores = loans.loan_update_scores(spark, sf)
+    assert after.join(scores.select("id"), "id", "left_semi").count() == counts["scored"]
+    unchanged_cols = [c for c in before.columns if c not in ("bad_loan_0", "bad_loan_1")]
+    assert before.select(*unchanged_cols).exceptAll(after.select(*unchanged_cols)).count() == 0
+    kept = after.join(scores.select("id"), "id", "left_anti")
+    orig = before.join(scores.select("id"), "id", "left_anti")
+    assert kept.exceptAll(orig).count() == 0 and orig.exceptAll(kept).count() == 0
+    j = after.join(scores.withColumnRenamed("bad_loan_1", "new1").select("id", "new1"), "id")
+    assert j.where(F.col("bad_loan_1") != F.col("new1")).count() == 0
