@@ -159,3 +159,22 @@ def tfidf(docs: DataFrame, key: str, tokens: str, min_df: int = 5, fit_docs: Dat
     tf = docs.select(key, F.explode(tokens).alias("token")).groupBy(key, "token").agg(F.count(F.lit(1)).alias("tf"))
     return tf.join(vocab, "token").select(key, "token", F.col("tf").cast("int").alias("tf"), "idf",
                                           (F.col("tf") * F.col("idf")).alias("tfidf"))
+
+
+INTERACTIONS = ("add", "subtract", "multiply", "divide")
+
+
+def interaction_features(df: DataFrame, pairs: Sequence[tuple[str, str]], kinds: Sequence[str] = INTERACTIONS,
+                         keep: Sequence[str] = ()) -> DataFrame:
+    """Arithmetic on pairs of numeric columns, named ``Interaction<Kind>:<a>:<b>``.
+
+    Division by zero gives NULL (``try_divide``); a NULL input gives NULL.
+    """
+    ops = {"add": lambda a, b: a + b, "subtract": lambda a, b: a - b, "multiply": lambda a, b: a * b,
+           "divide": lambda a, b: F.try_divide(a, b)}
+    cols = []
+    for a, b in pairs:
+        x, y = qcol(a).cast("double"), qcol(b).cast("double")
+        for kind in kinds:
+            cols.append(ops[kind](x, y).alias(f"Interaction{kind.capitalize()}:{a}:{b}"))
+    return df.select(*[qcol(c) for c in keep], *cols)
