@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -41,9 +45,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
 
     Jobs that must cut lineage or stage data write below this folder; it must be
-    visible to every executor, so a machine-local temporary folder is never used.
+    visible to every executor. Only a session whose executor is the driver itself
+    (``local[...]``) may leave it unset: it then gets a new temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="scorelane-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
     return root.rstrip("/")
@@ -60,3 +68,20 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def staged(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` written once to the shared folder and read back; the files go when the block ends.
+
+    For tables that several steps read and that are too large to write uncompressed.
+    Results that outlive the block must not depend on the files.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
