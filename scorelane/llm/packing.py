@@ -36,7 +36,9 @@ TOKENIZER = "word_bpe_49k.json"
 # Sequences' tokens in a step group.
 STEP_TOKENS = 32 * 2048
 # Words whose ids a task remembers.
-WORDS = 1 << 20
+WORDS = 300_000
+# Documents packed at once; what does not fill a window waits for the next ones.
+BLOCK = 2_000
 PIECES = ("start long, length long, doc_tokens long, sequence_id long, offset long, context int, "
           "step long, ids binary")
 
@@ -214,12 +216,13 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
             if packer is None:
                 packer = Packer(sizes, step_tokens, batch.column(2)[0].as_py() << 32)
                 kinds = [batch.schema.field(0).type, *[pa.int64()] * 5, pa.int32(), pa.int64(), pa.binary()]
-            for key, value in zip(batch.column(0).to_pylist(), batch.column(1)):
-                held[number] = key, words.encode(value.as_py().decode("utf-8", "replace")) + _id_bytes([end_id])
+            for key, value in zip(batch.column(0), batch.column(1)):
+                held[number] = key.as_py(), words.encode(value.as_py().decode("utf-8", "replace")) + _id_bytes([end_id])
                 packer.add(number, len(held[number][1]) // 4)
                 number += 1
-            packer.pack()
-            yield packed()
+                if number % BLOCK == 0:
+                    packer.pack()
+                    yield packed()
         if packer:
             packer.pack(last=True)
             yield packed()

@@ -122,7 +122,7 @@ def _all_cells(docs: DataFrame, text: str, length: int) -> DataFrame:
         met: dict[tuple[int, int], int] = {}
         parts, held = [], 0
         for batch in batches:
-            for key1, key2, value in zip(*(c.to_pylist() for c in batch.columns)):
+            for key1, key2, value in (tuple(x.as_py() for x in row) for row in zip(*batch.columns)):
                 met[key1, key2] = n = met.get((key1, key2), 0) + 1
                 for at in range(0, len(value) - length + 1 if n <= 2 else 0, BLOCK):
                     parts.append((key1, key2, at, value[at : at + BLOCK + length - 1]))

@@ -21,6 +21,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+# Rows whose values are held as Python objects at once.
+ROWS = 500
+
 PLAIN = bytes(
     c + 32 if 0x41 <= c <= 0x5A else c if 0x30 <= c <= 0x39 or 0x61 <= c <= 0x7A or c >= 0x80 else 0x20
     for c in range(256)
@@ -55,8 +58,9 @@ def per_row(make: Callable[[], Callable[..., tuple[Any, ...]]], schema: str) ->
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         each = make()
         for batch in batches:
-            columns = [values.to_pylist() for values in batch.flatten()]
-            yield pa.array([each(*row) for row in zip(*columns)], type=kind)
+            for start in range(0, len(batch), ROWS):
+                columns = [values.to_pylist() for values in batch.slice(start, ROWS).flatten()]
+                yield pa.array([each(*row) for row in zip(*columns)], type=kind)
 
     function = F.arrow_udf(run, T.StructType.fromDDL(schema)).asNondeterministic()
     return lambda *columns: function(F.struct(*columns))
