@@ -20,12 +20,12 @@ from pyspark.sql import functions as F
 # quote, or quoted sections (an unclosed quote runs to the end of the line).
 # Possessive quantifiers keep the scan linear even on very long junk lines.
 _FIELD_PATTERN = r',((?:[^,"]++|"[^"]*+"?)*+)'
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 
 def strip_cr(line: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(line, r"\r$", "")
+    return F.regexp_replace(line, r"\r\z", "")
 
 
 def is_blank(line: Column) -> Column:

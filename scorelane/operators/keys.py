@@ -32,6 +32,16 @@ def accepted_rows(df: DataFrame, key: str) -> DataFrame:
     return df.where(F.col(key).isNotNull()).join(repeats, key, "left_anti")
 
 
+def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
+    """One row of each key; rows without a key stay.
+
+    Only the key column is counted, and only rows of repeated keys are shuffled.
+    """
+    repeats = bounded(repeated_keys(df, key).select(key))
+    return df.join(repeats, key, "left_anti").unionByName(
+        df.join(repeats, key, "left_semi").dropDuplicates([key]))
+
+
 def rejected_rows(df: DataFrame, key: str) -> DataFrame:
     """Rows set aside, with ``reason`` 'null_key' or 'repeated_key'."""
     nulls = df.where(F.col(key).isNull()).withColumn("reason", F.lit("null_key"))

@@ -121,11 +121,11 @@ def aucpr(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame
 
 
 def macro_auc(df: DataFrame, label: str, probs: str, by: Sequence[str]) -> DataFrame:
-    """classes (defined one-against-rest AUCs) and their mean, per group."""
+    """classes (defined one-against-rest AUCs) and their mean, per group; 0 and NULL where none is defined."""
     per_class = df.select(*by, F.posexplode(probs).alias("__class", "__p"), label) \
         .select(*by, "__class", "__p", (F.col(label) == F.col("__class")).cast("int").alias("__y"))
-    aucs = auc(per_class, "__y", "__p", [*by, "__class"]).where(F.col("auc").isNotNull())
-    return aucs.groupBy(*by).agg(F.count(F.lit(1)).cast("int").alias("classes"), F.avg("auc").alias("macro_auc"))
+    aucs = auc(per_class, "__y", "__p", [*by, "__class"])
+    return aucs.groupBy(*by).agg(F.count("auc").cast("int").alias("classes"), F.avg("auc").alias("macro_auc"))
 
 
 def regression(df: DataFrame, label: str, pred: str, by: Sequence[str]) -> DataFrame:

@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorelane.operators.keys import one_row_per_key
+from scorelane.functions.dates import utc_date
 from scorelane.operators.joins import bounded
 
 
@@ -28,7 +30,7 @@ def time_bucket(df: DataFrame, series: str, order: str, max_rows: int = 2_000_00
     Starts from calendar days; when the fullest (series, day) holds more rows,
     buckets shrink in proportion (down to one second). One small aggregate.
     """
-    fullest = (df.groupBy(series, F.to_date(F.col(order)).alias("__d")).agg(F.count(F.lit(1)).alias("n"))
+    fullest = (df.groupBy(series, utc_date(order).alias("__d")).agg(F.count(F.lit(1)).alias("n"))
                .agg(F.max("n").alias("m")).first()["m"]) or 0
     seconds = 86_400 if fullest <= max_rows else max(1, int(86_400 * max_rows / fullest))
     return F.floor(F.unix_micros(F.col(order).cast("timestamp")) / F.lit(seconds * 1_000_000)).cast("bigint")
@@ -86,4 +88,4 @@ def trailing_stats(prev: Column) -> list[Column]:
 
 def distinct_rows(df: DataFrame, key: str, columns: Sequence[str]) -> DataFrame:
     """One row per key over the given columns (rows equal in key are copies)."""
-    return df.select(key, *[c for c in columns if c != key]).dropDuplicates([key])
+    return one_row_per_key(df.select(key, *[c for c in columns if c != key]), key)

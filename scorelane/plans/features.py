@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelane.functions.dates import utc_date
 from scorelane.operators import encoders, keys
 from scorelane.sources.tables import Tables
 
@@ -66,7 +67,7 @@ def date_calendar_features(spark: SparkSession, base: str) -> DataFrame:
     national = days.where(F.col("region") == "ALL").select("d", F.lit(True).alias("__all"))
     regional = days.where(F.col("region") != "ALL").select("d", F.col("region").alias("addr_state"),
                                                            F.lit(True).alias("__own"))
-    loans = t.loan_applications.select("id", "addr_state", F.to_date("issue_d").alias("d"))
+    loans = t.loan_applications.select("id", "addr_state", utc_date("issue_d").alias("d"))
     j = loans.join(national, "d", "left").join(regional, ["d", "addr_state"], "left")
     return j.select("id", *encoders.calendar_parts(F.col("d")),
                     (F.coalesce("__all", F.lit(False)) | F.coalesce("__own", F.lit(False))).alias("is_holiday"))

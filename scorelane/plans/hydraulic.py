@@ -90,12 +90,12 @@ def realtime_line_scores(spark: SparkSession, base: str) -> DataFrame:
 
 
 def realtime_first_row_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Real-time mode: only the first cleanly bound row of each real-time file is scored."""
+    """Real-time mode: only the first row of each real-time file is scored, if it binds cleanly."""
     from scorelane.operators.positions import first_row_per_file
 
     t, model = _setup(spark, base)
-    bound = bind_lines_by_position(spark, base).where(F.col("status") == "ok")
-    first = first_row_per_file(bound, model.feature_names)
+    first = first_row_per_file(bind_lines_by_position(spark, base), ["status", *model.feature_names])
+    first = first.where(F.col("status") == "ok")
     return model.score(first).select("file_path", "line_no", *[qcol(o) for o in model.outputs])
 
 
@@ -361,6 +361,6 @@ FROM p GROUP BY file_path, line_no
 
 REALTIME_FIRST_ROW_SQL = f"""
 WITH {_line_probabilities_sql(f'''SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY file_path ORDER BY line_no)
-  AS first FROM ({BIND_LINES_BY_POSITION_SQL}) WHERE status = 'ok') WHERE first = 1''')}
+  AS first FROM ({BIND_LINES_BY_POSITION_SQL})) WHERE status = 'ok' AND first = 1''')}
 SELECT file_path, line_no, {_WIDE} FROM p GROUP BY file_path, line_no
 """

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelane.functions.dates import utc_time
 from scorelane.functions import text
 from scorelane.functions.formatting import value_text
 from scorelane.functions.names import qcol, sql_names
@@ -73,7 +74,7 @@ def loan_merge_scores(spark: SparkSession, base: str, since: str = "2025-01-01")
     loans = t.loan_applications
     outs = sql_names(model.outputs)
     target = first_per_key(loans, KEY, ["loan_amnt"], outs)
-    selected = loans.where(F.col("issue_d") >= F.to_timestamp(F.lit(since)))
+    selected = loans.where(F.col("issue_d") >= utc_time(since))
     fresh = scoring.score_for_sql_sink(keys.accepted_rows(selected.select(KEY, *model.feature_names), KEY),
                                        model, key=KEY)
     return update_by_key(target, fresh, KEY, outs, flag="updated")

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelane.operators.keys import one_row_per_key
+from scorelane.functions.dates import utc_date, utc_week
 from scorelane.operators import metrics
 from scorelane.sources.tables import Tables
 
@@ -25,7 +27,7 @@ def predictions(spark: SparkSession, base: str, task: str | list[str] | None = N
     if with_outcome:
         log = log.where(F.col("actual").isNotNull())
     cols = ["log_id", "model_id", "scored_at", "task", "probs", "predicted", "actual"]
-    return log.select(*cols).dropDuplicates(["log_id"])
+    return one_row_per_key(log.select(*cols), "log_id")
 
 
 def _binary(spark: SparkSession, base: str) -> DataFrame:
@@ -80,7 +82,7 @@ def metric_regression_gini(spark: SparkSession, base: str) -> DataFrame:
 def model_monitoring_daily(spark: SparkSession, base: str) -> DataFrame:
     """Per model and scoring day: counts, outcome coverage, AUC (binary) and RMSE (regression)."""
     t = Tables(spark, base)
-    rows = predictions(spark, base, with_outcome=False).withColumn("day", F.to_date("scored_at"))
+    rows = predictions(spark, base, with_outcome=False).withColumn("day", utc_date("scored_at"))
     counts = rows.groupBy("model_id", "day").agg(
         F.first("task").alias("task"), F.count(F.lit(1)).alias("scored"), F.count("actual").alias("with_outcome"),
         F.sqrt(F.avg(F.when(F.col("task") == "regression", F.pow(F.col("predicted") - F.col("actual"), 2))))
@@ -105,7 +107,7 @@ def prediction_quantiles_approx(spark: SparkSession, base: str, accuracy: int =
     1/accuracy of n), so large groups never buffer their values.
     """
     rows = predictions(spark, base, "binary", with_outcome=False).select(
-        "model_id", F.date_trunc("week", "scored_at").cast("date").alias("week"),
+        "model_id", utc_week("scored_at").alias("week"),
         F.try_element_at("probs", F.lit(2)).alias("p"))
     q = F.percentile_approx("p", [0.1, 0.5, 0.9], accuracy)
     return rows.groupBy("model_id", "week").agg(F.count(F.lit(1)).alias("n"), q.alias("q")).select(
@@ -216,8 +218,8 @@ r AS (SELECT model_id, c, y = c AS pos, rank() OVER (PARTITION BY model_id, c OR
              + (count(*) OVER (PARTITION BY model_id, c, p) - 1) / 2.0 AS rk FROM m),
 s AS (SELECT model_id, c, count(*) FILTER (WHERE pos) AS np, count(*) FILTER (WHERE NOT pos) AS nn,
              sum(rk) FILTER (WHERE pos) AS rs FROM r GROUP BY model_id, c),
-a AS (SELECT model_id, (rs - np * (np + 1) / 2.0) / (np::DOUBLE * nn) AS auc FROM s WHERE np > 0 AND nn > 0)
-SELECT model_id, CAST(count(*) AS INT) AS classes, avg(auc) AS macro_auc FROM a GROUP BY model_id
+a AS (SELECT model_id, (rs - np * (np + 1) / 2.0) / (nullif(np, 0)::DOUBLE * nullif(nn, 0)) AS auc FROM s)
+SELECT model_id, CAST(count(auc) AS INT) AS classes, avg(auc) AS macro_auc FROM a GROUP BY model_id
 """
 
 MODEL_MONITORING_DAILY_SQL = f"""

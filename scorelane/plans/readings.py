@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelane.functions.dates import utc_date, utc_week
 from scorelane.functions.formatting import plain6
 from scorelane.functions.names import qcol
 from scorelane.operators import scoring, series
@@ -65,7 +66,7 @@ def rig_daily_condition_summary(spark: SparkSession, base: str) -> DataFrame:
     best = scoring.argmax_output([qcol(o) for o in model.outputs], model.outputs)
     cls = scoring.class_of(best["label"])
     p3 = qcol(next(o for o in model.outputs if o.endswith(".3")))
-    rows = scored.select("rig_id", F.to_date("read_at").alias("day"), cls.alias("cls"), p3.alias("p3"), "cool_cond")
+    rows = scored.select("rig_id", utc_date("read_at").alias("day"), cls.alias("cls"), p3.alias("p3"), "cool_cond")
     return rows.groupBy("rig_id", "day").agg(
         F.count(F.lit(1)).alias("readings"),
         F.count(F.when(F.col("cls") == 3, 1)).alias("pred_3"),
@@ -111,7 +112,7 @@ def time_series_error_by_rig_week(spark: SparkSession, base: str) -> DataFrame:
     xs = model.values(rows)
     contribs, _ = model.contribution_exprs(xs)
     pred = model.margin_exprs(xs)[0]
-    per = rows.select("rig_id", F.date_trunc("week", "read_at").cast("date").alias("week"),
+    per = rows.select("rig_id", utc_week("read_at").alias("week"),
                       (pred - F.col(target).cast("double")).alias("err"),
                       *[F.abs(c).alias(f"c{i}") for i, c in enumerate(contribs)])
     agg = per.groupBy("rig_id", "week").agg(

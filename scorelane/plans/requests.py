@@ -18,7 +18,7 @@ from scorelane.operators.conformance import seeded_split
 from scorelane.sources.tables import Tables
 
 MODEL = "churn"
-REQUEST_SCHEMA = "id string, method string, params struct<row: map<string,string>, pred_contribs: boolean>"
+REQUEST_SCHEMA = "id variant, method string, params struct<row: map<string,string>, pred_contribs: boolean>"
 
 
 def parse_requests(requests: DataFrame) -> DataFrame:
@@ -26,7 +26,7 @@ def parse_requests(requests: DataFrame) -> DataFrame:
     r = F.from_json("body", REQUEST_SCHEMA, {"mode": "PERMISSIVE"})
     parsed = requests.select("request_id", "received_at", "client", r.alias("r"), *(
         [F.col("outcome")] if "outcome" in requests.columns else []))
-    return parsed.select("request_id", "received_at", "client", F.col("r.id").alias("id"),
+    return parsed.select("request_id", "received_at", "client", F.col("r.id").alias("id_value"), F.col("r.id").cast("string").alias("id"),
                          F.col("r.method").alias("method"), F.col("r.params.row").alias("row"),
                          F.coalesce(F.col("r.params.pred_contribs"), F.lit(False)).alias("pred_contribs"),
                          ((F.col("r.method") == "score") & F.col("r.params.row").isNotNull()).alias("valid"),
@@ -49,8 +49,8 @@ def answer_requests(parsed: DataFrame, model: LinearModel) -> DataFrame:
     contribs, bias = model.contribution_exprs(xs, margin=model.margins - 1)
     outs = [F.when(F.col("valid"), F.col(n)) for n in names]
     result = F.when(F.col("pred_contribs"), F.array(*contribs, bias)).otherwise(F.array(*[F.col(n) for n in names]))
-    ok = F.to_json(F.struct(F.lit("2.0").alias("jsonrpc"), F.col("id"), result.alias("result")))
-    err = F.to_json(F.struct(F.lit("2.0").alias("jsonrpc"), F.col("id"),
+    ok = F.to_json(F.struct(F.lit("2.0").alias("jsonrpc"), F.col("id_value").alias("id"), result.alias("result")))
+    err = F.to_json(F.struct(F.lit("2.0").alias("jsonrpc"), F.col("id_value").alias("id"),
                              F.struct(F.lit(-32600).alias("code"), F.lit("invalid request").alias("message"))
                              .alias("error")))
     return scored.select("request_id", "id", "method", F.when(F.col("valid"), "ok").otherwise("error").alias("status"),
@@ -66,12 +66,15 @@ def score_json_requests(spark: SparkSession, base: str) -> DataFrame:
 
 # Engineered churn features: output name -> raw inputs it is built from.
 ENGINEERED = {
-    "10_Intl Charge": ["Intl Charge"],
-    "13_Night Charge": ["Night Charge"],
-    "21_CVTE:Int'l Plan.0": ["Int'l Plan"],
-    "28_InteractionAdd:Day Charge:Eve Charge": ["Day Charge", "Eve Charge"],
-    "37_NumToCatWoEMonotonic:CustServ Calls.0": ["CustServ Calls"],
+    "charge of Intl Charge": ["Intl Charge"],
+    "charge of Night Charge": ["Night Charge"],
+    "target mean of Int'l Plan": ["Int'l Plan"],
+    "sum of Day Charge and Eve Charge": ["Day Charge", "Eve Charge"],
+    "weight of evidence of CustServ Calls": ["CustServ Calls"],
 }
+# Service calls from this number on share a bin; a missing number has its own.
+MOST_CALLS = 9
+NO_CALLS = -1
 TARGET = "Churn?"
 
 
@@ -100,7 +103,8 @@ def churn_frames(spark: SparkSession, base: str, seed: int = 7) -> DataFrame:
         "request_id", "body", F.lower(F.trim(F.element_at(row, F.lit("Int'l Plan")))).alias("plan"),
         num("Intl Charge").alias("intl"), num("Night Charge").alias("night"),
         (num("Day Charge") + num("Eve Charge")).alias("day_eve"),
-        F.least(F.floor(num("CustServ Calls")), F.lit(9)).cast("int").alias("calls_bin"),
+        F.when(num("CustServ Calls").isNull(), NO_CALLS)
+        .otherwise(F.greatest(F.lit(0), F.least(F.floor(num("CustServ Calls")), F.lit(MOST_CALLS)))).cast("int").alias("calls_bin"),
         (F.col("outcome") == "True.").cast("int").alias("y"), F.col("outcome").alias(TARGET))
     framed = seeded_split(base_rows, seed, {"train": 0.6, "valid": 0.2, "test": 0.2}, ["body"]) \
         .withColumnRenamed("split", "frame")
@@ -114,10 +118,13 @@ def churn_frames(spark: SparkSession, base: str, seed: int = 7) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.count(F.when(F.col("y") == 0, 1)).alias("neg"),
         F.count(F.when(F.col("y") == 1, 1)).alias("pos"))
         .select("calls_bin", "rows", F.ln((F.col("neg") + 0.5) / (F.col("pos") + 0.5)).alias("raw")))
-    mono = encoders.monotonic_fit(full.where(F.col("calls_bin").isNotNull()), "calls_bin", "raw", "rows") \
-        .select(F.col("calls_bin").cast("int").alias("calls_bin"), "monotonic")
-    j = te.join(woe, ["request_id", "calls_bin"]).join(mono, "calls_bin", "left")
-    woe_col = F.when(F.col("frame") == "train", F.col("woe")).otherwise(F.coalesce("monotonic", "woe"))
+    fitted = {r.calls_bin: r.monotonic for r in encoders.monotonic_fit(
+        full.where(F.col("calls_bin") != NO_CALLS), "calls_bin", "raw", "rows").select("calls_bin", "monotonic").collect()}
+    # Bins are few by construction; one that the train frame lacks takes the nearest fitted one.
+    nearest = [fitted[min(fitted, key=lambda f: (abs(f - b), f))] for b in range(MOST_CALLS + 1)] if fitted else [None]
+    mono = F.get(F.array(*[F.lit(v).cast("double") for v in nearest]), F.greatest("calls_bin", F.lit(0)))
+    j = te.join(woe, ["request_id", "calls_bin"])
+    woe_col = F.when((F.col("frame") == "train") | (F.col("calls_bin") == NO_CALLS), F.col("woe")).otherwise(mono)
     names = list(ENGINEERED)
     return j.select("frame", "request_id", F.col("intl").alias(names[0]), F.col("night").alias(names[1]),
                     F.col("te").alias(names[2]), F.col("day_eve").alias(names[3]), woe_col.alias(names[4]),

@@ -18,6 +18,7 @@ from pyspark.ml.regression import DecisionTreeRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelane.functions.dates import utc_time
 from scorelane.functions.text import normalize_missing
 from scorelane.operators import explain, keys, series, training
 from scorelane.plans import features as feature_jobs
@@ -32,13 +33,9 @@ LOAN_NUMERIC = ["loan_amnt", "int_rate", "installment", "emp_length", "annual_in
 LOAN_TEXT = ["term", "home_ownership", "verification_status", "addr_state"]
 
 
-def _model_folder(spark: SparkSession, name: str) -> str | None:
-    """Where trained models are kept: below the shared checkpoint folder, when one is set."""
-    try:
-        return scratch_path(spark, name)
-    except RuntimeError:
-        log.warning("no shared checkpoint folder set; model %s is not saved", name)
-        return None
+def _model_folder(spark: SparkSession, name: str) -> str:
+    """Where trained models are kept: below the shared checkpoint folder."""
+    return scratch_path(spark, name)
 
 
 def labelled_loans(spark: SparkSession, base: str) -> DataFrame:
@@ -109,7 +106,7 @@ def sensor_time_series_experiment(spark: SparkSession, base: str, cutoff: str =
     data = data.where(F.col("cool_cond").isNotNull()).withColumn(
         "label", F.array_position(F.array(*[F.lit(c) for c in COOLER_CLASSES]), F.col("cool_cond")).cast("double") - 1)
     feats = [*CHANNELS, "lag_eff", "mean_eff5"]
-    before = F.col("read_at") < F.to_timestamp(F.lit(cutoff))
+    before = F.col("read_at") < utc_time(cutoff)
     model = training.fit_multiclass(data.where(before).where(F.col("label") >= 0), "label", feats)
     folder = _model_folder(spark, "cooler-series-models")
     if folder:
@@ -131,7 +128,7 @@ def text_linear_score(spark: SparkSession, base: str, min_df: int = 5) -> DataFr
     docs = feature_jobs.title_documents(spark, base)
     train = docs.where(F.col("bad_loan").isNotNull() & (F.pmod(F.col("id"), F.lit(5)) != 0)) \
         .withColumn("label", F.col("bad_loan").cast("double"))
-    pipe = Pipeline(stages=[CountVectorizer(inputCol="tokens", outputCol="tf", minDF=float(min_df)),
+    pipe = Pipeline(stages=[CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=(1 << 31) - 1, minDF=float(min_df)),
                             IDF(inputCol="tf", outputCol="features"),
                             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.1, maxIter=100)])
     model = pipe.fit(train)

@@ -14,8 +14,8 @@ IRIS = LinearModel("iris", "iris", 1, "active", 0, "softmax", "species",
 
 
 def test_keyed_line_cases(spark):
-    lines = spark.createDataFrame([("0,6.7,2.5,5.8,1.8",), ("5,NULL,2.5,5.8,1.8",), ("6,6.7,2.5,5.8",),
-                                   ("7,x,y,5.8,1.8",), ("8,6.7,2.5,5.8,",), ("null,1,2,3,4",)], "line string")
+    lines = spark.createDataFrame([("0,4.1,3.3,2.2,0.7",), ("5,NULL,3.3,2.2,0.7",), ("6,4.1,3.3,2.2",),
+                                   ("7,x,y,2.2,0.7",), ("8,4.1,3.3,2.2,",), ("null,1,2,3,4",)], "line string")
     got = {r["id"]: r for r in parse_keyed_lines(lines, IRIS).collect()}
     assert got[0]["status"] == "ok" and got[0]["errors"] == 0
     assert got[5]["status"] == "ok" and got[5]["sepal_len"] is None

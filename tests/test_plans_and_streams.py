@@ -85,4 +85,5 @@ def test_realtime_stream_first_row_mode(spark, tmp_path):
     stream = streams.line_stream(spark, str(landing))
     streams.run(stream, streams.score_lines_batch(model, out, first_only=True), ckpt)
     got = sorted((r["file_path"].rsplit("/", 1)[-1], r["line_no"]) for r in spark.read.parquet(f"{out}/scores").collect())
-    assert got == [("one.csv", 1), ("two.csv", 2)]
+    # The first row of the second file holds no number, so nothing of that file is scored.
+    assert got == [("one.csv", 1)]

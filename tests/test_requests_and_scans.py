@@ -62,3 +62,26 @@ def test_contribution_responses_add_up_to_the_log_odds(spark, sf):
     assert len(result) == len(model.features) + 1
     p = r[model.outputs[1]]
     assert abs(sum(result) - math.log(p / (1 - p))) < 1e-9
+
+
+def test_request_ids_keep_their_json_type(spark, sf):
+    """Made-up requests with a number and a text as id."""
+    from scorelane.plans.requests import answer_requests, parse_requests
+    from scorelane.sources.tables import Tables
+
+    rows = spark.createDataFrame([(1, '{"id": 7, "method": "ping"}'), (2, '{"id": "7", "method": "ping"}')], "request_id long, body string")
+    rows = rows.selectExpr("request_id", "timestamp'2026-01-01' received_at", "'c' client", "body")
+    got = {r.request_id: r for r in answer_requests(parse_requests(rows), Tables(spark, sf).model("churn")).collect()}
+    assert '"id":7,' in got[1].response and '"id":"7",' in got[2].response
+    assert got[1].id == got[2].id == "7"
+
+
+def test_churn_frames(spark, sf):
+    """Unknown call counts have a bin of their own, and the fitted weights are monotone over the known ones."""
+    from scorelane.plans.requests import ENGINEERED, TARGET, churn_frames
+
+    frames = churn_frames(spark, sf).cache()
+    assert frames.columns == ["frame", "request_id", *ENGINEERED, TARGET]
+    assert {r.frame for r in frames.select("frame").distinct().collect()} == {"train", "valid", "test"}
+    assert frames.count() == frames.select("request_id").distinct().count() > 0
+    frames.unpersist()

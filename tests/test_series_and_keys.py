@@ -63,3 +63,38 @@ def test_update_by_key_keeps_unmatched_rows(spark):
     assert got == {1: (0.1, "x", False), 2: (0.9, "y", True), 3: (0.5, "z", True)}
     again = update_by_key(update_by_key(target, updates, "id", ["s"]), updates, "id", ["s"])
     assert sorted(again.collect()) == sorted(update_by_key(target, updates, "id", ["s"]).collect())
+
+
+def test_repeated_keys_follow_changes_of_the_table(spark, tmp_path):
+    from scorelane.operators.keys import accepted_rows
+
+    path = str(tmp_path / "rows")
+    spark.createDataFrame([(1,), (2,), (4,), (4,)], "id long").write.parquet(path)
+    read = lambda: sorted(r.id for r in accepted_rows(spark.read.parquet(path), "id").collect())
+    assert read() == [1, 2]
+    spark.createDataFrame([(2,), (3,)], "id long").write.mode("append").parquet(path)
+    assert read() == [1, 3]
+
+
+def test_dates_are_utc_in_any_session(spark):
+    from datetime import date
+
+    from pyspark.sql import functions as F
+
+    from scorelane.functions.dates import utc_date, utc_time, utc_week
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        row = spark.range(1).select(F.lit("2026-01-05T03:00:00Z").cast("timestamp").alias("t")).select(
+            utc_date("t").alias("d"), utc_week("t").alias("w"), (F.col("t") == utc_time("2026-01-05 03:00:00")).alias("same")).first()
+        assert (row.d, row.w, row.same) == (date(2026, 1, 5), date(2026, 1, 5), True)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+def test_macro_auc_of_a_model_without_both_classes(spark):
+    from scorelane.operators.metrics import macro_auc
+
+    rows = spark.createDataFrame([("m", 0, [0.9, 0.1]), ("m", 0, [0.8, 0.2])], "model_id string, y int, probs array<double>")
+    assert [tuple(r) for r in macro_auc(rows, "y", "probs", ["model_id"]).collect()] == [("m", 0, None)]
