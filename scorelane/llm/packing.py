@@ -16,10 +16,8 @@ from __future__ import annotations
 
 import os
 import struct
-import sys
 from bisect import bisect_right, insort
 from collections.abc import Iterator
-from types import ModuleType
 from unicodedata import is_normalized
 
 import pyarrow as pa
@@ -63,14 +61,6 @@ class WordIds(dict):
         self.tokenize = self.tokenizer.model.tokenize
         self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
 
-    @classmethod
-    def of_worker(cls, tokenizer: str) -> WordIds:
-        """The words known to this Python process, which Spark uses for one task after another."""
-        known = sys.modules.setdefault("scorelane_word_ids", ModuleType("scorelane_word_ids"))
-        if getattr(known, "tokenizer", None) != tokenizer:
-            known.tokenizer, known.words = tokenizer, cls(tokenizer)
-        return known.words
-
     def _encode(self, word: str) -> bytes:
         if word[-1:] in (".", ",", "!") and word[:-1].isalpha():
             return self[word[:-1]] + self[word[-1]]
@@ -192,7 +182,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, doc_id: str = "doc_id", text
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        words, packer, held, number = WordIds.of_worker(tokenizer), None, {}, 0
+        words, packer, held, number = WordIds(tokenizer), None, {}, 0
 
         def packed() -> pa.RecordBatch:
             rows, left = [], {}

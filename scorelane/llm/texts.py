@@ -61,6 +61,8 @@ def per_row(make: Callable[[], Callable[..., tuple[Any, ...]]], schema: str) ->
             for start in range(0, len(batch), ROWS):
                 columns = [values.to_pylist() for values in batch.slice(start, ROWS).flatten()]
                 yield pa.array([each(*row) for row in zip(*columns)], type=kind)
+        # Spark keeps the process for later tasks; what Arrow held for this one can go.
+        pa.default_memory_pool().release_unused()
 
     function = F.arrow_udf(run, T.StructType.fromDDL(schema)).asNondeterministic()
     return lambda *columns: function(F.struct(*columns))
