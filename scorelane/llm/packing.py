@@ -34,9 +34,9 @@ TOKENIZER = "word_bpe_49k.json"
 # Sequences' tokens in a step group.
 STEP_TOKENS = 32 * 2048
 # Words whose ids a task remembers.
-WORDS = 300_000
+WORDS = 100_000
 # Documents packed at once; what does not fill a window waits for the next ones.
-BLOCK = 2_000
+BLOCK = 500
 PIECES = ("start long, length long, doc_tokens long, sequence_id long, offset long, context int, "
           "step long, ids binary")
 
