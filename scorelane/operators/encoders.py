@@ -11,11 +11,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from scorelane.functions.names import qcol
 from scorelane.operators.joins import bounded
+from scorelane.session import cut_lineage
 
 
 def _fold_stats(train: DataFrame, category: str, measures: dict[str, Column]) -> tuple[DataFrame, ...]:
@@ -108,28 +109,23 @@ def monotonic_fit(table: DataFrame, order: str, value: str, weight: str) -> Data
         .withColumn("direction", F.lit("non_decreasing" if up else "non_increasing"))
 
 
-def frequency_index_onehot(df: DataFrame, column: str, keep: Sequence[str], max_levels: int = 100_000) -> DataFrame:
+def frequency_index_onehot(df: DataFrame, column: str, keep: Sequence[str]) -> DataFrame:
     """freq, freq_share, lexi_index (0-based among levels in code-point order) and onehot.
 
-    The level table (one row per distinct value, checked against
-    ``max_levels``) is collected once and compiled into literal lookups, as an
-    index-fitting estimator does; the rows are then encoded in one projection.
+    A null has no frequency or index, and a one-hot array of zeros. The table of levels is joined
+    back to the rows. One task numbers the levels: every row's one-hot array has a place for each
+    of them, so they are few enough for one row.
     """
-    counts = df.groupBy(column).agg(F.count(F.lit(1)).alias("n")).limit(max_levels + 1).collect()
-    if len(counts) > max_levels:
-        raise ValueError(f"{column} has more than {max_levels} levels")
-    levels = sorted((r[column] for r in counts if r[column] is not None))
-    freq = {r[column]: r["n"] for r in counts if r[column] is not None}
-    total = sum(r["n"] for r in counts)
-    lv = F.array(*[F.lit(v) for v in levels]) if levels else F.array().cast("array<string>")
-    fm = F.create_map(*[x for v in levels for x in (F.lit(v), F.lit(freq[v]))]) if levels else None
-    idx = (F.array_position(lv, qcol(column)) - 1).cast("int")
-    f = F.element_at(fm, qcol(column)) if fm is not None else F.lit(None)
-    onehot = F.transform(F.sequence(F.lit(0), F.lit(max(len(levels) - 1, 0))),
-                         lambda i: F.when(i == idx, 1).otherwise(0)) if levels else F.array().cast("array<int>")
-    return df.select(*[qcol(c) for c in keep], f.cast("bigint").alias("freq"),
-                     (f.cast("double") / F.lit(float(total))).alias("freq_share"),
-                     F.when(idx >= 0, idx).alias("lexi_index"), onehot.alias("onehot"))
+    counts = cut_lineage(df.groupBy(qcol(column).alias("__level")).agg(F.count(F.lit(1)).alias("__freq")))
+    size = counts.agg(F.sum("__freq").alias("rows"), F.count("__level").alias("levels")).first()
+    levels = counts.where(F.col("__level").isNotNull()).withColumn(
+        "__index", F.row_number().over(Window.orderBy("__level")) - 1)
+    joined = df.join(bounded(levels), qcol(column) == F.col("__level"), "left")
+    places = F.sequence(F.lit(0), F.lit(size["levels"] - 1)) if size["levels"] else F.array().cast("array<int>")
+    return joined.select(*[qcol(c) for c in keep], F.col("__freq").alias("freq"),
+                         (F.col("__freq") / F.lit(float(size["rows"] or 1))).alias("freq_share"),
+                         F.col("__index").alias("lexi_index"),
+                         F.transform(places, lambda i: F.when(i == F.col("__index"), 1).otherwise(0)).alias("onehot"))
 
 
 def calendar_parts(d: Column) -> list[Column]:

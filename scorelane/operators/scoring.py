@@ -5,14 +5,19 @@ All of them are narrow (no shuffle): a model adds columns row by row.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+import logging
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from scorelane.functions.names import qcol, relabel, sql_names
 from scorelane.models import LinearModel
+from scorelane.operators.joins import bounded
+from scorelane.operators.keys import repeated_keys
+
+log = logging.getLogger(__name__)
 
 
 def score_rows(df: DataFrame, model: LinearModel, key: str | None = None,
@@ -39,6 +44,29 @@ def score_relabelled(df: DataFrame, model: LinearModel, labels: str, key: str |
     return score_rows(df, model, key=key, names=relabel(model.outputs, labels))
 
 
+def update_scores(rows: DataFrame, model: LinearModel, key: str, columns: Mapping[str, int], target: str) -> dict[str, int]:
+    """Write ``rows`` to ``target`` with model outputs in ``columns`` where the key is accepted.
+
+    ``columns`` maps a column to the number of its output; columns that ``rows`` lacks are added.
+    Rows whose key is null or repeated, and all other columns, are unchanged. The rows pass once,
+    without a shuffle while the repeated keys are few. Returns the counts ``selected``, ``scored``
+    and ``rejected``. ``target`` must not be the folder that ``rows`` are read from.
+    """
+    repeats = bounded(repeated_keys(rows, key).select(key, F.lit(True).alias("__repeated")))
+    marked = rows.join(repeats, key, "left")
+    accepted = qcol(key).isNotNull() & F.col("__repeated").isNull()
+    outputs, counts = model.output_exprs(model.margin_exprs(model.values(marked))), Observation()
+    new = {c: F.when(accepted, outputs[i]).otherwise(qcol(c) if c in rows.columns else F.lit(None)).alias(c)
+           for c, i in columns.items()}
+    (marked.observe(counts, F.count(F.lit(1)).alias("selected"), F.count(F.when(accepted, 1)).alias("scored"))
+     .select(*[new.pop(c) if c in new else qcol(c) for c in rows.columns], *new.values())
+     .write.mode("overwrite").parquet(target))
+    found = dict(counts.get)
+    found["rejected"] = found["selected"] - found["scored"]
+    log.info("scores written to %s: %s", target, found)
+    return found
+
+
 def select_prediction(df: DataFrame, model: LinearModel, index: int = 0, name: str = "prediction",
                       key: str | None = None) -> DataFrame:
     """One output picked by 0-based index (0 is the first class), under ``name``."""

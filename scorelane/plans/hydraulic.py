@@ -15,6 +15,7 @@ from scorelane.functions.formatting import plain6
 from scorelane.functions.names import qcol
 from scorelane.functions.text import is_blank
 from scorelane.operators import lines as L
+from scorelane.session import scratch_path
 from scorelane.sources.tables import Tables
 
 MODEL = "hydraulic_cooler"
@@ -52,10 +53,16 @@ def bind_auto_names(spark: SparkSession, base: str) -> DataFrame:
     return L.binding_mode(batch, model)
 
 
-def reject_unconvertible_values(spark: SparkSession, base: str) -> DataFrame:
-    """Data lines of all CSV files with fields that fail conversion, and why."""
+def reject_unconvertible_values(spark: SparkSession, base: str, quarantine: str | None = None) -> DataFrame:
+    """Data lines of all CSV files with fields that fail conversion, and why.
+
+    They are written to ``quarantine``, by default a new folder below the shared one, and
+    returned as read from it. ``batch_line_scores`` scores the others.
+    """
     t, model = _setup(spark, base)
-    return L.unconvertible(L.data_lines(t.landed_lines, t.landed_files), model)
+    path = quarantine or scratch_path(spark, "rejected-lines")
+    L.unconvertible(L.data_lines(t.landed_lines, t.landed_files), model).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def route_files_all_or_nothing(spark: SparkSession, base: str) -> DataFrame:

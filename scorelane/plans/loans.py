@@ -4,22 +4,30 @@ The database scorer's shape: a SELECT of the key and the features, a key check
 (null or repeated keys are rejected), scoring, and a keyed update, insert or
 merge of the probabilities, plus run counts. Every step is a narrow
 projection except the key check (an aggregate over the key column) and the
-merge (one join on the key).
+merge (one join on the key). Updates, inserts and merges write their table, and
+return what they wrote as read from it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+import uuid
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from scorelane.functions.dates import utc_time
 from scorelane.functions import text
 from scorelane.functions.formatting import value_text
 from scorelane.functions.names import qcol, sql_names
+from scorelane.models import LinearModel
 from scorelane.operators import explain, keys, scoring
 from scorelane.operators.merge import first_per_key, update_by_key
+from scorelane.session import scratch_path
 from scorelane.sources.tables import Tables
 
+log = logging.getLogger(__name__)
+
 KEY = "id"
 MODEL = "loan_default"
 # The scorer's SELECT: key first, then the sixteen features in model order.
@@ -40,44 +48,65 @@ def loan_select(spark: SparkSession, base: str) -> DataFrame:
     return Tables(spark, base).loan_applications.select(*SELECT_COLUMNS)
 
 
-def loan_update_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Rows a keyed update writes: each accepted id with bad_loan_0 and bad_loan_1."""
+def loan_update_scores(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Update bad_loan_0 and bad_loan_1 of the loans by key, and return the updated ids with both.
+
+    The updated table is written to ``target``, by default a new folder below the shared one.
+    """
     t, model = _setup(spark, base)
-    accepted = keys.accepted_rows(t.loan_applications.select(KEY, *model.feature_names), KEY)
-    return scoring.score_for_sql_sink(accepted, model, key=KEY)
+    return _updated(t.loan_applications, model, {name: i for i, name in enumerate(sql_names(model.outputs))}, target)
+
+
+def _updated(loans: DataFrame, model: LinearModel, columns: dict[str, int], target: str | None) -> DataFrame:
+    target = target or scratch_path(loans.sparkSession, "loans-scored")
+    scoring.update_scores(loans, model, KEY, columns, target)
+    return keys.accepted_rows(loans.sparkSession.read.parquet(target).select(KEY, *columns), KEY)
 
 
 def loan_update_one_column(spark: SparkSession, base: str, index: int = 1,
-                           column: str = "prediction") -> DataFrame:
-    """Rows a single-column update writes: accepted id and output number ``index``."""
+                           column: str = "prediction", target: str | None = None) -> DataFrame:
+    """Update ``column`` of the loans with output number ``index`` by key; returns the updated ids with it.
+
+    The updated table is written to ``target``, by default a new folder below the shared one.
+    """
     t, model = _setup(spark, base)
-    accepted = keys.accepted_rows(t.loan_applications.select(KEY, *model.feature_names), KEY)
-    return scoring.select_prediction(accepted, model, index=index, name=column, key=KEY)
+    return _updated(t.loan_applications, model, {column: index}, target)
+
 
+def loan_insert_scores(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Append the scores of every loan with an id, repeated ids included, and return the appended rows.
 
-def loan_insert_scores(spark: SparkSession, base: str) -> DataFrame:
-    """Rows an insert appends: every row with a non-null id, repeated ids included."""
+    ``target`` is a table of predictions with a partition for each run, by default a new one below
+    the shared folder. Earlier runs' rows stay.
+    """
     t, model = _setup(spark, base)
     rows = t.loan_applications.select(KEY, *model.feature_names).where(F.col(KEY).isNotNull())
-    return scoring.score_for_sql_sink(rows, model, key=KEY)
+    target, run, counts = target or scratch_path(spark, "loan-predictions"), str(uuid.uuid4()), Observation()
+    (scoring.score_for_sql_sink(rows, model, key=KEY).observe(counts, F.count(F.lit(1)).alias("inserted"))
+     .withColumn("run", F.lit(run)).write.mode("append").partitionBy("run").parquet(target))
+    log.info("%d rows inserted into %s", counts.get["inserted"], target)
+    return spark.read.parquet(target).where(F.col("run") == run).drop("run")
 
 
-def loan_merge_scores(spark: SparkSession, base: str, since: str = "2025-01-01") -> DataFrame:
+def loan_merge_scores(spark: SparkSession, base: str, since: str = "2025-01-01", target: str | None = None) -> DataFrame:
     """Upsert fresh scores for loans issued on or after ``since`` into the scores table.
 
     Target: one row per distinct non-null id with its stored scores (for a
     repeated id, those of its row with the lowest loan amount). Selected and
     accepted ids take the new scores with ``updated`` true; the rest keep theirs.
     Re-running gives the same table, since the result depends only on inputs.
+    It is written to ``target``, by default a new folder below the shared one.
     """
     t, model = _setup(spark, base)
     loans = t.loan_applications
     outs = sql_names(model.outputs)
-    target = first_per_key(loans, KEY, ["loan_amnt"], outs)
+    stored = first_per_key(loans, KEY, ["loan_amnt"], outs)
     selected = loans.where(F.col("issue_d") >= utc_time(since))
     fresh = scoring.score_for_sql_sink(keys.accepted_rows(selected.select(KEY, *model.feature_names), KEY),
                                        model, key=KEY)
-    return update_by_key(target, fresh, KEY, outs, flag="updated")
+    path = target or scratch_path(spark, "loan-scores")
+    update_by_key(stored, fresh, KEY, outs, flag="updated").write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 def scoring_run_stats(spark: SparkSession, base: str) -> DataFrame:
@@ -357,9 +386,5 @@ def write_back_scores(spark: SparkSession, base: str, target: str) -> DataFrame:
     folder being read; the written table replaces the source once the job
     has succeeded.
     """
-    t, model = _setup(spark, base)
-    loans_df = t.loan_applications
-    scores = loan_update_scores(spark, base)
-    updated = update_by_key(loans_df, scores, KEY, sql_names(model.outputs))
-    updated.write.mode("overwrite").parquet(target)
+    loan_update_scores(spark, base, target)
     return scoring_run_stats(spark, base)

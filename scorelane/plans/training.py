@@ -4,7 +4,6 @@ clusters, principal directions and a model interpretation report.
 
 from __future__ import annotations
 
-import logging
 import time
 import uuid
 
@@ -26,8 +25,6 @@ from scorelane.plans.readings import CHANNELS, readings
 from scorelane.session import scratch_path
 from scorelane.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
 LOAN_NUMERIC = ["loan_amnt", "int_rate", "installment", "emp_length", "annual_inc", "dti", "delinq_2yrs",
                 "inq_last_6mths", "pub_rec", "revol_bal", "revol_util", "total_acc"]
 LOAN_TEXT = ["term", "home_ownership", "verification_status", "addr_state"]
@@ -157,8 +154,7 @@ def _distances(zcols: list[str], centres: list[list[float]]) -> list[Column]:
             for c in centres]
 
 
-def cluster_distance_features(spark: SparkSession, base: str, k: int = 8, seeds: tuple[int, ...] = (1, 2, 3),
-                              max_iter: int = 1000) -> DataFrame:
+def cluster_distance_features(spark: SparkSession, base: str, k: int = 8, seeds: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
     """Cluster id, distance to each of k centres and the cluster's share of class-3 readings.
 
     MLlib k-means (k-means|| starts) runs from several seeds concurrently, each
@@ -174,14 +170,12 @@ def cluster_distance_features(spark: SparkSession, base: str, k: int = 8, seeds:
     vec = VectorAssembler(inputCols=zcols, outputCol="v").transform(data).select("v").persist()
 
     def fit(seed: int):
-        return KMeans(k=k, featuresCol="v", seed=seed, maxIter=max_iter, tol=1e-12, initSteps=5).fit(vec)
+        return KMeans(k=k, featuresCol="v", seed=seed, maxIter=(1 << 31) - 1, tol=1e-12, initSteps=5).fit(vec)
 
     with ThreadPoolExecutor(len(seeds)) as pool:
         fitted = list(pool.map(fit, seeds))
     vec.unpersist()
     best_model = min(fitted, key=lambda m: m.summary.trainingCost)
-    if best_model.summary.numIter >= max_iter:
-        log.warning("k-means stopped after %d iterations before converging", max_iter)
     centres = [list(map(float, c)) for c in best_model.clusterCenters()]
     d = _distances(zcols, centres)
     best = F.array_min(F.array(*[F.struct(x.alias("d"), F.lit(j).alias("j")) for j, x in enumerate(d)]))["j"]
@@ -190,7 +184,8 @@ def cluster_distance_features(spark: SparkSession, base: str, k: int = 8, seeds:
     te = out.groupBy("cluster_id").agg(
         F.try_divide(F.count(F.when(F.col("cool_cond") == 3, 1)).cast("double"),
                      F.count("cool_cond").cast("double")).alias("cluster_te"))
-    return out.join(te, "cluster_id").select("reading_id", "cluster_id", *[f"dist_{j}" for j in range(k)],
+    # One row for each of the k clusters.
+    return out.join(F.broadcast(te), "cluster_id").select("reading_id", "cluster_id", *[f"dist_{j}" for j in range(k)],
                                              "cluster_te")
 
 
@@ -225,11 +220,12 @@ def model_interpretation_report(spark: SparkSession, base: str, handle: str | No
 
     Sections (column ``section``): ``importance`` (mean |contribution| per
     feature, ranked), ``top_reason`` (how often each feature is a loan's
-    strongest reason), ``partial_dependence`` (mean P(default) at each
+    strongest reason), ``loan_reason`` (each loan's three strongest reasons,
+    with its ``id``), ``partial_dependence`` (mean P(default) at each
     interest-rate grid point) and ``surrogate`` (a depth-3 regression tree
     fitted to the model's probability: its R squared and feature
     importances). Saved under an interpretation handle when a shared folder is
-    set. Columns: section, item, rank, value.
+    set. Columns: section, item, rank, value, id (null outside ``loan_reason``).
     """
     from scorelane.plans import loans
 
@@ -238,7 +234,9 @@ def model_interpretation_report(spark: SparkSession, base: str, handle: str | No
     names = model.feature_names
     imp = explain.importance(contribs, names).select(
         F.lit("importance").alias("section"), F.col("feature").alias("item"), "rank", F.col("importance").alias("value"))
-    reasons = explain.top_reasons(contribs, "id", names, 1).groupBy("feature").agg(F.count(F.lit(1)).alias("n"))
+    each = explain.top_reasons(contribs, "id", names).select(
+        F.lit("loan_reason").alias("section"), F.col("feature").alias("item"), "rank", F.col("contribution").alias("value"), "id")
+    reasons = each.where(F.col("rank") == 1).groupBy(F.col("item").alias("feature")).agg(F.count(F.lit(1)).alias("n"))
     reasons = reasons.select(F.lit("top_reason").alias("section"), F.col("feature").alias("item"),
                              F.lit(None).cast("int").alias("rank"), F.col("n").cast("double").alias("value"))
     pd_rows = explain.partial_dependence(accepted, model, "int_rate", loans.RATE_GRID).select(
@@ -256,7 +254,7 @@ def model_interpretation_report(spark: SparkSession, base: str, handle: str | No
     sur = spark.createDataFrame(
         [("surrogate", "r2", None, r2)] + [("surrogate", f, None, float(w)) for f, w in zip(names, importances)],
         "section string, item string, rank int, value double")
-    report = imp.unionByName(reasons).unionByName(pd_rows).unionByName(sur)
+    report = imp.unionByName(reasons).unionByName(pd_rows).unionByName(sur).unionByName(each, allowMissingColumns=True)
     target = handle or _model_folder(spark, "interpretations")
     if target:
         report.write.mode("overwrite").parquet(target)

@@ -15,6 +15,14 @@ def test_levels_sort_by_code_point_and_case_matters(spark):
         assert r["onehot"] == [1 if j == levels.index(v) else 0 for j in range(len(levels))]
 
 
+def test_missing_level_has_no_index(spark):
+    schema = "id long, home_ownership string"
+    df = spark.createDataFrame([(1, "OWN"), (2, None), (3, "RENT"), (4, None)], schema)
+    got = {r["id"]: r[1:] for r in frequency_index_onehot(df, "home_ownership", ["id"]).collect()}
+    assert got == {1: (1, 0.25, 0, [1, 0]), 2: (None, None, None, [0, 0]), 3: (1, 0.25, 1, [0, 1]), 4: (None, None, None, [0, 0])}
+    assert frequency_index_onehot(df.limit(0), "home_ownership", ["id"]).collect() == []
+
+
 def test_interactions(spark):
     from scorelane.operators.encoders import interaction_features
 

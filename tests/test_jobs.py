@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 
 from scorelane.functions.names import qcol
 from scorelane.operators.conformance import seeded_split
-from scorelane.plans import credit, loans, readings, requests
+from scorelane.operators.scoring import update_scores
+from scorelane.plans import credit, hydraulic, loans, readings, requests, training
+from scorelane.sources.tables import Tables
 
 
 def test_cooler_scores_lines_and_classes_agree(spark, sf):
@@ -101,3 +103,39 @@ def test_write_back_changes_only_accepted_scores(spark, sf, tmp_path):
     assert kept.exceptAll(orig).count() == 0 and orig.exceptAll(kept).count() == 0
     j = after.join(scores.withColumnRenamed("bad_loan_1", "new1").select("id", "new1"), "id")
     assert j.where(F.col("bad_loan_1") != F.col("new1")).count() == 0
+
+
+def test_update_adds_a_missing_column_and_counts_rows(spark, sf, tmp_path):
+    loans_df = spark.read.parquet(f"{sf}/loan_applications.parquet")
+    target = str(tmp_path / "loans")
+    counts = update_scores(loans_df, Tables(spark, sf).model("loan_default"), "id", {"risk": 1}, target)
+    stats = loans.scoring_run_stats(spark, sf).first()
+    assert counts == {"selected": stats["selected"], "scored": stats["scored"], "rejected": stats["rejected_rows"]}
+    after = spark.read.parquet(target)
+    assert after.columns == [*loans_df.columns, "risk"]
+    assert after.where("risk IS NOT NULL").count() == counts["scored"]
+    assert after.drop("risk").exceptAll(loans_df).isEmpty() and after.count() == counts["selected"]
+
+
+def test_inserts_append_and_return_the_rows_of_their_run(spark, sf, tmp_path):
+    target = str(tmp_path / "predictions")
+    first = loans.loan_insert_scores(spark, sf, target)
+    n = first.count()
+    second = loans.loan_insert_scores(spark, sf, target)
+    assert n == second.count() == spark.read.parquet(f"{sf}/loan_applications.parquet").where("id IS NOT NULL").count()
+    assert spark.read.parquet(target).count() == 2 * n
+
+
+def test_merged_scores_and_rejected_lines_are_written(spark, sf, tmp_path):
+    merged, rejected = str(tmp_path / "merged"), str(tmp_path / "rejected")
+    for job, path in ((loans.loan_merge_scores, merged), (hydraulic.reject_unconvertible_values, rejected)):
+        returned = job(spark, sf, **{"target" if path == merged else "quarantine": path})
+        assert returned.count() > 0
+        assert returned.exceptAll(spark.read.parquet(path)).isEmpty()
+
+
+def test_interpretation_gives_reasons_for_each_loan(spark, sf):
+    report = training.model_interpretation_report(spark, sf)
+    each = report.where("section = 'loan_reason'").groupBy("id").agg(F.count("*").alias("n"), F.max("rank").alias("last"))
+    assert each.count() == loans.scoring_run_stats(spark, sf).first()["scored"]
+    assert each.where("n != 3 OR last != 3").isEmpty()
