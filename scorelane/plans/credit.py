@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from scorelane.functions.names import qcol, sql_names
+from scorelane.functions.text import to_double
 from scorelane.operators.conformance import conformance, output_names, seeded_split
 from scorelane.sources.tables import Tables
 
@@ -28,6 +31,17 @@ def shape_output_names(spark: SparkSession, base: str) -> DataFrame:
     return output_names(Tables(spark, base).model_specs)
 
 
+def credit_scores_appended(spark: SparkSession, base: str) -> DataFrame:
+    """Every credit record, its text unchanged, followed by the active credit model's outputs.
+
+    Values that are no decimal number once spaces are trimmed are missing and take the feature's fill.
+    """
+    t = Tables(spark, base)
+    model, rows = t.model(MODEL), t.credit_records
+    numbers = {f.name: to_double(F.trim(qcol(f.name))) for f in model.features if f.name in rows.columns}
+    return model.score(rows, names=sql_names(model.outputs), overrides=numbers)
+
+
 # --- reference SQL (DuckDB) ---------------------------------------------------
 
 SHAPE_OUTPUT_NAMES_SQL = """

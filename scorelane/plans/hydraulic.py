@@ -15,7 +15,7 @@ from scorelane.functions.formatting import plain6
 from scorelane.functions.names import qcol
 from scorelane.functions.text import is_blank
 from scorelane.operators import lines as L
-from scorelane.session import scratch_path
+from scorelane.session import cut_lineage, scratch_path
 from scorelane.sources.tables import Tables
 
 MODEL = "hydraulic_cooler"
@@ -115,8 +115,9 @@ def prepend_header_line(spark: SparkSession, base: str) -> DataFrame:
     """Per scored batch file: a header row (ordinal 0) followed by its score lines."""
     _, model = _setup(spark, base)
     scores = batch_line_scores(spark, base)
-    body = scores.select("file_path", F.col("line_no").cast("int").alias("ordinal"), score_text(model).alias("text"))
-    head = (scores.select("file_path").distinct()
+    # Written once, so that the files that need a header are known without scoring again.
+    body = cut_lineage(scores.select("file_path", F.col("line_no").cast("int").alias("ordinal"), score_text(model).alias("text")))
+    head = (body.select("file_path").distinct()
             .select("file_path", F.lit(0).alias("ordinal"), F.lit(",".join(model.outputs)).alias("text")))
     return head.unionByName(body)
 

@@ -24,6 +24,7 @@ from scorelane.models import LinearModel
 from scorelane.operators import explain, keys, scoring
 from scorelane.operators.merge import first_per_key, update_by_key
 from scorelane.session import scratch_path
+from scorelane.sinks.files import export_keyed_csv
 from scorelane.sources.tables import Tables
 
 log = logging.getLogger(__name__)
@@ -109,6 +110,20 @@ def loan_merge_scores(spark: SparkSession, base: str, since: str = "2025-01-01",
     return spark.read.parquet(path)
 
 
+def loan_scores_csv_export(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Export the id and all outputs of every loan as CSV, and return the export as read back.
+
+    Its header has the model's own output names. ``target``, by default a new folder below the
+    shared one, is replaced. Columns: ``header``, ``id``, ``output_0`` and so on.
+    """
+    t, model = _setup(spark, base)
+    path = target or scratch_path(spark, "loan-scores-csv")
+    export_keyed_csv(scoring.score_rows(t.loan_applications, model, key=KEY), path, KEY, model.outputs)
+    found = spark.read.option("header", "true").csv(path)
+    return found.select(F.lit(",".join(found.columns)).alias("header"), qcol(KEY).cast("bigint").alias(KEY),
+                        *[qcol(name).cast("double").alias(f"output_{i}") for i, name in enumerate(model.outputs)])
+
+
 def scoring_run_stats(spark: SparkSession, base: str) -> DataFrame:
     """One row of counts for a keyed scoring run of the loans, with the model id."""
     t, model = _setup(spark, base)

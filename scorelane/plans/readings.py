@@ -9,10 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scorelane.functions.dates import utc_date, utc_week
+from scorelane.functions.dates import utc_date, utc_time, utc_week
 from scorelane.functions.formatting import plain6
 from scorelane.functions.names import qcol
 from scorelane.operators import scoring, series
+from scorelane.operators.drift import largest_gaps
+from scorelane.session import cut_lineage
 from scorelane.sources.tables import Tables
 
 MODEL = "hydraulic_cooler"
@@ -33,6 +35,44 @@ def _scored(spark: SparkSession, base: str, extra: list[str] | None = None):
     return model.score(rows), model
 
 
+def sensor_channel_drift(spark: SparkSession, base: str, since: str = "2026-02-01") -> DataFrame:
+    """How far each channel's values in each month from ``since`` on are from those before it.
+
+    One row for each channel and month with readings: values on both sides, the share of readings
+    without one, and the largest gap between the cumulative shares. NaN is no value.
+    """
+    month = F.when(F.col("read_at") >= utc_time(since), F.trunc(utc_date("read_at"), "month"))
+    rows = readings(spark, base, ["read_at", *CHANNELS]).select(
+        month.alias("period"), *[F.nanvl(F.col(c).cast("double"), F.lit(None)).alias(c) for c in CHANNELS])
+    totals = rows.groupBy("period").agg(F.count(F.lit(1)).alias("rows"), *[F.count(c).alias(c) for c in CHANNELS])
+    totals = cut_lineage(totals.unpivot(["period", "rows"], CHANNELS, "name", "n"))
+    before = totals.where(F.col("period").isNull()).select("name", F.col("n").alias("n_reference"))
+    values = rows.unpivot("period", CHANNELS, "name", "value").where(F.col("value").isNotNull())
+    return (totals.where(F.col("period").isNotNull()).join(before, "name", "left")
+            .join(largest_gaps(values), ["name", "period"], "left")
+            .select(F.col("name").alias("channel"), F.col("period").alias("month"),
+                    F.coalesce("n_reference", F.lit(0)).cast("bigint").alias("n_reference"), "n",
+                    (1 - F.col("n") / F.col("rows")).alias("missing_share"), "ks"))
+
+
+SENSOR_CHANNEL_DRIFT_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (reading_id) read_at, {", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in CHANNELS)} FROM sensor_readings),
+l AS (SELECT channel, CASE WHEN read_at >= '2026-02-01' THEN CAST(date_trunc('month', read_at) AS DATE) END AS month,
+             CASE WHEN NOT isnan(v) THEN v END AS v
+      FROM r UNPIVOT INCLUDE NULLS (v FOR channel IN ({", ".join(CHANNELS)}))),
+m AS (SELECT channel, month, count(*) AS rows, count(v) AS n FROM l WHERE month IS NOT NULL GROUP BY ALL),
+p AS (SELECT m.channel, m.month, l.v, CAST(l.month IS NULL AS INT) AS there
+      FROM m JOIN l ON l.channel = m.channel AND (l.month IS NULL OR l.month = m.month) WHERE l.v IS NOT NULL),
+c AS (SELECT channel, month, sum(there) OVER (PARTITION BY channel, month ORDER BY v) AS a,
+             sum(1 - there) OVER (PARTITION BY channel, month ORDER BY v) AS b,
+             sum(there) OVER (PARTITION BY channel, month) AS ta, sum(1 - there) OVER (PARTITION BY channel, month) AS tb FROM p),
+k AS (SELECT channel, month, CASE WHEN min(ta) > 0 AND min(tb) > 0 THEN max(abs(a / ta - b / tb)) END AS ks FROM c GROUP BY ALL)
+SELECT m.channel, m.month, (SELECT count(v) FROM l WHERE l.month IS NULL AND l.channel = m.channel) AS n_reference,
+       m.n, 1 - m.n / m.rows AS missing_share, k.ks
+FROM m LEFT JOIN k ON k.channel = m.channel AND k.month = m.month
+"""
+
+
 def relabel_outputs(spark: SparkSession, base: str, labels: str = "cool_3,cool_20,cool_100") -> DataFrame:
     """reading_id and the cooler probabilities renamed by position from ``labels``."""
     t = Tables(spark, base)

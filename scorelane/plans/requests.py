@@ -8,13 +8,17 @@ gives NULL fields, never a failed job.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelane.functions.names import qcol
+from scorelane.functions.text import to_double
 from scorelane.models import LinearModel
 from scorelane.operators import encoders
 from scorelane.operators.conformance import seeded_split
+from scorelane.session import scratch_path
 from scorelane.sources.tables import Tables
 
 MODEL = "churn"
@@ -129,3 +133,31 @@ def churn_frames(spark: SparkSession, base: str, seed: int = 7) -> DataFrame:
     return j.select("frame", "request_id", F.col("intl").alias(names[0]), F.col("night").alias(names[1]),
                     F.col("te").alias(names[2]), F.col("day_eve").alias(names[3]), woe_col.alias(names[4]),
                     qcol(TARGET))
+
+
+CHARGES = ("Day Charge", "Eve Charge", "Night Charge", "Intl Charge", "CustServ Calls")
+
+
+def interaction_feature_search(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    """Correlation with churn of sums, differences, products and ratios of the churn model's numbers.
+
+    The features of every request are written to ``target``, by default a new folder below the
+    shared one. One row for each pair and operation: requests with a known outcome and a result,
+    and the Pearson correlation, null if either side does not vary.
+    """
+    path, pairs = target or scratch_path(spark, "interactions"), list(combinations(CHARGES, 2))
+    row = F.from_json("body", REQUEST_SCHEMA)["params"]["row"]
+    numbers = Tables(spark, base).score_requests.select("request_id", "outcome", row.alias("row")).select(
+        "request_id", "outcome", *[to_double(F.trim(F.element_at("row", F.lit(c)))).alias(c) for c in CHARGES])
+    encoders.interaction_features(numbers, pairs, keep=["request_id", "outcome"]).write.mode("overwrite").parquet(path)
+    churn = F.when(F.col("outcome") == "True.", 1.0).when(F.col("outcome") == "False.", 0.0)
+    found = []
+    for a, b in pairs:
+        for kind in encoders.INTERACTIONS:
+            x = F.when(churn.isNotNull(), qcol(f"Interaction{kind.capitalize()}:{a}:{b}"))
+            y = F.when(x.isNotNull(), churn)
+            varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+            found.append(F.struct(
+                F.lit(a).alias("feature_a"), F.lit(b).alias("feature_b"), F.lit(kind).alias("operation"), F.count(x).alias("n"),
+                F.when(varies, F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))).alias("correlation")))
+    return spark.read.parquet(path).agg(F.array(*found).alias("found")).select(F.inline("found"))

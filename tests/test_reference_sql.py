@@ -47,6 +47,7 @@ CASES = [
     (readings.predicted_class_argmax, readings.PREDICTED_CLASS_SQL),
     (readings.rig_daily_condition_summary, readings.RIG_DAILY_SUMMARY_SQL),
     (readings.model_version_agreement, readings.MODEL_VERSION_AGREEMENT_SQL),
+    (readings.sensor_channel_drift, readings.SENSOR_CHANNEL_DRIFT_SQL),
     (readings.lag_features, readings.LAG_FEATURES_SQL),
     (readings.rolling_features, readings.ROLLING_FEATURES_SQL),
     (readings.time_series_error_by_rig_week, readings.TIME_SERIES_ERROR_SQL),
