@@ -40,13 +40,19 @@ BLOCK = 500
 PIECES = ("start long, length long, doc_tokens long, sequence_id long, offset long, context int, "
           "step long, ids binary")
 
+# Marks that end words; an apostrophe can belong to the word.
+_MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
+# Byte-level vocabularies write printable bytes as the same characters, and all others as characters from 256 on.
+_OTHER_BYTES = [*range(33), *range(127, 161), 173]
+_BYTE_LETTERS = {byte: 256 + i for i, byte in enumerate(_OTHER_BYTES)}
+
 
 def _id_bytes(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordIds(dict):
-    """Token ids of words, as little-endian 32-bit integers, remembered for the words met before.
+    """Token ids of words, as little-endian 32-bit integers, remembered for the words met lately.
 
     For byte-level tokenizers of lower-cased text that drop white space and never join letters
     with anything else: a word of letters is then one entry for the tokenizer's model.
@@ -54,27 +60,31 @@ class WordIds(dict):
 
     def __init__(self, tokenizer: str):
         from tokenizers import Tokenizer
-        from tokenizers.pre_tokenizers import ByteLevel
 
         super().__init__()
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenize = self.tokenizer.model.tokenize
-        self.as_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        # Words that were not met since half of the memory was filled.
+        self.before: dict[str, bytes] = {}
 
     def _encode(self, word: str) -> bytes:
-        if word[-1:] in (".", ",", "!") and word[:-1].isalpha():
-            return self[word[:-1]] + self[word[-1]]
+        letters = word.rstrip(_MARKS)
+        if letters != word and letters.lower().isalpha():
+            return self[letters] + self[word[len(letters) :]]
         if word.isalpha() and is_normalized("NFC", word):
-            low = word.lower() if word.isascii() else "".join(map(str.lower, word))
-            if low != word and low.isalpha():
+            # Python lower-cases a sigma by its place in the word, the tokenizer does not.
+            low = "".join(map(str.lower, word)) if "\u03a3" in word else word.lower()
+            if low == word:
+                known = word if word.isascii() else word.encode().decode("latin-1").translate(_BYTE_LETTERS)
+                return _id_bytes([t.id for t in self.tokenize(known)])
+            if low.isalpha():
                 return self[low]
-            if low == word and is_normalized("NFC", low):
-                return _id_bytes([t.id for t in self.tokenize(word if word.isascii() else self.as_bytes(word)[0][0])])
         return _id_bytes(self.tokenizer.encode(word, add_special_tokens=False).ids)
 
     def __missing__(self, word: str) -> bytes:
-        ids = self._encode(word)
-        if len(self) >= WORDS:
+        ids = self.before.get(word) or self._encode(word)
+        if len(self) >= WORDS // 2:
+            self.before = dict(self)
             self.clear()
         if len(word) < 100:
             self[word] = ids

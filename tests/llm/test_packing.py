@@ -15,7 +15,7 @@ def tokenizer():
 
 def made_up_texts():
     rng = random.Random(4)
-    words = ["Été,", "the", "A", "don't", "x1y2", "naïve.", "İstanbul", "ΣΟΦΟΣ", "H̱a", "ét", "日本語", "🙂", " ", "--", "(of)", "\r\t", "Thin!!"]
+    words = ["Été,", "the", "A", "don't", "x1y2", "naïve.", "İstanbul", "Aİ!", "ΑΣ.", "les&&&", "ΣΟΦΟΣ", "H̱a", "ét", "日本語", "🙂", " ", "--", "(of)", "\r\t", "Thin!!"]
     words += ["".join(rng.choices("abcdeé", k=rng.randint(1, 12))) for _ in range(300)]
     return [" ".join(rng.choices(words, k=k)).replace("x1", "\n") for k in (0, 1, 2, 5, 30, 100, 700, 900, 3000, 9000) * 4]
 
