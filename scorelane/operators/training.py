@@ -16,9 +16,10 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -55,7 +56,23 @@ def grid_from_dials(accuracy: int = 5, time_dial: int = 5, interpretability: int
     return grid
 
 
+def _scorer(name: str, label: str):
+    """The evaluator for AUC, LOGLOSS or RMSE."""
+    if name == "AUC":
+        return BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction", metricName="areaUnderROC")
+    if name == "LOGLOSS":
+        return MulticlassClassificationEvaluator(labelCol=label, metricName="logLoss")
+    if name == "RMSE":
+        return RegressionEvaluator(labelCol=label, metricName="rmse")
+    raise ValueError(f"unknown scorer {name}")
+
+
 def _estimator(point: dict, label: str):
+    if point["kind"] == "linear":
+        return LinearRegression(labelCol=label, featuresCol="features", regParam=point["regParam"])
+    if point["kind"] == "gbt_regression":
+        return GBTRegressor(labelCol=label, featuresCol="features", maxDepth=point["maxDepth"],
+                            maxIter=point["maxIter"], seed=17)
     if point["kind"] == "logistic":
         return LogisticRegression(labelCol=label, featuresCol="features", regParam=point["regParam"],
                                   maxIter=point["maxIter"], standardization=True)
@@ -89,11 +106,13 @@ class TrainedModel:
         return target
 
 
-def train_binary(train: DataFrame, valid: DataFrame, label: str, numeric: Sequence[str], text: Sequence[str],
-                 grid: list[dict]) -> TrainedModel:
-    """Fit every grid point on ``train``; keep the best validation AUC (ties: first point)."""
-    evaluator = BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction",
-                                              metricName="areaUnderROC")
+def train_model(train: DataFrame, valid: DataFrame, label: str, numeric: Sequence[str], text: Sequence[str],
+                grid: list[dict], scorer: str = "AUC") -> TrainedModel:
+    """Fit every grid point on ``train``; keep the one with the best ``scorer`` on ``valid`` (ties: the first).
+
+    AUC is for labels 0 and 1, LOGLOSS for classes numbered from 0, RMSE for numbers.
+    """
+    evaluator = _scorer(scorer, label)
     train = train.persist()
     valid = valid.persist()
     best = None
@@ -101,10 +120,10 @@ def train_binary(train: DataFrame, valid: DataFrame, label: str, numeric: Sequen
     for point in grid:
         pipe = Pipeline(stages=[*feature_stages(numeric, text), _estimator(point, label)])
         model = pipe.fit(train)
-        auc = evaluator.evaluate(model.transform(valid)) if valid.take(1) else float("nan")
-        record.append({**point, "valid_auc": auc})
-        if best is None or auc > best[0]:
-            best = (auc, point, model)
+        value = evaluator.evaluate(model.transform(valid)) if valid.take(1) else float("nan")
+        record.append({**point, f"valid_{scorer.lower()}": value})
+        if best is None or (value > best[0] if evaluator.isLargerBetter() else value < best[0]):
+            best = (value, point, model)
     train.unpersist()
     valid.unpersist()
     return TrainedModel(model=best[2], model_id=str(uuid.uuid4()), created_at=time.time(), point=best[1],

@@ -15,6 +15,7 @@ from scorelane.functions.formatting import plain6
 from scorelane.functions.names import qcol
 from scorelane.functions.text import is_blank
 from scorelane.operators import lines as L
+from scorelane.operators.joins import bounded
 from scorelane.session import cut_lineage, scratch_path
 from scorelane.sources.tables import Tables
 
@@ -89,6 +90,29 @@ def batch_line_scores(spark: SparkSession, base: str) -> DataFrame:
     return model.score(ok).select("file_path", "line_no", *[qcol(o) for o in model.outputs])
 
 
+def routed_file_scores(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
+    """Scores of the batch files without any bad line, whose fields bind by the names in their header.
+
+    Written below ``output``, by default a new folder below the shared one: the scores to
+    ``success``, the record count and MIME type of each scored file to ``files``, and all lines
+    as they came to ``lines``, by ``route``: ``original`` for scored files, else ``failure``.
+    """
+    t, model = _setup(spark, base)
+    folder = output or scratch_path(spark, "routed-files")
+    routes = cut_lineage(L.route_files(t.landed_lines, L.paths_with_layout(t.landed_files, "batch")))
+    scored = routes.where(F.col("route") == "success")
+    bound = L.bind_by_name(L.lines_of(t.landed_lines, scored.select("file_path")), model)
+    model.score(bound).select("file_path", "line_no", *[qcol(o).alias("p_" + o.rsplit(".", 1)[-1]) for o in model.outputs]) \
+        .write.parquet(f"{folder}/success")
+    kinds = t.landed_files.groupBy("file_path").agg(F.max("mime_type").alias("mime_type"))
+    scored.join(kinds, "file_path").select("file_path", "mime_type", F.col("data_lines").alias("record_count")) \
+        .write.parquet(f"{folder}/files")
+    route = F.when(F.col("route") == "success", "original").otherwise("failure")
+    t.landed_lines.join(bounded(routes.select("file_path", route.alias("route"))), "file_path") \
+        .write.partitionBy("route").parquet(f"{folder}/lines")
+    return spark.read.parquet(f"{folder}/success")
+
+
 def realtime_line_scores(spark: SparkSession, base: str) -> DataFrame:
     """Scores of real-time lines that bind cleanly: file_path, line_no and the outputs."""
     t, model = _setup(spark, base)
@@ -347,6 +371,12 @@ WITH {_line_probabilities_sql(f"SELECT * FROM ({_BATCH_BOUND}) WHERE status = 'o
 SELECT file_path, line_no, {_WIDE} FROM p GROUP BY file_path, line_no
 """
 
+ROUTED_FILE_SCORES_SQL = f"""
+WITH {_line_probabilities_sql(f"SELECT * FROM ({BIND_RECORDS_BY_NAME_SQL}) WHERE file_path IN (SELECT file_path FROM ({ROUTE_FILES_SQL}) WHERE route = 'success')")}
+SELECT file_path, line_no, max(p) FILTER (WHERE k = 1) AS p_3, max(p) FILTER (WHERE k = 2) AS p_20,
+       max(p) FILTER (WHERE k = 3) AS p_100 FROM p GROUP BY file_path, line_no
+"""
+
 PREPEND_HEADER_LINE_SQL = f"""
 WITH {_line_probabilities_sql(f"SELECT * FROM ({_BATCH_BOUND}) WHERE status = 'ok'")},
 body AS (SELECT file_path, CAST(line_no AS INT) AS ordinal, string_agg({_plain6('p')}, ',' ORDER BY k) AS text

@@ -18,8 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scorelane.functions.dates import utc_time
-from scorelane.functions.text import normalize_missing
+from scorelane.functions.text import normalize_missing, to_double
 from scorelane.operators import explain, keys, series, training
+from scorelane.operators.conformance import seeded_split
 from scorelane.plans import features as feature_jobs
 from scorelane.plans.readings import CHANNELS, readings
 from scorelane.session import scratch_path
@@ -50,9 +51,9 @@ def fit_loan_model(spark: SparkSession, base: str, accuracy: int = 3, time_dial:
                    interpretability: int = 5) -> tuple[training.TrainedModel, DataFrame]:
     """Grid search on the training frame, selected by validation AUC, saved when possible."""
     rows = labelled_loans(spark, base)
-    model = training.train_binary(rows.where(F.col("frame") == "train"), rows.where(F.col("frame") == "validation"),
-                                  "label", LOAN_NUMERIC, LOAN_TEXT,
-                                  training.grid_from_dials(accuracy, time_dial, interpretability))
+    model = training.train_model(rows.where(F.col("frame") == "train"), rows.where(F.col("frame") == "validation"),
+                                 "label", LOAN_NUMERIC, LOAN_TEXT,
+                                 training.grid_from_dials(accuracy, time_dial, interpretability))
     folder = _model_folder(spark, "loan-models")
     if folder:
         model.save(folder)
@@ -115,6 +116,64 @@ def sensor_time_series_experiment(spark: SparkSession, base: str, cutoff: str =
     return scored.select("reading_id", *[F.col("p")[i].alias(f"p_{c}") for i, c in enumerate(COOLER_CLASSES)])
 
 
+# Grid points of the regressor of the rigs' efficiency.
+EFFICIENCY_GRID = [{"kind": "linear", "regParam": 0.0}, {"kind": "gbt_regression", "maxDepth": 5, "maxIter": 30}]
+
+
+def cooler_and_efficiency_experiments(spark: SparkSession, base: str) -> DataFrame:
+    """Every fourth reading scored by a classifier of the cooler's condition and a regressor of the efficiency.
+
+    Both are chosen on validation readings, by log loss and by root mean squared error, and saved.
+    The efficiency is predicted from the other channels.
+    """
+    rows = readings(spark, base, [*CHANNELS, "cool_cond"]).withColumns({
+        "cooler": F.array_position(F.array(*[F.lit(c) for c in COOLER_CLASSES]), F.col("cool_cond")).cast("double") - 1,
+        "efficiency": F.nanvl(F.col("eff_fact_pct").cast("double"), F.lit(None))})
+    lot = F.pmod(F.col("reading_id"), F.lit(8))
+
+    def experiment(label: str, features: list[str], grid: list[dict], scorer: str) -> training.TrainedModel:
+        known = rows.where(F.col(label) >= 0)
+        model = training.train_model(known.where(~lot.isin(0, 1, 4)), known.where(lot == 1), label, features, [], grid, scorer)
+        model.save(_model_folder(spark, f"{label}-models"))
+        return model
+
+    cooler = experiment("cooler", CHANNELS, training.grid_from_dials(4, 5, 8), "LOGLOSS")
+    others = [c for c in CHANNELS if c != "eff_fact_pct"]
+    efficiency = experiment("efficiency", others, EFFICIENCY_GRID, "RMSE")
+    scored = cooler.probabilities(rows.where(lot.isin(0, 4)), ["reading_id", *others])
+    return efficiency.model.transform(scored).select(
+        "reading_id", *[F.col("probs")[i].alias(f"p_{c}") for i, c in enumerate(COOLER_CLASSES)],
+        F.col("prediction").alias("eff_pred"))
+
+
+CREDIT_LABEL = "default_payment_next_month"
+
+
+def credit_default_workflow(spark: SparkSession, base: str, seed: int = 1) -> DataFrame:
+    """Holdout credit records, as stored, with the default probabilities of a model trained on the others.
+
+    The model and a report are saved. The report holds, for each feature, the mean size of its
+    contribution to the log-odds over the estimation records.
+    """
+    stored = Tables(spark, base).credit_records
+    features = [c for c in stored.columns if c not in ("id", CREDIT_LABEL)]
+    label = F.trim(CREDIT_LABEL)
+    rows = seeded_split(stored, seed, {"estimation": 0.80, "validation": 0.01, "holdout": 0.19}).withColumns(
+        {f"x_{c}": to_double(F.trim(c)) for c in features} | {"label": F.when(label.isin("0", "1"), label.cast("double"))})
+    known = rows.where(F.col("label").isNotNull())
+    estimation = known.where("split = 'estimation'")
+    numbers = [f"x_{c}" for c in features]
+    model = training.train_model(estimation, known.where("split = 'validation'"), "label", numbers, [],
+                                 training.grid_from_dials(interpretability=8))
+    folder = model.save(_model_folder(spark, "credit-models"))
+    means, weights = model.model.stages[0].surrogateDF.first(), model.model.stages[-1].coefficients
+    sizes = [F.avg(F.abs((F.coalesce(x, F.lit(means[x])) - means[x]) * float(w))).alias(c)
+             for c, x, w in zip(features, numbers, weights)]
+    estimation.agg(*sizes).unpivot([], features, "feature", "importance").write.parquet(f"{folder}/report")
+    return model.probabilities(rows.where("split = 'holdout'"), stored.columns).select(
+        *stored.columns, F.col("probs")[0].alias("p_0"), F.col("probs")[1].alias("p_1"))
+
+
 def text_linear_score(spark: SparkSession, base: str, min_df: int = 5) -> DataFrame:
     """A logistic model's default probability from title TF-IDF, fitted on training titles.
 
