@@ -7,7 +7,9 @@ unchanged. These parts are looked up as plain strings, which is fast; only aroun
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from dataclasses import dataclass
+from itertools import accumulate
 
 import regex
 from pyspark.sql import DataFrame, SparkSession
@@ -53,6 +55,7 @@ class Search:
     def find(self, words: list[bytes]) -> list[dict]:
         """Label, first word, number of words, errors and text of each place, in order of notices and places."""
         text, found = b" " + b" ".join(words) + b" ", []
+        begins: list[int] = []
         for notice, phrase, parts, fuzzy, fixed in self.notices:
             taken = []
             at = text.find(b" " + phrase + b" ")
@@ -60,18 +63,24 @@ class Search:
                 taken.append((at + 1, at + 1 + len(phrase), 0))
                 at = text.find(b" " + phrase + b" ", at + 1)
             exact = len(taken)
+            covered = bytearray(len(text)) if notice.errors else bytearray()
+            for start, end, _ in taken if notice.errors else ():
+                covered[start:end] = b"\1" * (end - start)
             for offset, part in parts if notice.errors else ():
                 at = text.find(part)
                 while at >= 0:
                     start = max(0, at - offset - notice.errors)
-                    if not any(a <= at < b for a, b, _ in taken):
+                    if not covered[at]:
                         match = fuzzy.search(text, start, at - offset + len(phrase) + notice.errors)
                         if match and fixed <= {*match[0].split()}:
                             taken.append((*match.span(), sum(match.fuzzy_counts)))
+                            covered[match.start() : match.end()] = b"\1" * (match.end() - match.start())
                     at = text.find(part, at + 1)
+            if taken and not begins:
+                begins = list(accumulate((len(w) + 1 for w in words), initial=1))
             for i, (start, end, errors) in enumerate(taken):
                 span = text[start:end].strip()
-                found.append({"label": notice.label, "first_word": text.count(b" ", 0, text.index(span, start)) - 1,
+                found.append({"label": notice.label, "first_word": bisect_right(begins, text.index(span, start)) - 1,
                               "n_words": len(span.split()), "errors": errors if i >= exact else 0,
                               "confidence": 1 - errors / len(phrase), "text": span.decode("utf-8", "replace")})
         return found

@@ -67,3 +67,10 @@ def test_licence_columns(spark, tmp_path):
     got = sorted(tuple(r) for r in notices.document_licences(spark, str(tmp_path)).collect())
     assert got == [(1, 8, 2, 0, 4, "cc-by-nc,mit", "cc-by-nc,mit", 1.0), (2, 0, 0, None, None, "", "", 0.0),
                    (3, 4, 0, None, None, "", "gpl", 1.0)]
+
+
+def test_places_of_many_notices_in_one_text():
+    words = b"x under the mit license y gnu generall public license".split() * 500
+    found = notices.Search().find(words)
+    assert sorted(f["first_word"] for f in found if f["label"] == "mit") == list(range(1, 5000, 10))
+    assert sorted(f["first_word"] for f in found if f["label"] == "gpl") == list(range(6, 5000, 10))
