@@ -4,12 +4,13 @@ Pages of one host share a template. Each page's tree is aligned with that of one
 of its host by simple tree matching, and the texts at every aligned node are compared over all
 pages of the host. Nodes with the same text nearly everywhere belong to the template; the others
 are slots that hold the content. Nodes that name page furniture (menus, footers, forms and so on)
-never hold content.
+hold no content, unless the article itself stands in them.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html import unescape
 
 import xxhash
@@ -36,13 +37,20 @@ _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del",
            "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
 # A new element of these kinds ends an open one of the same kind.
 _REPLACES = {"p", "li", "dt", "dd", "tr", "td", "th", "option"}
-_FURNITURE_TAGS = {"nav", "header", "footer", "aside", "form", "menu", "dialog", "head"}
+_FURNITURE_TAGS = {"nav", "header", "footer", "aside", "menu", "dialog", "head"}
 _FURNITURE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "consent",
     "contentinfo", "cookie", "cookies", "disqus", "footer", "header", "masthead", "menu", "modal", "nav", "navbar", "navigation",
     "newsletter", "notice", "notices", "pagination", "popup", "promo", "related", "search", "share", "sharing", "sidebar",
     "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
 }
+_COMMENT_NAMES = {"comment", "comments", "disqus"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
+# A block with this many times the text outside it holds the article, whatever it is named.
+WRAPPER_TIMES = 10
+
+# The furniture names of a block, and whether it has other names too, as in "widget-content".
+Block = tuple[frozenset[str], bool]
 
 
 class Page:
@@ -50,7 +58,9 @@ class Page:
 
     def __init__(self, html: str):
         self.kinds, self.parents, self.children = ["page"], [-1], [[]]
-        self.furniture, self.article = [False], [False]
+        # Forms and blocks with furniture names around each node, from outside; None in elements that are always furniture.
+        self.blocks: list[tuple[Block, ...] | None] = [()]
+        self.article = [False]
         self.texts: list[tuple[int, str]] = []
         stack, held, at = [("page", 0)], [], 0
 
@@ -74,11 +84,14 @@ class Page:
                 if open_at:
                     del stack[open_at:]
                 continue
-            if tag in _REPLACES and stack[-1][0] == tag:
+            # The end tag of a head may be missing; no block stands in it.
+            if tag in _REPLACES and stack[-1][0] == tag or stack[-1][0] == "head":
                 stack.pop()
             stack.append((tag, self._node(stack[-1][1], tag, markup[4])))
         held.append(html[at:])
         close()
+        wrapper = self._wrapper()
+        self.furniture = [b is None or b != wrapper[: len(b)] for b in self.blocks]
 
     def _node(self, parent: int, tag: str, attributes: str) -> int:
         names = sorted(re.findall(r"[a-z]+", " ".join(_NAMES.findall(attributes)).lower())) if attributes else []
@@ -90,13 +103,50 @@ class Page:
         self.parents.append(parent)
         self.children.append([])
         self.children[parent].append(len(self.kinds) - 1)
-        named = tag in _FURNITURE_TAGS or not _FURNITURE_NAMES.isdisjoint(names)
         inside = self.article[parent] or tag in ("article", "main")
-        # A heading block inside an article is part of it.
-        self.furniture.append(self.furniture[parent] or (named and not (tag == "header" and inside)))
+        self.blocks.append(self._around(self.blocks[parent], tag, names, inside))
         self.article.append(inside)
         return len(self.kinds) - 1
 
+    @staticmethod
+    def _around(blocks: tuple[Block, ...] | None, tag: str, names: list[str], inside: bool) -> tuple[Block, ...] | None:
+        if tag in ("html", "body", "main"):
+            return ()
+        # A heading block inside an article is part of it.
+        if blocks is None or tag == "article" or (tag == "header" and inside):
+            return blocks
+        if tag in _FURNITURE_TAGS:
+            return None
+        found = frozenset(_FURNITURE_NAMES.intersection(names))
+        if tag == "form":
+            return *blocks, (found | {"form"}, False)
+        return (*blocks, (found, not found.issuperset(names))) if found else blocks
+
+    def _wrapper(self) -> tuple[Block, ...]:
+        """The named blocks around the article; none if it stands outside of them.
+
+        It is taken to stand in the blocks with the most text if that is more than outside, and
+        there is nothing outside, or the first heading is in them too, or nearly all text is.
+        """
+        sizes: Counter[tuple[Block, ...]] = Counter()
+        headings, title = 0, None
+        for node, text in self.texts:
+            blocks = self.blocks[node]
+            if blocks is None:
+                continue
+            sizes[blocks] += len(text)
+            if self.kinds[node].split(" ", 1)[0] in _HEADINGS:
+                title = blocks if title is None else title
+                headings += 0 if blocks else len(text)
+        outside = sizes.pop((), 0)
+        most = max(sizes, key=sizes.__getitem__, default=())
+        if sizes[most] <= outside:
+            return ()
+        # Long comments do not make an article, nor does the text of a form or an advertisement below a heading.
+        nearly_all = (sizes[most] > WRAPPER_TIMES * (outside - headings) and (title is None or all(other for _, other in most))
+                      and not any(_COMMENT_NAMES & found for found, _ in most))
+        return most if not outside or title and title == most[: len(title)] or nearly_all else ()
+
     def shape(self) -> tuple:
         return tuple(self.kinds), tuple(self.parents)
 

@@ -26,6 +26,30 @@ def test_articles_keep_everything():
     assert Page("<p title='a>b'>x &lt; y<!-- open").main_text(set()) == "x < y"
 
 
+def test_blocks_around_the_article_are_no_furniture():
+    text = lambda html: Page(html).main_text(set())
+    story = "<h1>Title</h1><p>The first paragraph.</p><p>The second one.</p>"
+    whole = "Title The first paragraph. The second one."
+    assert text(f"<html class=no-ads><body class='has-sidebar'><nav>menu</nav>{story}<div class=sidebar>x</div></body>") == whole
+    assert text(f"<body><form id=page><div class=menu>menu</div><div>{story}</div><footer>f</footer></form></body>") == whole
+    assert text(f"<div>Skip</div><form><div class='widget-content'>{story}</div><div class=ad>buy</div></form>") == f"Skip {whole}"
+    assert text(f"<div class='has-sidebar'>{story}<div class=sidebar>more to read</div></div>") == whole
+    assert text(f"<form><article class='post share'>{story}</article></form><div>later</div>") == whole
+    assert text(f"<aside><main class=search>{story}</main></aside>") == whole
+    assert text(f"<head><title>t</title>{story}") == whole
+    parts = story.replace("<p>", "<hr><div class='page-widget text'><p>").replace("</p>", "</p></div>")
+    assert text(f"<div class='page-widget heading'>{parts}</div>") == whole
+    assert text("<article><h1>Title</h1><div class='entry has-share'><p>The text.</p></div></article>") == "Title The text."
+
+
+def test_long_furniture_is_no_article():
+    text = lambda html: Page(html).main_text(set())
+    assert text(f"<h1>A</h1><p>short</p><div id=comments class='comments-area'>{'<p>I say</p>' * 50}</div>") == "A short"
+    assert text("<p>short</p><div class='comment-list'>" + "<p>I say</p>" * 50 + "</div>") == "short"
+    assert text("<h1>Contact</h1><form>Your name, address and message</form><div class=ad>buy this and that</div>") == "Contact"
+    assert text("<nav>menu</nav><footer>foot</footer>") == ""
+
+
 def test_trees_are_aligned_in_order():
     a = Page("<div><h1>x</h1><p>1</p><table>2</table></div>")
     b = Page("<div><ul>0</ul><p>1</p><section>s</section><table>2</table></div>")
