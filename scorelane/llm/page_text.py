@@ -2,7 +2,7 @@
 
 Pages of one host share a template. Each page's tree is aligned with that of one reference page
 of its host by simple tree matching, and the texts at every aligned node are compared over all
-pages of the host. Nodes with the same text nearly everywhere belong to the template; the others
+pages of the host. Texts that are the same nearly everywhere belong to the template; the others
 are slots that hold the content. Nodes that name page furniture (menus, footers, forms and so on)
 hold no content, unless the article itself stands in them.
 """
@@ -22,7 +22,7 @@ from scorelane.operators.joins import bounded
 from scorelane.session import cut_lineage
 from scorelane.sources.tables import read_table
 
-# A node is template if this share of at least so many pages has the same text there.
+# A node's text is template if this share of at least so many different pages has it there.
 CONSTANT_SHARE = 0.9
 CONSTANT_PAGES = 5
 
@@ -202,13 +202,17 @@ def _aligned():
     return each
 
 
+def _text_hash(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) - (1 << 63)
+
+
 def _node_hashes():
     aligned = _aligned()
 
     def each(html: str | None, reference: str | None) -> tuple[list[dict]]:
         page = Page(html or "")
         nodes = aligned(page, reference or "")
-        return ([{"node": nodes[n], "text": xxhash.xxh3_64_intdigest(t) - (1 << 63)}
+        return ([{"node": nodes[n], "text": _text_hash(t)}
                  for n, t in page.node_texts().items() if n in nodes and not page.furniture[n]],)
 
     return each
@@ -217,12 +221,14 @@ def _node_hashes():
 def _extract():
     aligned = _aligned()
 
-    def each(html: str | None, reference: str | None, template: list[int] | None) -> tuple[str]:
+    def each(html: str | None, reference: str | None, template: list[dict] | None) -> tuple[str]:
         page = Page(html or "")
         if not template:
             return (page.main_text(set()),)
         nodes = aligned(page, reference or "")
-        return (page.main_text({n for n, r in nodes.items() if r in template}),)
+        constant = {t["node"]: t["text"] for t in template}
+        return (page.main_text({n for n, t in page.node_texts().items()
+                                if nodes.get(n) in constant and constant[nodes[n]] == _text_hash(t)}),)
 
     return each
 
@@ -232,7 +238,10 @@ def _host(url: str) -> Column:
 
 
 def wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFrame:
-    """One row for each host: its reference page and the reference's nodes that are template."""
+    """One row for each host: its reference page, and the reference's nodes with constant texts and the hashes of these.
+
+    Copies of a page count once.
+    """
     own = pages.select(_host(url).alias("host"), F.col(f"`{html}`").alias("html")).where(F.col("html").isNotNull())
     own = own.withColumn("lot", F.xxhash64("html"))
     first = own.groupBy("host").agg(F.min("lot").alias("lot"), F.count("*").alias("pages"))
@@ -241,11 +250,13 @@ def wrappers(pages: DataFrame, url: str = "url", html: str = "html") -> DataFram
     chosen = cut_lineage(chosen)
     hashes = per_row(_node_hashes, "nodes array<struct<node:int,text:long>>")
     texts = (own.join(bounded(chosen.where(F.col("pages") >= CONSTANT_PAGES).select("host", "reference")), "host")
-             .select("host", F.explode(hashes(F.col("html"), F.col("reference"))["nodes"]).alias("n"))
-             .groupBy("host", "n.node", "n.text").agg(F.count("*").alias("pages")))
-    nodes = texts.groupBy("host", "node").agg(F.max("pages").alias("same"), F.sum("pages").alias("pages"))
+             .select("host", "lot", F.explode(hashes(F.col("html"), F.col("reference"))["nodes"]).alias("n"))
+             .select("host", "lot", "n.node", "n.text").distinct()
+             .groupBy("host", "node", "text").agg(F.count("*").alias("pages")))
+    nodes = texts.groupBy("host", "node").agg(
+        F.max_by("text", "pages").alias("text"), F.max("pages").alias("same"), F.sum("pages").alias("pages"))
     template = (nodes.where((F.col("pages") >= CONSTANT_PAGES) & (F.col("same") >= CONSTANT_SHARE * F.col("pages")))
-                .groupBy("host").agg(F.collect_list("node").alias("template")))
+                .groupBy("host").agg(F.collect_list(F.struct("node", "text")).alias("template")))
     return chosen.select("host", "reference").join(template, "host", "left")
 
 

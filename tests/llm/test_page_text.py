@@ -26,6 +26,23 @@ def test_articles_keep_everything():
     assert Page("<p title='a>b'>x &lt; y<!-- open").main_text(set()) == "x < y"
 
 
+def test_only_the_constant_text_itself_is_left_out(spark):
+    """Made-up hosts: one titles nearly all pages alike, the other has many copies of one page."""
+    rows = [(i, "http://a.example.com", f"<h1>{'Real title' if i == 7 else 'Untitled'}</h1><p>text {i}</p>") for i in range(20)]
+    rows += [(100 + i, "http://b.example.com", "<h1>Copied</h1><p>old text</p>") for i in range(30)]
+    rows += [(200, "http://b.example.com", "<h1>Other</h1><p>new text</p><ul><li>item</ul>")]
+    got = {r.row.page_id: r.text for r in page_text.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert got == {i: f"{'Real title ' if i == 7 else ''}text {i}" for i in range(20)} | {
+        100 + i: "Copied old text" for i in range(30)} | {200: "Other new text item"}
+
+
+def test_copies_are_no_evidence_of_a_template(spark):
+    """A made-up host where one page has many copies and the others share its heading."""
+    rows = [("http://a.example.com", f"<h1>News</h1><p>text {max(i, 27)}</p>") for i in range(30)]
+    pages = spark.createDataFrame(rows, "url string, html string")
+    assert {r.text for r in page_text.main_texts(pages).collect()} == {f"News text {i}" for i in (27, 28, 29)}
+
+
 def test_blocks_around_the_article_are_no_furniture():
     text = lambda html: Page(html).main_text(set())
     story = "<h1>Title</h1><p>The first paragraph.</p><p>The second one.</p>"
