@@ -26,12 +26,15 @@ from scorelane.sources.tables import read_table
 CONSTANT_SHARE = 0.9
 CONSTANT_PAGES = 5
 
-# Markup, as comments, elements whose content is no text, tags, and declarations.
+# Markup, as comments, elements whose content is no markup, tags, and declarations. Unclosed comments and such elements
+# reach to the end of the page. Inside an svg, a title or style may be empty and close itself.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|noscript|template|textarea|select|iframe|svg|object|button)\b[^>]*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(script|textarea|(?:style|title)(?![^>]*/>))(?=[\s/>])[^>]*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*+)((?:\"[^\"]*+\"|'[^']*+'|[^>\"'])*+)>|<[!?/][^>]*+>", re.I | re.S)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+# Elements whose content is left out from their start tag to their end tag; without an end tag, only the tag is.
+_SKIPPED = {"noscript", "template", "select", "iframe", "svg", "object", "button"}
 _VOID = {"area", "base", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr", "br"}
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins", "kbd", "label",
            "mark", "q", "s", "samp", "small", "span", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
@@ -53,6 +56,22 @@ WRAPPER_TIMES = 10
 Block = tuple[frozenset[str], bool]
 
 
+def _skipped(markups: list[re.Match]) -> dict[int, int]:
+    """For each start tag of a skipped element that has an end tag, the places of both in ``markups``."""
+    ends: dict[int, int] = {}
+    opened: dict[str, list[int]] = {}
+    for i, markup in enumerate(markups):
+        tag = (markup[3] or "").lower()
+        if tag not in _SKIPPED:
+            continue
+        if not markup[2]:
+            if tag != "svg" or not markup[4].endswith("/"):
+                opened.setdefault(tag, []).append(i)
+        elif opened.get(tag):
+            ends[opened[tag].pop()] = i
+    return ends
+
+
 class Page:
     """A page's tree of blocks, with neighbours of the same kind as one node, and its texts in page order."""
 
@@ -70,11 +89,16 @@ class Page:
                 self.texts.append((stack[-1][1], text))
             held.clear()
 
-        for markup in _MARKUP.finditer(html):
+        markups = list(_MARKUP.finditer(html))
+        ends, skipped_to = _skipped(markups), -1
+        for i, markup in enumerate(markups):
+            if i <= skipped_to:
+                continue
             held.append(html[at : markup.start()])
-            at = markup.end()
+            skipped_to = ends.get(i, i)
+            at = markups[skipped_to].end()
             tag = (markup[3] or "").lower()
-            if not tag or tag in _INLINE:
+            if not tag or tag in _INLINE or tag in _SKIPPED or tag in ("style", "title"):
                 continue
             close()
             if tag in _VOID:

@@ -59,6 +59,19 @@ def test_blocks_around_the_article_are_no_furniture():
     assert text("<article><h1>Title</h1><div class='entry has-share'><p>The text.</p></div></article>") == "Title The text."
 
 
+def test_unclosed_elements_keep_the_text_after_them():
+    text = lambda html: Page(html).main_text(set())
+    assert text("<p>one <svg/> two</p><p>three</p>") == "one two three"
+    assert text("<p>one <svg class='a'><title/><style/><g><svg>x</svg>y</g></svg> two</p><p>three</p>") == "one two three"
+    for tag in ("button", "select", "object", "iframe", "noscript", "template"):
+        assert text(f"<p>one <{tag} class=a></p><p>two</p><{tag}>no</{tag}><p>three</p>") == "one two three"
+        assert text(f"<p>one</p><{tag}><p>two</p>") == "one two"
+    assert text("<p>one</p><button-row>two</button-row><p>three</p>") == "one two three"
+    for tag in ("script", "style", "title", "textarea"):
+        assert text(f"<p>one</p><{tag}>var a = '<p>two</p>'") == "one"
+    assert text("<script>'<button>'</script><p>one</p><script>'</button>'</script>") == "one"
+
+
 def test_long_furniture_is_no_article():
     text = lambda html: Page(html).main_text(set())
     assert text(f"<h1>A</h1><p>short</p><div id=comments class='comments-area'>{'<p>I say</p>' * 50}</div>") == "A short"
