@@ -3,6 +3,7 @@
 A notice with at most ``k`` errors contains at least one of ``k + 1`` parts of its phrase
 unchanged. These parts are looked up as plain strings, which is fast; only around them the
 ``regex`` library matches the phrase with a bounded number of errors and reports the span.
+A place consists of whole words: letters in them beyond the phrase count as errors.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ class Search:
         for notice in notices:
             phrase, parts = notice.phrase.encode(), notice.errors + 1
             cuts = [len(phrase) * i // parts for i in range(parts + 1)]
-            fuzzy = regex.compile(b"(?b)(?:" + regex.escape(phrase) + b"){e<=%d}" % notice.errors)
+            fuzzy = regex.compile(b"(?b) ((?:" + regex.escape(phrase) + b"){e<=%d}) " % notice.errors)
             fixed = {w.encode() for w in notice.fixed}
             self.notices.append((notice, phrase, [(a, phrase[a:b]) for a, b in zip(cuts, cuts[1:])], fuzzy, fixed))
 
@@ -62,26 +63,26 @@ class Search:
             while at >= 0:
                 taken.append((at + 1, at + 1 + len(phrase), 0))
                 at = text.find(b" " + phrase + b" ", at + 1)
-            exact = len(taken)
             covered = bytearray(len(text)) if notice.errors else bytearray()
             for start, end, _ in taken if notice.errors else ():
                 covered[start:end] = b"\1" * (end - start)
             for offset, part in parts if notice.errors else ():
                 at = text.find(part)
                 while at >= 0:
-                    start = max(0, at - offset - notice.errors)
+                    start = max(0, at - offset - notice.errors - 1)
                     if not covered[at]:
-                        match = fuzzy.search(text, start, at - offset + len(phrase) + notice.errors)
-                        if match and fixed <= {*match[0].split()}:
-                            taken.append((*match.span(), sum(match.fuzzy_counts)))
-                            covered[match.start() : match.end()] = b"\1" * (match.end() - match.start())
+                        match = fuzzy.search(text, start, at - offset + len(phrase) + notice.errors + 1)
+                        # Places without errors are known already.
+                        if match and any(match.fuzzy_counts) and fixed <= {*match[1].split()}:
+                            taken.append((*match.span(1), sum(match.fuzzy_counts)))
+                            covered[match.start(1) : match.end(1)] = b"\1" * (match.end(1) - match.start(1))
                     at = text.find(part, at + 1)
             if taken and not begins:
                 begins = list(accumulate((len(w) + 1 for w in words), initial=1))
-            for i, (start, end, errors) in enumerate(taken):
+            for start, end, errors in taken:
                 span = text[start:end].strip()
                 found.append({"label": notice.label, "first_word": bisect_right(begins, text.index(span, start)) - 1,
-                              "n_words": len(span.split()), "errors": errors if i >= exact else 0,
+                              "n_words": len(span.split()), "errors": errors,
                               "confidence": 1 - errors / len(phrase), "text": span.decode("utf-8", "replace")})
         return found
 

@@ -61,6 +61,19 @@ def test_notices_with_and_without_errors():
     assert find("") == [] == find("summit under the mit licensee")[1:]
 
 
+def test_places_are_whole_words(spark, tmp_path):
+    find = lambda text: [(n["label"], n["first_word"], n["errors"], n["text"]) for n in notices.Search().find(plain_words(text.encode()))]
+    assert find("x under the mit licenses") == [("mit", 1, 1, "under the mit licenses")]
+    assert find("thunder the mit license") == [("mit", 0, 2, "thunder the mit license")]
+    assert find("apache license version 20") == [] == find("under the mit licenseholders")
+    assert find("undr the mit licensa") == [("mit", 0, 2, "undr the mit licensa")]
+    assert find("gnu general public licensees") == [("gpl", 0, 2, "gnu general public licensees")]
+    spark.createDataFrame([(1, "under the mit licenses"), (2, "apache license version 20")],
+                          "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = sorted(tuple(r)[:7] for r in notices.document_licences(spark, str(tmp_path)).collect())
+    assert got == [(1, 4, 0, None, None, "", "mit"), (2, 4, 0, None, None, "", "")]
+
+
 def test_licence_columns(spark, tmp_path):
     spark.createDataFrame([(1, "cc by nc and under the mit license"), (2, None), (3, "gnu general public license")],
                           "doc_id long, text string").write.parquet(str(tmp_path / "documents.parquet"))
