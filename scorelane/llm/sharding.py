@@ -127,9 +127,8 @@ def write_shards(df: DataFrame, path: str, shards: int = SHARDS, seed: int = SEE
 
 
 def document_shards(spark: SparkSession, tables: str) -> DataFrame:
-    """Shard and slot of every document, dealt evenly by number of documents."""
-    text = F.coalesce(F.col("text"), F.lit(""))
-    light = read_table(spark, tables, "documents").select(
-        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"))
-    return shuffled_shards(light).select(
-        "row.*", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+    """Shard and slot of every document, dealt evenly by number of documents, with size and checksum of the dealt text."""
+    text = F.coalesce(F.col("row.text"), F.lit(""))
+    return shuffled_shards(read_table(spark, tables, "documents")).select(
+        "row.doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))

@@ -1,4 +1,5 @@
 from collections import Counter
+from zlib import crc32
 
 import numpy as np
 
@@ -45,3 +46,14 @@ def test_counts_beyond_a_billion_rows():
 def test_written_shards(spark, tmp_path):
     sharding.write_shards(spark.range(50), str(tmp_path / "shards"), 4)
     assert spark.read.parquet(str(tmp_path / "shards")).groupBy("shard").count().count() == 4
+
+
+def test_whole_documents_are_dealt(spark, tmp_path, monkeypatch):
+    texts = {i: None if i == 3 else "é" * i for i in range(30)}
+    docs = spark.createDataFrame([(i, t, "en") for i, t in texts.items()], "doc_id long, text string, lang string")
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    dealt, shuffled = [], sharding.shuffled_shards
+    monkeypatch.setattr(sharding, "shuffled_shards", lambda df: dealt.append(df.columns) or shuffled(df))
+    got = {r.doc_id: (r.size, r.text_crc32) for r in sharding.document_shards(spark, str(tmp_path)).collect()}
+    assert dealt == [["doc_id", "text", "lang"]]
+    assert got == {i: (len((t or "").encode()) + 8, crc32((t or "").encode())) for i, t in texts.items()}
