@@ -147,23 +147,25 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """The rows of ``docs`` without near copies: of each group the document with the smallest id.
 
     Documents without an id stay only in groups where none has one, one of each group.
-    Of rows that repeat an id, one stays.
+    Of the rows of a group that share its smallest id, one stays. Different documents may
+    share an id: each counts in its own group.
     """
     found = near_duplicates(docs, doc_id, text, shingle_words, max_bits)
     key = F.col(f"`{doc_id}`")
-    kept = cut_lineage(found.where(F.col("component_id") == key).groupBy(doc_id).agg(F.count("*").alias("copies")))
-    rows = docs.join(kept.select(doc_id), doc_id, "left_semi").select(docs.columns)
-    if not kept.where("copies > 1").isEmpty():
-        rows = rows.dropDuplicates([doc_id])
-    unnamed = docs.where(key.isNull())
-    if unnamed.isEmpty():
+    least = F.col("component_id").eqNullSafe(key)
+    kept = cut_lineage(found.groupBy(doc_id).agg(F.count("*").alias("copies"), F.bool_or(least).alias("least")).where("least"))
+    rows = docs.join(kept.where("copies = 1").select(doc_id), doc_id, "left_semi").select(docs.columns)
+    shared = kept.where(key.isNull() | (F.col("copies") > 1)).select(doc_id)
+    if shared.isEmpty():
         return rows
+    # An id alone does not tell these rows apart; their fingerprints do.
     make = per_row(lambda: lambda t: (fingerprint(t, shingle_words),), "fingerprint long")
-    lone = (found.where(F.col("component_id").isNull()).groupBy("component")
-            .agg(F.min("fingerprint").alias("fingerprint")).select("fingerprint"))
-    marked = unnamed.select(F.struct("*").alias("row"), make(text_bytes(text)).alias("made")).select(
-        "row", F.lower(F.lpad(F.hex("made.fingerprint"), 16, "0")).alias("fingerprint"))
-    return rows.unionByName(marked.join(lone, "fingerprint", "left_semi").dropDuplicates(["fingerprint"]).select("row.*"))
+    unclear = docs.join(shared, doc_id, "left_semi").select(docs.columns).unionByName(docs.where(key.isNull()))
+    marked = unclear.select(F.struct("*").alias("row"), key.alias("id"), make(text_bytes(text)).alias("made")).select(
+        "row", "id", F.lower(F.lpad(F.hex("made.fingerprint"), 16, "0")).alias("fingerprint"))
+    chosen = found.where(least).groupBy(key.alias("kept_id"), "component").agg(F.min("fingerprint").alias("kept_fingerprint"))
+    same = (F.col("fingerprint") == F.col("kept_fingerprint")) & F.col("id").eqNullSafe(F.col("kept_id"))
+    return rows.unionByName(marked.join(chosen, same, "left_semi").dropDuplicates(["id", "fingerprint"]).select("row.*"))
 
 
 def document_groups(spark: SparkSession, tables: str) -> DataFrame:

@@ -77,3 +77,12 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id or -1, r.text) for r in kept.collect()) == [
         (-1, "only without id"), (2, long.upper()), (7, "different text here"), (8, "")]
     assert near.keep_one_per_group(docs.limit(0)).count() == 0
+
+
+def test_different_documents_with_one_id_stay(spark):
+    """Id 7 names two documents and a copy; id 5 names one document and a copy of document 2."""
+    rows = [(7, "one text of its own"), (7, "quite another story here"), (7, "one text of its own"),
+            (2, "the words of the second"), (5, "the words of the second"), (5, "something else again today")]
+    kept = near.keep_one_per_group(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(tuple(r) for r in kept.collect()) == [
+        (2, "the words of the second"), (5, "something else again today"), (7, "one text of its own"), (7, "quite another story here")]
