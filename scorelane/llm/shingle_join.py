@@ -88,9 +88,8 @@ def _counts(size: int) -> Callable[[Batches], Batches]:
         words, total = _Words(), np.zeros(BUCKETS, np.int64)
         for batch in batches:
             for start in range(0, len(batch), ROWS):
-                for text in batch.column(0).slice(start, ROWS).to_pylist():
-                    found = shingle_set(text, size, words) % np.uint64(BUCKETS)
-                    total += np.bincount(found.astype(np.int64), minlength=BUCKETS)
+                found = np.concatenate([shingle_set(t, size, words) for t in batch.column(0).slice(start, ROWS).to_pylist()])
+                total += np.bincount((found % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
         task = TaskContext.get().partitionId()
         yield pa.RecordBatch.from_arrays(
             [pa.array([task % 64] * BLOCKS), pa.array(range(BLOCKS)), pa.array([x.tobytes() for x in np.split(total, BLOCKS)])],
@@ -143,16 +142,16 @@ def _rarest(size: int, percent: int, counts: np.ndarray) -> Callable[[Batches],
     return run
 
 
-def _contents(size: int) -> Callable[[], Callable[[bytes], tuple[bytes]]]:
+def _shared(size: int) -> Callable[[], Callable[[bytes, bytes], tuple[int]]]:
     def make():
         words = _Words()
-        return lambda text: (shingle_set(text, size, words).tobytes(),)
 
-    return make
+        def each(a: bytes, b: bytes) -> tuple[int]:
+            return (len(np.intersect1d(shingle_set(a, size, words), shingle_set(b, size, words), assume_unique=True)),)
 
+        return each
 
-def _shared(a: bytes, b: bytes) -> tuple[int]:
-    return (len(np.intersect1d(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64), assume_unique=True)),)
+    return make
 
 
 def _needed(a: Column, b: Column, percent: int) -> Column:
@@ -168,7 +167,7 @@ def _probes(entries: DataFrame, percent: int) -> DataFrame:
     """Entries once for each size band that can hold a partner, given their size and place."""
     smallest = F.greatest(F.ceil(percent * F.col("n") / 100), F.lit(1))
     largest = F.floor((100 + percent) * (F.col("n") - F.col("place")) / percent) - F.col("n")
-    bands = F.sequence(_band(smallest, percent) - 1, _band(largest, percent) + 1)
+    bands = F.sequence(_band(smallest, percent), _band(largest, percent))
     return entries.where(largest >= smallest).withColumn("band", F.explode(bands))
 
 
@@ -188,16 +187,15 @@ class _Comparison:
 
     def __call__(self, pairs: DataFrame) -> DataFrame:
         """``pairs`` (a, b, na, nb) with the number of shingles they share."""
+        pairs = cut_lineage(pairs)
         wanted = bounded(pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
                          .join(self.sets, "node").select("node", "high", "low"))
-        named = self.texts.join(wanted, ["high", "low"]).groupBy("node").agg(F.min("text").alias("text"))
-        read = per_row(_contents(self.size), "shingles binary")
-        contents = cut_lineage(named.select("node", read("text")["shingles"].alias("shingles")))
-        count = per_row(lambda: _shared, "shared long")
-        return cut_lineage(
-            pairs.join(contents.select(F.col("node").alias("a"), F.col("shingles").alias("left")), "a")
-            .join(contents.select(F.col("node").alias("b"), F.col("shingles").alias("right")), "b")
-            .select("a", "b", "na", "nb", count("left", "right")["shared"].alias("shared")))
+        count = per_row(_shared(self.size), "shared long")
+        with staged(self.texts.join(wanted, ["high", "low"]).groupBy("node").agg(F.min("text").alias("text")), "set-texts") as texts:
+            return cut_lineage(
+                pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
+                .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
+                .select("a", "b", "na", "nb", count("left", "right")["shared"].alias("shared")))
 
 
 def _leader_pairs(index: DataFrame, percent: int) -> DataFrame:
@@ -244,8 +242,8 @@ def similar_sets(texts: DataFrame, size: int = SHINGLE_WORDS, percent: int = PER
     counts = shingle_counts(texts, size)
     entries = texts.mapInArrow(_rarest(size, percent, counts), "token long, place long, n long, high long, low long")
     with staged(entries, "shingle-index") as entries:
-        name = F.struct("high", "low")
-        lists = entries.groupBy("token").agg(F.min(name).alias("least"), F.max(name).alias("most")).where("least != most")
+        # Lists of one set only; two sets with one half of their names in common are not told apart here alone.
+        lists = entries.groupBy("token").agg(F.min("low").alias("least"), F.max("low").alias("most")).where("least != most")
         index = cut_lineage(entries.join(lists.select("token"), "token", "left_semi").dropDuplicates(["token", "high", "low"]))
     sets = cut_lineage(index.select("high", "low").distinct().withColumn("node", F.monotonically_increasing_id()))
     index = cut_lineage(index.join(sets, ["high", "low"]).select("token", "place", "n", "node", _band(F.col("n"), percent).alias("band")))
