@@ -40,6 +40,9 @@ BUCKETS, BLOCKS = 1 << 18, 16
 # Hashes of words, or of sets, that a task remembers.
 REMEMBERED = 500_000
 
+# The set that most documents have leads a block: near copies mostly stem from it. Others take turns.
+LEADING = "struct(-copies, xxhash64(token, node))"
+
 Batches = Iterator[pa.RecordBatch]
 
 
@@ -181,17 +184,32 @@ def _may_link(a: str, b: str, percent: int) -> Column:
 class _Comparison:
     """Compares sets by their contents, which are read from the texts again for the pairs at hand."""
 
-    def __init__(self, texts: DataFrame, sets: DataFrame, size: int):
-        self.sets, self.size = sets, size
-        self.texts = texts
+    def __init__(self, docs: DataFrame, sets: DataFrame, index: DataFrame, size: int, percent: int):
+        self.docs, self.sets, self.size, self.percent = docs, sets, size, percent
+        self.rarest = index.groupBy("node").agg(F.collect_set("token").alias("tokens"))
+
+    def _texts(self, pairs: DataFrame) -> DataFrame:
+        """(node, text): a text of every set in ``pairs``, found by its document's id."""
+        nodes = pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
+        wanted = bounded(nodes.join(self.sets, "node").select("node", "high", "low", "least"))
+        rows = self.docs.join(wanted.select("least").distinct(), F.col("id").eqNullSafe(F.col("least")), "left_semi")
+        name = per_row(_sets(self.size), "n long, high long, low long")
+        named = rows.select("text", name("text").alias("made")).select("text", "made.high", "made.low")
+        return named.join(wanted.drop("least"), ["high", "low"]).groupBy("node").agg(F.min("text").alias("text"))
 
     def __call__(self, pairs: DataFrame) -> DataFrame:
-        """``pairs`` (a, b, na, nb) with the number of shingles they share."""
-        pairs = cut_lineage(pairs)
-        wanted = bounded(pairs.select(F.col("a").alias("node")).unionByName(pairs.select(F.col("b").alias("node"))).distinct()
-                         .join(self.sets, "node").select("node", "high", "low"))
+        """``pairs`` (a, b, na, nb) that may be similar, with the number of shingles they share.
+
+        Similar sets have about half of their rarest shingles in common. Pairs with fewer are left out
+        before any text is read.
+        """
+        tokens = [self.rarest.select(F.col("node").alias(x), F.col("tokens").alias(f"{x}_tokens")) for x in "ab"]
+        kept = F.ceil(self.percent * F.greatest("na", "nb") / 100) - 1
+        common = F.size(F.array_intersect("a_tokens", "b_tokens"))
+        pairs = cut_lineage(pairs.join(tokens[0], "a").join(tokens[1], "b")
+                            .where(common + kept >= _needed(F.col("na"), F.col("nb"), self.percent)).select("a", "b", "na", "nb"))
         count = per_row(_shared(self.size), "shared long")
-        with staged(self.texts.join(wanted, ["high", "low"]).groupBy("node").agg(F.min("text").alias("text")), "set-texts") as texts:
+        with staged(self._texts(pairs), "set-texts") as texts:
             return cut_lineage(
                 pairs.join(texts.select(F.col("node").alias("a"), F.col("text").alias("left")), "a")
                 .join(texts.select(F.col("node").alias("b"), F.col("text").alias("right")), "b")
@@ -199,9 +217,8 @@ class _Comparison:
 
 
 def _leader_pairs(index: DataFrame, percent: int) -> DataFrame:
-    """Each set beside the leaders of the blocks that it meets; which set leads differs from list to list."""
-    order = F.xxhash64("token", "node")
-    leaders = (index.groupBy("token", "band").agg(F.min_by(F.struct("node", "n", "place"), order).alias("leader"))
+    """Each set beside the leaders of the blocks that it meets."""
+    leaders = (index.groupBy("token", "band").agg(F.min_by(F.struct("node", "n", "place"), F.expr(LEADING)).alias("leader"))
                .select("token", "band", "leader.*"))
     met = _probes(index.drop("band"), percent).alias("x").join(leaders.alias("y"), ["token", "band"])
     return _pairs(met.where((F.col("x.node") != F.col("y.node")) & _may_link("x", "y", percent)))
@@ -218,7 +235,7 @@ def _other_pairs(index: DataFrame, groups: DataFrame, compared: DataFrame, perce
     """Pairs that the leaders left open: of different groups, and not ruled out by what both share with a leader."""
     both = compared.select("a", "b", "shared").unionByName(
         compared.select(F.col("b").alias("a"), F.col("a").alias("b"), "shared"))
-    leader = index.groupBy("token", "band").agg(F.min_by("node", F.xxhash64("token", "node")).alias("leader"))
+    leader = index.groupBy("token", "band").agg(F.min_by("node", F.expr(LEADING)).alias("leader"))
     known = (index.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
              .join(leader, ["token", "band"])
              .join(both.select(F.col("a").alias("node"), F.col("b").alias("leader"), "shared"), ["node", "leader"], "left")
@@ -227,7 +244,7 @@ def _other_pairs(index: DataFrame, groups: DataFrame, compared: DataFrame, perce
     # A pair of two groups has a side outside the group of a leader, which is the largest in a list of near copies.
     main = known.groupBy("token").agg(
         F.min("component").alias("least"), F.max("component").alias("most"),
-        F.min_by("component", F.xxhash64("token", "node")).alias("main")).where("least != most").select("token", "main")
+        F.min_by("component", F.expr(LEADING)).alias("main")).where("least != most").select("token", "main")
     others = known.join(main, "token").where("component != main").drop("main", "band")
     met = _probes(others, percent).alias("x").join(known.alias("y"), ["token", "band"])
     sx, sy, nx, ny = (F.col(c) for c in ("x.shared", "y.shared", "x.n", "y.n"))
@@ -237,18 +254,19 @@ def _other_pairs(index: DataFrame, groups: DataFrame, compared: DataFrame, perce
     return found.join(compared, ["a", "b"], "left_anti")
 
 
-def similar_sets(texts: DataFrame, size: int = SHINGLE_WORDS, percent: int = PERCENT) -> DataFrame:
-    """(high, low, component): the sets of ``texts`` (text: binary) that are similar to others, and a number for their group."""
+def _similar_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+    """(high, low, component): the ``sets`` (high, low, least, copies) of ``docs`` (id, text) that are similar to others."""
+    texts = docs.select("text")
     counts = shingle_counts(texts, size)
     entries = texts.mapInArrow(_rarest(size, percent, counts), "token long, place long, n long, high long, low long")
     with staged(entries, "shingle-index") as entries:
         # Lists of one set only; two sets with one half of their names in common are not told apart here alone.
         lists = entries.groupBy("token").agg(F.min("low").alias("least"), F.max("low").alias("most")).where("least != most")
         index = cut_lineage(entries.join(lists.select("token"), "token", "left_semi").dropDuplicates(["token", "high", "low"]))
-    sets = cut_lineage(index.select("high", "low").distinct().withColumn("node", F.monotonically_increasing_id()))
-    index = cut_lineage(index.join(sets, ["high", "low"]).select("token", "place", "n", "node", _band(F.col("n"), percent).alias("band")))
-    make = per_row(_sets(size), "n long, high long, low long")
-    compare = _Comparison(texts.select("text", make("text").alias("made")).select("text", "made.high", "made.low"), sets, size)
+    sets = cut_lineage(index.select("high", "low").distinct().join(sets, ["high", "low"]).withColumn("node", F.monotonically_increasing_id()))
+    index = cut_lineage(index.join(sets, ["high", "low"]).select(
+        "token", "place", "n", "node", "copies", _band(F.col("n"), percent).alias("band")))
+    compare = _Comparison(docs, sets, index, size, percent)
 
     similar = F.col("shared") >= _needed(F.col("na"), F.col("nb"), percent)
     first = compare(_leader_pairs(index, percent))
@@ -267,12 +285,12 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     document's own included; missing ids do not count. A text of fewer words than a shingle is one
     shingle. A document without words has no shingles and no links. Repeated rows stay repeated.
     """
-    texts = docs.select(text_bytes(text).alias("text"))
+    docs = docs.select(F.col(f"`{doc_id}`").alias("id"), text_bytes(text).alias("text"))
     make = per_row(_sets(shingle_words), "n long, high long, low long")
-    rows = cut_lineage(docs.select(F.col(f"`{doc_id}`").alias("id"), make(text_bytes(text)).alias("made")).select("id", "made.*"))
-    sets = rows.where("n > 0").groupBy("high", "low").agg(F.min("id").alias("least"), F.count("*").alias("copies"))
-    sets = sets.join(similar_sets(texts, shingle_words, percent), ["high", "low"], "left").where("copies > 1 or component is not null")
-    sets = cut_lineage(sets)
+    rows = cut_lineage(docs.select("id", make("text").alias("made")).select("id", "made.*"))
+    sets = cut_lineage(rows.where("n > 0").groupBy("high", "low").agg(F.min("id").alias("least"), F.count("*").alias("copies")))
+    similar = _similar_sets(docs, sets, shingle_words, percent)
+    sets = cut_lineage(sets.join(similar, ["high", "low"], "left").where("copies > 1 or component is not null"))
     groups = sets.where("component is not null").groupBy("component").agg(F.min("least").alias("group_least"))
     known = bounded(sets.join(groups, "component", "left").select(
         "high", "low", F.coalesce("group_least", "least").alias("component_id")))
