@@ -5,7 +5,7 @@ alphabet, costs too much for a large vocabulary. Words are therefore reduced fir
 letter becomes one of a few symbols. Two words that differ by one inserted, deleted or
 replaced letter reduce to strings that are equal or differ by one such change, so
 
-1. every reduced word is spread to all strings one change away from it,
+1. every reduced word is spread to the strings one change away from it,
 2. these meet the reduced vocabulary in a join, which leaves few pairs, and
 3. the pairs are verified on the original words.
 
@@ -26,7 +26,7 @@ from scorelane.llm.texts import ROWS, per_row, text_bytes
 from scorelane.session import cut_lineage
 
 LETTERS = "abcdefghijklmnopqrstuvwxyz" + "".join(map(chr, range(0xC0, 0x100)))
-SYMBOLS = "01234567"
+SYMBOLS = "012345"
 MIN_LETTERS = 6
 MIN_COUNT = 5
 # A variant's form is at least so many times as frequent.
@@ -62,12 +62,13 @@ def word_counts(docs: DataFrame, text: str = "text", min_letters: int = MIN_LETT
 
 
 def one_change_away(word: str, symbols: str) -> set[str]:
-    """``word`` and all strings that differ from it by one inserted, deleted or replaced symbol."""
-    parts = [(word[:i], word[i:]) for i in range(len(word) + 1)]
-    near = {a + s + b for a, b in parts for s in symbols}
-    near.update(a + s + b[1:] for a, b in parts if b for s in symbols)
-    near.update(a + b[1:] for a, b in parts if b)
-    return near
+    """``word`` and the strings that differ from it by one deleted symbol, or one replaced by a later one.
+
+    These are the changes of one direction. The others lead back from the changed strings, so of any
+    two words that are one change apart exactly one has the other in its list.
+    """
+    parts = [(word[:i], word[i], word[i + 1:]) for i in range(len(word))]
+    return {word, *(a + b for a, _, b in parts), *(a + s + b for a, old, b in parts for s in symbols if s > old)}
 
 
 def near_words(words: DataFrame, symbols: str = SYMBOLS) -> DataFrame:
@@ -78,14 +79,20 @@ def near_words(words: DataFrame, symbols: str = SYMBOLS) -> DataFrame:
     """
     reduced = F.translate("word", LETTERS, "".join(symbols[i % len(symbols)] for i in range(len(LETTERS))))
     words = cut_lineage(words.select("word", "n", reduced.alias("reduced")))
-    vocabulary = words.select("reduced").distinct()
+    # The list is short but grows many times over when it is spread, so many tasks share it.
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    vocabulary = words.select("reduced").distinct().repartition(tasks)
     changes = per_row(lambda: lambda word: (list(one_change_away(word, symbols)),), "near array<string>")
     met = (vocabulary.select("reduced", F.explode(changes("reduced")["near"]).alias("near_reduced"))
            .join(vocabulary.select(F.col("reduced").alias("near_reduced")), "near_reduced"))
     others = words.select(F.col("reduced").alias("near_reduced"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return (words.join(met, "reduced").join(others, "near_reduced")
-            .where((F.abs(F.length("word") - F.length("near")) <= 1) & (F.levenshtein("word", "near", 1) == 1))
-            .select("word", "n", "near", "near_n"))
+    pairs = (words.join(met, "reduced").join(others, "near_reduced")
+             .where((F.abs(F.length("word") - F.length("near")) <= 1) & (F.levenshtein("word", "near", 1) == 1)))
+    # Words of one reduced form meet from both sides already.
+    back = F.array(F.struct("word", "n", "near", "near_n"), F.when(
+        F.col("reduced") != F.col("near_reduced"), F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"),
+                                                            F.col("word").alias("near"), F.col("n").alias("near_n"))))
+    return pairs.select(F.explode(F.filter(back, lambda pair: pair.isNotNull())).alias("pair")).select("pair.*")
 
 
 def _roots(forms: DataFrame) -> DataFrame:
