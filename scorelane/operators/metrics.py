@@ -61,11 +61,14 @@ def ordered_cumulative(df: DataFrame, by: Sequence[str], value: str, measures: d
 
 
 def confusion(df: DataFrame, label: str, score: str, by: Sequence[str], threshold: float = 0.5) -> DataFrame:
-    """n, tp, fp, tn, fn, accuracy, f05, f1, f2, mcc per group; NULL on zero denominators."""
+    """n, tp, fp, tn, fn, accuracy, f05, f1, f2, mcc per group; NULL on zero denominators.
+
+    Rows without a score are not counted; a group of such rows alone keeps its row, with n = 0.
+    """
     pred = F.col(score) >= threshold
     pos = F.col(label) == 1
     counts = df.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.count(score).alias("n"),
         F.count(F.when(pred & pos, 1)).alias("tp"), F.count(F.when(pred & ~pos, 1)).alias("fp"),
         F.count(F.when(~pred & ~pos, 1)).alias("tn"), F.count(F.when(~pred & pos, 1)).alias("fn"))
     tp, fp, tn, fn = (F.col(c).cast("double") for c in ("tp", "fp", "tn", "fn"))
@@ -85,15 +88,17 @@ def confusion(df: DataFrame, label: str, score: str, by: Sequence[str], threshol
 
 
 def logloss(df: DataFrame, prob_of_truth: str, by: Sequence[str], eps: float = 1e-15) -> DataFrame:
-    """n and mean -ln(max(q, eps)) per group, q the probability given to the true class."""
-    return df.groupBy(*by).agg(F.count(F.lit(1)).alias("n"),
-                               F.avg(-F.ln(F.greatest(F.col(prob_of_truth), F.lit(eps)))).alias("logloss"))
+    """n and mean -ln(max(q, eps)) per group, q the probability given to the true class; rows without one do not count."""
+    q = F.col(prob_of_truth)
+    return df.groupBy(*by).agg(F.count(q).alias("n"),
+                               F.avg(F.when(q.isNotNull(), -F.ln(F.greatest(q, F.lit(eps))))).alias("logloss"))
 
 
 def _score_counts(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
-    pos = (F.col(label) == 1).cast("long")
-    return ordered_cumulative(df, by, score, {"pos": pos, "neg": F.lit(1) - pos},
-                              probability_bucket(F.col(score)))
+    """Positives and negatives per distinct score. Rows without a score count as neither, but keep their group."""
+    scored, positive = F.col(score).isNotNull(), F.col(label) == 1
+    return ordered_cumulative(df, by, score, {"pos": (scored & positive).cast("long"), "neg": (scored & ~positive).cast("long")},
+                              F.coalesce(probability_bucket(F.col(score)), F.lit(0)))
 
 
 def auc(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
@@ -122,8 +127,8 @@ def aucpr(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame
 
 def macro_auc(df: DataFrame, label: str, probs: str, by: Sequence[str]) -> DataFrame:
     """classes (defined one-against-rest AUCs) and their mean, per group; 0 and NULL where none is defined."""
-    per_class = df.select(*by, F.posexplode(probs).alias("__class", "__p"), label) \
-        .select(*by, "__class", "__p", (F.col(label) == F.col("__class")).cast("int").alias("__y"))
+    per_class = df.select(*by, F.posexplode_outer(probs).alias("__class", "__p"), label) \
+        .withColumn("__class", F.coalesce("__class", F.lit(0))).select(*by, "__class", "__p", (F.col(label) == F.col("__class")).cast("int").alias("__y"))
     aucs = auc(per_class, "__y", "__p", [*by, "__class"])
     return aucs.groupBy(*by).agg(F.count("auc").cast("int").alias("classes"), F.avg("auc").alias("macro_auc"))
 

@@ -117,6 +117,8 @@ def histograms(df: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFra
             F.lit(c).alias("column_name"), "bin", (F.lit(lo) + F.col("bin") * F.lit(width)).alias("lower"),
             (F.lit(lo) + (F.col("bin") + 1) * F.lit(width)).alias("upper"),
             F.coalesce("count", F.lit(0)).cast("bigint").alias("count")))
+    if not parts:
+        return df.sparkSession.createDataFrame([], "column_name string, bin int, lower double, upper double, count bigint")
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

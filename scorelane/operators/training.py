@@ -23,6 +23,7 @@ from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelane.session import scratch_folder
 
 def feature_stages(numeric: Sequence[str], text: Sequence[str], out: str = "features") -> list:
     """Impute numbers with the training mean, index and one-hot encode text, assemble."""
@@ -80,6 +81,22 @@ def _estimator(point: dict, label: str):
                          maxIter=point["maxIter"], seed=17)
 
 
+def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    """The fitted pipeline without training summaries.
+
+    A summary holds the session that it was made in. A model that carries one cannot be sent to
+    executors once the session observes metrics of a write, so such a stage is saved and loaded again.
+    """
+    stages = []
+    with scratch_folder(train.sparkSession, "fitted-stages") as folder:
+        for i, stage in enumerate(pipeline.fit(train).stages):
+            if getattr(stage, "hasSummary", False):
+                stage.write().save(f"{folder}/{i}")
+                stage = type(stage).load(f"{folder}/{i}")
+            stages.append(stage)
+    return PipelineModel(stages)
+
+
 @dataclass
 class TrainedModel:
     """A fitted pipeline with its identity and the record of the grid search."""
@@ -119,7 +136,7 @@ def train_model(train: DataFrame, valid: DataFrame, label: str, numeric: Sequenc
     record = []
     for point in grid:
         pipe = Pipeline(stages=[*feature_stages(numeric, text), _estimator(point, label)])
-        model = pipe.fit(train)
+        model = fit(pipe, train)
         value = evaluator.evaluate(model.transform(valid)) if valid.take(1) else float("nan")
         record.append({**point, f"valid_{scorer.lower()}": value})
         if best is None or (value > best[0] if evaluator.isLargerBetter() else value < best[0]):
@@ -136,7 +153,7 @@ def fit_multiclass(train: DataFrame, label: str, numeric: Sequence[str], max_ite
     stages = [*feature_stages(numeric, []),
               LogisticRegression(labelCol=label, featuresCol="features", family="multinomial",
                                  maxIter=max_iter, regParam=reg)]
-    return Pipeline(stages=stages).fit(train)
+    return fit(Pipeline(stages=stages), train)
 
 
 def class_probability(probs_col: str, index: int) -> F.Column:

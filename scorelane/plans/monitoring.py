@@ -31,10 +31,10 @@ def predictions(spark: SparkSession, base: str, task: str | list[str] | None = N
 
 
 def _binary(spark: SparkSession, base: str) -> DataFrame:
-    """Binary predictions with an outcome and a logged score (rows without probabilities cannot be ranked)."""
+    """Binary predictions with an outcome; ``p`` is null where no score was logged."""
     rows = predictions(spark, base, "binary")
     return rows.select("model_id", "scored_at", F.try_element_at("probs", F.lit(2)).alias("p"),
-                       F.col("actual").cast("int").alias("y")).where(F.col("p").isNotNull())
+                       F.col("actual").cast("int").alias("y"))
 
 
 def metric_confusion(spark: SparkSession, base: str) -> DataFrame:
@@ -44,8 +44,7 @@ def metric_confusion(spark: SparkSession, base: str) -> DataFrame:
 def metric_logloss(spark: SparkSession, base: str) -> DataFrame:
     rows = predictions(spark, base, ["binary", "multiclass"])
     q = F.try_element_at("probs", (F.col("actual").cast("int") + 1))
-    scored = rows.select("model_id", q.alias("q")).where(F.col("q").isNotNull())
-    return metrics.logloss(scored, "q", BY) \
+    return metrics.logloss(rows.select("model_id", q.alias("q")), "q", BY) \
         .select("model_id", F.col("n").cast("bigint").alias("n"), "logloss")
 
 

@@ -187,7 +187,7 @@ def text_linear_score(spark: SparkSession, base: str, min_df: int = 5) -> DataFr
     pipe = Pipeline(stages=[CountVectorizer(inputCol="tokens", outputCol="tf", vocabSize=(1 << 31) - 1, minDF=float(min_df)),
                             IDF(inputCol="tf", outputCol="features"),
                             LogisticRegression(featuresCol="features", labelCol="label", regParam=0.1, maxIter=100)])
-    model = pipe.fit(train)
+    model = training.fit(pipe, train)
     return model.transform(docs).select("id", vector_to_array("probability")[1].alias("text_score"))
 
 
