@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from scorelane.operators.keys import one_row_per_key
 from scorelane.functions.dates import utc_date
 from scorelane.operators.joins import bounded
+from scorelane.session import cut_lineage
 
 
 def time_bucket(df: DataFrame, series: str, order: str, max_rows: int = 2_000_000) -> Column:
@@ -61,6 +62,40 @@ def previous_values(df: DataFrame, series: str, order: str, key: str, value: str
                     F.when(F.col("__rn") <= k, F.col("__prev2")).otherwise(F.col("__prev")).alias("prev")))
 
 
+def episodes(df: DataFrame, series: str, order: str, key: str, flag: str, measure: str,
+             bucket: Column | None = None) -> DataFrame:
+    """Longest runs of consecutive rows of a series in which ``flag`` is true.
+
+    series, first_key, started and ended (``order`` of the first and last row), n, peak (largest
+    ``measure``) and ongoing (the series has no later row). Rows are ordered by ``order``, then ``key``.
+
+    Runs are found within time buckets, so no task sorts a whole series. Only the first and last run
+    of a bucket can go on in another one; these few are put together by series.
+    """
+    bucket = bucket if bucket is not None else time_bucket(df, series, order)
+    rows = df.select(F.col(series).alias("s"), F.struct(F.col(order).alias("o"), F.col(key).alias("k")).alias("at"),
+                     F.coalesce(flag, F.lit(False)).alias("flag"), F.col(measure).alias("m"), bucket.alias("b"))
+    in_bucket = Window.partitionBy("s", "b").orderBy("at")
+    turned = (F.col("flag") != F.lag("flag").over(in_bucket)).cast("int")
+    runs = (rows.withColumn("turned", F.coalesce(turned, F.lit(0))).withColumn("run", F.sum("turned").over(in_bucket))
+            .groupBy("s", "b", "run", "flag").agg(F.min("at").alias("first"), F.max("at").alias("last"),
+                                                  F.count("*").alias("n"), F.max("m").alias("peak")))
+    runs = cut_lineage(runs)
+    ends = runs.groupBy("s", "b").agg(F.max("run").alias("last_run"), F.max("last").alias("end"))
+    latest = ends.groupBy("s").agg(F.max("end").alias("latest"))
+    marked = runs.join(ends.drop("end"), ["s", "b"])
+    edge = (F.col("run") == 0) | (F.col("run") == F.col("last_run"))
+    in_series = Window.partitionBy("s").orderBy("first")
+    goes_on = F.lag("flag").over(in_series) & (F.lag("b").over(in_series) != F.col("b"))
+    joined = (marked.where(edge).withColumn("new", (~F.coalesce(goes_on, F.lit(False))).cast("int"))
+              .withColumn("episode", F.sum("new").over(in_series)).where("flag").groupBy("s", "episode")
+              .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.sum("n").alias("n"), F.max("peak").alias("peak")))
+    found = joined.drop("episode").unionByName(marked.where(~edge & F.col("flag")).select("s", "first", "last", "n", "peak"))
+    return found.join(latest, "s").select(
+        F.col("s").alias(series), F.col("first.k").alias("first_key"), F.col("first.o").alias("started"),
+        F.col("last.o").alias("ended"), "n", "peak", (F.col("last") == F.col("latest")).alias("ongoing"))
+
+
 def nearest_first(prev: Column) -> Column:
     return F.reverse(prev)
 

@@ -16,13 +16,15 @@ from dataclasses import dataclass, field
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier, LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator
+from pyspark.ml.evaluation import MulticlassClassificationEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelane.functions.names import qcol
+from scorelane.operators import scorers
 from scorelane.session import scratch_folder
 
 def feature_stages(numeric: Sequence[str], text: Sequence[str], out: str = "features") -> list:
@@ -57,18 +59,27 @@ def grid_from_dials(accuracy: int = 5, time_dial: int = 5, interpretability: int
     return grid
 
 
-def _scorer(name: str, label: str):
-    """The evaluator for AUC, LOGLOSS or RMSE."""
-    if name == "AUC":
-        return BinaryClassificationEvaluator(labelCol=label, rawPredictionCol="rawPrediction", metricName="areaUnderROC")
-    if name == "LOGLOSS":
-        return MulticlassClassificationEvaluator(labelCol=label, metricName="logLoss")
-    if name == "RMSE":
-        return RegressionEvaluator(labelCol=label, metricName="rmse")
-    raise ValueError(f"unknown scorer {name}")
+def evaluate(scored: DataFrame, label: str, scorer: str) -> float | None:
+    """A fitted model's ``scorer`` on the rows it scored; None if it is not defined for them.
 
-
-def _estimator(point: dict, label: str):
+    LOGLOSS is for classes numbered from 0, the other scorers of ``scorers.BINARY`` for labels 0 and 1,
+    and those of ``scorers.REGRESSION`` for numbers. GINI follows the model's kind.
+    """
+    if scorer == "LOGLOSS":
+        return MulticlassClassificationEvaluator(labelCol=label, metricName="logLoss").evaluate(scored)
+    one = scored.withColumn("all", F.lit(0))
+    if scorer in scorers.BINARY and "probability" in scored.columns:
+        found = scorers.binary_scores(one.withColumn("p", vector_to_array("probability")[1]), label, "p", ["all"], [scorer])
+    elif scorer in scorers.REGRESSION:
+        found = scorers.regression_scores(one, label, "prediction", ["all"], [scorer])
+    else:
+        raise ValueError(f"unknown scorer {scorer}")
+    row = found.first()
+    return row and row["score"]
+
+
+def estimator(point: dict, label: str):
+    """The MLlib estimator of a grid point."""
     if point["kind"] == "linear":
         return LinearRegression(labelCol=label, featuresCol="features", regParam=point["regParam"])
     if point["kind"] == "gbt_regression":
@@ -127,20 +138,21 @@ def train_model(train: DataFrame, valid: DataFrame, label: str, numeric: Sequenc
                 grid: list[dict], scorer: str = "AUC") -> TrainedModel:
     """Fit every grid point on ``train``; keep the one with the best ``scorer`` on ``valid`` (ties: the first).
 
-    AUC is for labels 0 and 1, LOGLOSS for classes numbered from 0, RMSE for numbers.
+    ``scorer`` is any that ``evaluate`` knows; a model without a score is chosen only if none has one.
     """
-    evaluator = _scorer(scorer, label)
+    sign = -1 if scorer in scorers.LOWER_IS_BETTER else 1
     train = train.persist()
     valid = valid.persist()
     best = None
     record = []
     for point in grid:
-        pipe = Pipeline(stages=[*feature_stages(numeric, text), _estimator(point, label)])
+        pipe = Pipeline(stages=[*feature_stages(numeric, text), estimator(point, label)])
         model = fit(pipe, train)
-        value = evaluator.evaluate(model.transform(valid)) if valid.take(1) else float("nan")
+        value = evaluate(model.transform(valid), label, scorer) if valid.take(1) else None
         record.append({**point, f"valid_{scorer.lower()}": value})
-        if best is None or (value > best[0] if evaluator.isLargerBetter() else value < best[0]):
-            best = (value, point, model)
+        worth = float("-inf") if value is None else sign * value
+        if best is None or worth > best[0]:
+            best = (worth, point, model)
     train.unpersist()
     valid.unpersist()
     return TrainedModel(model=best[2], model_id=str(uuid.uuid4()), created_at=time.time(), point=best[1],
@@ -158,3 +170,38 @@ def fit_multiclass(train: DataFrame, label: str, numeric: Sequence[str], max_ite
 
 def class_probability(probs_col: str, index: int) -> F.Column:
     return F.col(probs_col)[index]
+
+
+def tree_stages(numeric: Sequence[str], text: Sequence[str], out: str = "features") -> list:
+    """Impute numbers and index text, so that each column stays one feature of a tree."""
+    stages: list = [Imputer(inputCols=list(numeric), outputCols=[f"__n_{c}" for c in numeric], strategy="mean")]
+    if text:
+        stages.append(StringIndexer(inputCols=list(text), outputCols=[f"__i_{c}" for c in text], handleInvalid="keep"))
+    stages.append(VectorAssembler(inputCols=[f"__n_{c}" for c in numeric] + [f"__i_{c}" for c in text], outputCol=out))
+    return stages
+
+
+def fit_boosted_trees(train: DataFrame, label: str, numeric: Sequence[str], text: Sequence[str], depth: int = 4,
+                      trees: int = 20) -> PipelineModel:
+    """Gradient-boosted trees over one feature for each column, ``numeric`` first."""
+    prepared = Pipeline(stages=tree_stages(numeric, text)).fit(train)
+    levels = max((len(x) for s in prepared.stages if hasattr(s, "labelsArray") for x in s.labelsArray), default=0)
+    boosted = GBTClassifier(labelCol=label, featuresCol="features", maxDepth=depth, maxIter=trees, seed=17,
+                            maxBins=max(32, levels + 2))
+    return PipelineModel([*prepared.stages, boosted.fit(prepared.transform(train))])
+
+
+def time_column(df: DataFrame, exclude: Sequence[str] = ()) -> str | None:
+    """The column that tells when a row's event happened, or None if no date or timestamp can.
+
+    Such a column has a value in every row and at least two different ones. Of several, the one
+    with the earliest values counts: an event comes before what is recorded about it later.
+    """
+    names = [f.name for f in df.schema if f.dataType.typeName() in ("date", "timestamp", "timestamp_ntz") and f.name not in exclude]
+    if not names:
+        return None
+    found = df.agg(F.count("*").alias("n"), *[
+        F.struct(F.count(qcol(c)).alias("n"), (F.min(qcol(c)) < F.max(qcol(c))).alias("varies"),
+                 F.avg(qcol(c).cast("timestamp").cast("double")).alias("mean")).alias(f"c{i}") for i, c in enumerate(names)]).first()
+    usable = [(found[f"c{i}"].mean, i) for i in range(len(names)) if found[f"c{i}"].varies and found[f"c{i}"].n == found.n]
+    return names[min(usable)[1]] if usable else None

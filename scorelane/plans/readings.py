@@ -87,6 +87,17 @@ def predicted_class_argmax(spark: SparkSession, base: str) -> DataFrame:
     return scoring.predicted_class(readings(spark, base, model.feature_names), model, KEY)
 
 
+def cooler_failure_episodes(spark: SparkSession, base: str) -> DataFrame:
+    """When each rig's cooler was near failure: runs of readings whose most probable class is 3."""
+    scored, model = _scored(spark, base, ["rig_id", "read_at"])
+    best = scoring.argmax_output([qcol(o) for o in model.outputs], model.outputs)["label"]
+    near = next(o for o in model.outputs if o.endswith(".3"))
+    marked = scored.select("rig_id", "read_at", KEY, (best == near).alias("near_failure"), qcol(near).alias("p3"))
+    return series.episodes(marked, "rig_id", "read_at", KEY, "near_failure", "p3").select(
+        F.col("first_key").alias("first_reading_id"), "rig_id", F.col("started").alias("started_at"),
+        F.col("ended").alias("ended_at"), F.col("n").alias("readings"), F.col("peak").alias("max_p3"), "ongoing")
+
+
 def format_score_line(spark: SparkSession, base: str) -> DataFrame:
     """reading_id and its outputs as one comma-joined line of 6-place numbers."""
     scored, model = _scored(spark, base)

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from functools import reduce
 
 import numpy as np
 from pyspark.ml import Pipeline
@@ -14,16 +15,16 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from scorelane.functions.dates import utc_time
+from scorelane.functions.dates import utc_date, utc_time
 from scorelane.functions.text import normalize_missing, to_double
-from scorelane.operators import explain, keys, series, training
+from scorelane.operators import explain, keys, metrics, scorers, series, training, trees
 from scorelane.operators.conformance import seeded_split
 from scorelane.plans import features as feature_jobs
 from scorelane.plans.readings import CHANNELS, readings
-from scorelane.session import scratch_path
+from scorelane.session import cut_lineage, scratch_path
 from scorelane.sources.tables import Tables
 
 LOAN_NUMERIC = ["loan_amnt", "int_rate", "installment", "emp_length", "annual_inc", "dti", "delinq_2yrs",
@@ -318,3 +319,103 @@ def model_interpretation_report(spark: SparkSession, base: str, handle: str | No
     if target:
         report.write.mode("overwrite").parquet(target)
     return report
+
+
+# The loan model's features in the order of its contributions.
+LOAN_FEATURES = ["loan_amnt", "term", "int_rate", "installment", "emp_length", "home_ownership", "annual_inc",
+                 "verification_status", "addr_state", "dti", "delinq_2yrs", "inq_last_6mths", "pub_rec", "revol_bal",
+                 "revol_util", "total_acc"]
+
+
+def tree_model_contributions(spark: SparkSession, base: str) -> DataFrame:
+    """Test loans scored by boosted trees, with a Shapley contribution of each feature to the log-odds of a default.
+
+    The background is the training rows: a feature that is taken as unknown follows them at every
+    split. ``contrib_bias`` is the log-odds when nothing is known of a loan. The model is saved.
+    """
+    rows = labelled_loans(spark, base)
+    model = training.fit_boosted_trees(rows.where("frame = 'train'"), "label", LOAN_NUMERIC, LOAN_TEXT)
+    point = {"kind": "gbt", "features": [*LOAN_NUMERIC, *LOAN_TEXT]}
+    training.TrainedModel(model, str(uuid.uuid4()), time.time(), point).save(_model_folder(spark, "loan-tree-models"))
+    ensemble = model.stages[-1]
+    # The log-odds are twice the weighted sum of the trees.
+    found = [leaf for tree, w in zip(ensemble.trees, ensemble.treeWeights) for leaf in trees.leaves(tree, 2 * w)]
+    order = [*LOAN_NUMERIC, *LOAN_TEXT]
+    scored = model.transform(rows.where("frame = 'test'")).select(
+        "id", vector_to_array("probability")[1].alias("p_bad"), trees.contributions(found, len(order)).alias("parts"))
+    return scored.select("id", "p_bad", *[F.col("parts")[order.index(f)].alias(f"contrib_{f}") for f in LOAN_FEATURES],
+                         F.lit(trees.base_value(found)).alias("contrib_bias"))
+
+
+def _candidates(data: DataFrame, label: str, numeric: list[str], text: list[str], grid: list[dict],
+                key: str) -> tuple[dict[str, training.TrainedModel], DataFrame]:
+    """Every grid point fitted on the training rows, and its scores of the validation rows as one table."""
+    train = data.where("frame = 'train'").persist()
+    models, scored = {}, []
+    for point in grid:
+        name = " ".join(str(v) for v in point.values())
+        stages = [*training.feature_stages(numeric, text), training.estimator(point, label)]
+        model = training.TrainedModel(training.fit(Pipeline(stages=stages), train), str(uuid.uuid4()), time.time(), point)
+        result = model.model.transform(data.where("frame = 'validation'"))
+        value = vector_to_array("probability")[1] if "probability" in result.columns else F.col("prediction")
+        scored.append(result.select(F.lit(name).alias("candidate"), key, label, value.alias("predicted")))
+        models[name] = model
+    train.unpersist()
+    return models, cut_lineage(reduce(DataFrame.unionByName, scored))
+
+
+def experiment_scorer_leaderboard(spark: SparkSession, base: str) -> DataFrame:
+    """Candidates of two experiments by every scorer, each scorer choosing its best one.
+
+    The candidates score the validation rows once; all scorers read these scores. Chosen models are saved.
+    """
+    loans = labelled_loans(spark, base)
+    rows = readings(spark, base, CHANNELS).withColumn("efficiency", F.nanvl(F.col("eff_fact_pct").cast("double"), F.lit(None)))
+    rows = rows.where("efficiency is not null").withColumn("frame", F.expr("if(reading_id % 4 = 0, 'validation', 'train')"))
+    others = [c for c in CHANNELS if c != "eff_fact_pct"]
+    boards, models = [], {}
+    for experiment, data, label, numeric, text, grid, key, scores in (
+            ("loan_default", loans, "label", LOAN_NUMERIC, LOAN_TEXT, training.grid_from_dials(4, 2, 5), "id", scorers.binary_scores),
+            ("pump_efficiency", rows, "efficiency", others, [], [*EFFICIENCY_GRID, {"kind": "linear", "regParam": 1.0}],
+             "reading_id", scorers.regression_scores)):
+        fitted, scored = _candidates(data, label, numeric, text, grid, key)
+        models |= {(experiment, name): model for name, model in fitted.items()}
+        boards.append(scores(scored, label, "predicted", ["candidate"]).withColumn("experiment", F.lit(experiment)))
+    order = Window.partitionBy("experiment", "scorer").orderBy(scorers.best_first("scorer", "score"), "candidate")
+    board = cut_lineage(boards[0].unionByName(boards[1]).withColumn(
+        "chosen", (F.row_number().over(order) == 1) & F.col("score").isNotNull()))
+    folder = _model_folder(spark, "leaderboard-models")
+    for r in board.where("chosen").select("experiment", "candidate").distinct().collect():
+        models[r.experiment, r.candidate].save(folder)
+    return board.select("experiment", "scorer", "candidate", "score", "chosen")
+
+
+def loan_default_backtest(spark: SparkSession, base: str, since: str = "2024-01-01") -> DataFrame:
+    """Loans of each quarter from ``since`` on, scored by a model that was trained on earlier loans only.
+
+    The time column is chosen from the table. Each quarter's AUC is written beside its model.
+    """
+    loans = Tables(spark, base).loan_applications
+    when = training.time_column(loans)
+    times = loans.select("id", F.trunc(utc_date(when), "quarter").alias("quarter"))
+    rows = cut_lineage(labelled_loans(spark, base).join(times, "id").where("quarter is not null"))
+    counts = {r.quarter: (r.n, r.labels) for r in rows.groupBy("quarter").agg(
+        F.count("*").alias("n"), F.collect_set("label").alias("labels")).collect()}
+    folder, parts = _model_folder(spark, "backtest-models"), []
+    for quarter in sorted(q for q in counts if str(q) >= since):
+        earlier = [counts[q] for q in counts if q < quarter]
+        now = rows.where(F.col("quarter") == F.lit(quarter))
+        if len({x for _, labels in earlier for x in labels}) == 2:
+            stages = [*training.feature_stages(LOAN_NUMERIC, LOAN_TEXT),
+                      training.estimator({"kind": "logistic", "regParam": 0.01, "maxIter": 50}, "label")]
+            fitted = training.fit(Pipeline(stages=stages), rows.where(F.col("quarter") < F.lit(quarter)))
+            training.TrainedModel(fitted, str(quarter), time.time(), {"kind": "logistic", "time_column": when}).save(folder)
+            now = fitted.transform(now).withColumn("p_bad", vector_to_array("probability")[1])
+        else:
+            now = now.withColumn("p_bad", F.lit(None).cast("double"))
+        parts.append(now.select("id", "quarter", F.lit(sum(n for n, _ in earlier)).cast("bigint").alias("train_rows"), "p_bad", "label"))
+    if not parts:
+        return spark.createDataFrame([], "id bigint, quarter date, train_rows bigint, p_bad double")
+    scored = cut_lineage(reduce(DataFrame.unionByName, parts))
+    metrics.auc(scored, "label", "p_bad", ["quarter"]).write.parquet(f"{folder}/report")
+    return scored.drop("label")

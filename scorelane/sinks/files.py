@@ -23,12 +23,13 @@ def write_records(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "o
 
 def write_score_files(scores: DataFrame, path: str, file_column: str = "file_path",
                       order: str = "line_no") -> None:
-    """One CSV (with header) per input file, replacing that file's earlier output on a re-run.
+    """CSV with a header for each input file, replacing that file's earlier output on a re-run.
 
     Output partitions are keyed by the input file, and dynamic partition
-    overwrite replaces only the files present in this write.
+    overwrite replaces only the files present in this write. The scores of a
+    large file are written by several tasks, as parts in the order of its lines.
     """
-    (scores.repartition(file_column).sortWithinPartitions(file_column, order)
+    (scores.repartitionByRange(file_column, order).sortWithinPartitions(file_column, order)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", "true")
      .partitionBy(file_column).csv(path))
 
