@@ -13,6 +13,7 @@ import re
 from collections import Counter
 from html import unescape
 
+import numpy as np
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,6 +83,7 @@ class Page:
         self.article = [False]
         self.texts: list[tuple[int, str]] = []
         stack, held, at = [("page", 0)], [], 0
+        opened: Counter[str] = Counter()
 
         def close() -> None:
             text = " ".join(unescape("".join(held)).split())
@@ -104,13 +106,16 @@ class Page:
             if tag in _VOID:
                 continue
             if markup[2]:
-                open_at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
-                if open_at:
-                    del stack[open_at:]
+                while opened[tag]:
+                    last = stack.pop()[0]
+                    opened[last] -= 1
+                    if last == tag:
+                        break
                 continue
             # The end tag of a head may be missing; no block stands in it.
             if tag in _REPLACES and stack[-1][0] == tag or stack[-1][0] == "head":
-                stack.pop()
+                opened[stack.pop()[0]] -= 1
+            opened[tag] += 1
             stack.append((tag, self._node(stack[-1][1], tag, markup[4])))
         held.append(html[at:])
         close()
@@ -142,9 +147,9 @@ class Page:
         if tag in _FURNITURE_TAGS:
             return None
         found = frozenset(_FURNITURE_NAMES.intersection(names))
-        if tag == "form":
-            return *blocks, (found | {"form"}, False)
-        return (*blocks, (found, not found.issuperset(names))) if found else blocks
+        block = (found | {"form"}, False) if tag == "form" else (found, not found.issuperset(names))
+        # Of equal blocks in each other, as unclosed elements leave them, one is enough.
+        return (*blocks, block) if block[0] and blocks[-1:] != (block,) else blocks
 
     def _wrapper(self) -> tuple[Block, ...]:
         """The named blocks around the article; none if it stands outside of them.
@@ -189,23 +194,102 @@ class Page:
         return " ".join(varying or [t for _, t in usable])
 
 
+class _Matching:
+    """Sizes of the largest matchings of two trees, kept by the shapes of their subtrees."""
+
+    def __init__(self):
+        self.ids: dict[tuple, int] = {}
+        self.kinds: list[str] = []
+        self.children: list[tuple[int, ...]] = []
+        self.nodes: list[int] = []
+        self.found: dict[tuple[int, int], int] = {}
+
+    def shapes(self, page: Page) -> list[int]:
+        """The shape of every node's subtree; children come after their parents."""
+        shapes = [0] * len(page.kinds)
+        for node in range(len(page.kinds) - 1, -1, -1):
+            below = tuple(shapes[c] for c in page.children[node])
+            key = page.kinds[node], below
+            if key not in self.ids:
+                self.ids[key] = len(self.ids)
+                self.kinds.append(page.kinds[node])
+                self.children.append(below)
+                self.nodes.append(1 + sum(self.nodes[c] for c in below))
+            shapes[node] = self.ids[key]
+        return shapes
+
+    def _weight(self, x: int, y: int) -> int | None:
+        """Matched nodes of two subtrees; None if they have not been compared yet."""
+        if self.kinds[x] != self.kinds[y]:
+            return 0
+        if x == y:
+            return self.nodes[x]
+        return self.found.get((x, y)) if self.children[x] and self.children[y] else 1
+
+    def compare(self, x: int, y: int) -> None:
+        """Finds the weights of two subtrees and of all pairs below that they need."""
+        todo = [(x, y)]
+        while todo:
+            x, y = todo[-1]
+            if self._weight(x, y) is not None:
+                todo.pop()
+                continue
+            start, end = self.ends(self.children[x], self.children[y])
+            a, b = self.children[x][start : len(self.children[x]) - end], self.children[y][start : len(self.children[y]) - end]
+            missing = [(p, q) for p in {*a} for q in {*b} if self._weight(p, q) is None]
+            if missing:
+                todo += missing
+                continue
+            same = self.children[x][:start] + self.children[x][len(self.children[x]) - end :]
+            self.found[x, y] = 1 + sum(self.nodes[c] for c in same) + int(self._row(a, b)[-1])
+
+    @staticmethod
+    def ends(a: tuple[int, ...], b: tuple[int, ...]) -> tuple[int, int]:
+        """How many equal subtrees both lists begin and end with; these are best matched with each other."""
+        most = min(len(a), len(b))
+        start = next((i for i in range(most) if a[i] != b[i]), most)
+        end = next((i for i in range(most - start) if a[-1 - i] != b[-1 - i]), most - start)
+        return start, end
+
+    def _row(self, a: tuple[int, ...], b: tuple[int, ...]) -> np.ndarray:
+        """Largest weight of matching all of ``a`` in order with the first 0, 1, ... of ``b``."""
+        kinds, at = np.unique(np.array(b, np.int64), return_inverse=True)
+        weights = {x: np.array([self._weight(x, int(y)) for y in kinds], np.int64)[at] for x in {*a}} if b else {}
+        row = np.zeros(len(b) + 1, np.int64)
+        for x in a if b else ():
+            row[1:] = np.maximum.accumulate(np.maximum(row[1:], row[:-1] + weights[x]))
+        return row
+
+    def pairs(self, a: tuple[int, ...], b: tuple[int, ...]) -> list[tuple[int, int]]:
+        """Places of a best matching in order. Halving ``a`` keeps only single rows of the table in memory."""
+        if not a or not b:
+            return []
+        if len(a) == 1:
+            weights = [self._weight(a[0], y) for y in b]
+            best = max(weights)
+            return [(0, weights.index(best))] if best else []
+        half = len(a) // 2
+        cut = int(np.argmax(self._row(a[:half], b) + self._row(a[half:][::-1], b[::-1])[::-1]))
+        return self.pairs(a[:half], b[:cut]) + [(i + half, j + cut) for i, j in self.pairs(a[half:], b[cut:])]
+
+
 def align(a: Page, b: Page) -> dict[int, int]:
     """Nodes of ``a`` matched with nodes of ``b`` by simple tree matching: as many as possible, in order, below matched parents."""
-
-    def match(i: int, j: int) -> tuple[int, list[tuple[int, int]]]:
-        if a.kinds[i] != b.kinds[j]:
-            return 0, []
-        best: list[tuple[int, list[tuple[int, int]]]] = [(0, [])] * (len(b.children[j]) + 1)
-        for x in a.children[i]:
-            row = [(0, [])]
-            for column, y in enumerate(b.children[j]):
-                size, pairs = match(x, y)
-                both = (best[column][0] + size, best[column][1] + pairs) if size else (0, [])
-                row.append(max(both, row[column], best[column + 1], key=lambda m: m[0]))
-            best = row
-        return best[-1][0] + 1, [(i, j), *best[-1][1]]
-
-    return dict(match(0, 0)[1])
+    matching, matched = _Matching(), {}
+    in_a, in_b = matching.shapes(a), matching.shapes(b)
+    matching.compare(in_a[0], in_b[0])
+    todo = [(0, 0)]
+    while todo:
+        i, j = todo.pop()
+        matched[i] = j
+        xs, ys = a.children[i], b.children[j]
+        left, right = tuple(in_a[x] for x in xs), tuple(in_b[y] for y in ys)
+        start, end = matching.ends(left, right)
+        todo += zip(xs[:start], ys[:start])
+        todo += zip(xs[len(xs) - end :], ys[len(ys) - end :])
+        todo += [(xs[start + x], ys[start + y])
+                 for x, y in matching.pairs(left[start : len(xs) - end], right[start : len(ys) - end])]
+    return matched
 
 
 def _aligned():

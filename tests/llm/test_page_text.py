@@ -1,3 +1,6 @@
+import random
+import time
+
 from scorelane.llm import page_text
 from scorelane.llm.page_text import Page, align
 
@@ -84,3 +87,51 @@ def test_trees_are_aligned_in_order():
     a = Page("<div><h1>x</h1><p>1</p><table>2</table></div>")
     b = Page("<div><ul>0</ul><p>1</p><section>s</section><table>2</table></div>")
     assert {(a.kinds[i], b.kinds[j]) for i, j in align(a, b).items()} == {(k, k) for k in ("page", "div", "p", "table")}
+
+
+def plain_matching(a, b, i=0, j=0):
+    """Size of the largest matching in order below two nodes, over all choices."""
+    if a.kinds[i] != b.kinds[j]:
+        return 0
+
+    def best(xs, ys):
+        if not xs or not ys:
+            return 0
+        both = plain_matching(a, b, xs[0], ys[0])
+        return max(both + best(xs[1:], ys[1:]) if both else 0, best(xs[1:], ys), best(xs, ys[1:]))
+
+    return 1 + best(a.children[i], b.children[j])
+
+
+def test_alignment_is_as_large_as_over_all_choices():
+    rng = random.Random(3)
+
+    def tree(depth):
+        return "".join(f"<{t}>{tree(depth - 1) if depth else 'x'}</{t}>" for t in rng.choices(["div", "ul", "h2", "table"], k=rng.randint(0, 4)))
+
+    for _ in range(60):
+        a, b = page_text.Page(tree(2)), page_text.Page(tree(2))
+        matched = page_text.align(a, b)
+        assert len(matched) == plain_matching(a, b) and len({*matched.values()}) == len(matched)
+        assert all(a.kinds[i] == b.kinds[j] and (i == 0 or matched[a.parents[i]] == b.parents[j]) for i, j in matched.items())
+        places = sorted(matched.items())
+        assert all(j < k for (i, j), (x, k) in zip(places, places[1:]) if a.parents[i] == a.parents[x])
+
+
+def test_deep_and_long_pages_finish_in_seconds():
+    began = time.monotonic()
+    deep = [page_text.Page('<div class="widget">' * n + "<p>text</p>" + "</b></div>" * 50) for n in (10_000, 9_000)]
+    assert len(page_text.align(*deep)) >= 9_000 and deep[0].main_text(set()) == "text"
+    rng = random.Random(1)
+    long = [page_text.Page("".join(f"<{t}>{i}</{t}>" for i, t in enumerate(rng.choices(["h2", "p", "ul", "pre"], k=5000)))) for _ in "ab"]
+    assert len(page_text.align(*long)) > 1000
+    assert time.monotonic() - began < 30
+
+
+def test_template_finds_the_article_without_telling_names(spark):
+    """Made-up pages whose menus and notes are plain blocks with meaningless names."""
+    rows = [(i, f"http://one.example/{i}", f"<div class=ka><p>Home Shop About</p></div><div class=kb><h1>Story {i}</h1><p>About {i} things.</p></div>"
+                                           "<div class=kc><p>All rights kept.</p></div>") for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r.row.page_id: r.text for r in page_text.main_texts(pages).collect()}
+    assert got == {i: f"Story {i} About {i} things." for i in range(12)}
