@@ -17,12 +17,12 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, usable: Colu
 
     ``usable`` is a condition on the labels' columns. A null label is no label; of an id that is
     labelled more than once the largest label counts. Only the ids are sampled and broadcast,
-    at most ``rows`` of them.
+    at most ``rows`` of them. A column of ``docs`` with the name ``_label`` gives way.
     """
     ids = (labels.where(usable & F.col(f"`{label}`").isNotNull() & F.col(f"`{doc_id}`").isNotNull())
            .groupBy(doc_id).agg(F.max(F.col(f"`{label}`").cast("double")).alias("_label"))
            .orderBy(F.xxhash64(doc_id), doc_id).limit(rows))
-    return docs.join(F.broadcast(ids), doc_id)
+    return docs.drop("_label").join(F.broadcast(ids), doc_id)
 
 
 class Adam:

@@ -4,14 +4,13 @@ A fingerprint has 64 bits, or eight bytes. Two fingerprints that differ in at mo
 bits share at least ``8 - b`` of their bytes at the same positions. An inverted index from
 byte positions and values to fingerprints finds the pairs that reach this count:
 
-* Tallying the shared bytes of every pair over postings of single bytes would list all
-  pairs of a posting, which holds one fingerprint in 256. The index is therefore kept by
-  sets of ``8 - b`` positions: a pair reaches the minimum exactly if it meets in one of
-  these postings, and the number of postings it meets in follows from its tally.
-* The fingerprints of a posting differ in ``b`` bytes only, so a posting holds at most
-  ``256 ** b`` of them (65,536 for two bits), however many documents there are.
-* Pairs of a posting are verified by counting their differing bits. Each group of linked
-  fingerprints leaves a posting as a star, not as all its pairs.
+* The bytes are split into ``b + 2`` parts, of which such a pair has two in common. Postings are
+  kept for each two parts, so a fingerprint stands in six of them for two bits.
+* Inside a posting the bytes that each pair shares at the same positions are tallied. Pairs that
+  reach the minimum are verified by counting their differing bits.
+* A posting with very many fingerprints is split further, by sets of ``8 - b`` positions. Such a
+  posting holds at most ``256 ** b`` fingerprints, however many documents there are.
+* Each group of linked fingerprints leaves a posting as a star, not as all its pairs.
 
 Equal fingerprints are one entry of the index, so a text copied any number of times costs
 no more than once.
@@ -27,14 +26,18 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scorelane.functions.names import qcol
 from scorelane.llm.components import components
 from scorelane.llm.texts import per_row, spaced_words, text_bytes
+from scorelane.operators.joins import bounded
 from scorelane.session import cut_lineage
 from scorelane.sources.tables import read_table
 
 SHINGLE_WORDS = 3
 MAX_BITS = 2
 SEED = 42
+# Fingerprints of a posting whose pairs are tallied at once.
+TALLIED = 256
 # Shingles whose hashes are held at once while a text is read.
 BLOCK = 1 << 16
 
@@ -64,8 +67,12 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 def _linked(members: np.ndarray, max_bits: int) -> np.ndarray:
     """For each distinct fingerprint of a posting, the index of the first one it is linked with, directly or not."""
     first = np.arange(len(members))
-    if len(members) <= 256:
-        near = np.bitwise_count(members[:, None] ^ members[None, :]) <= max_bits
+    if len(members) <= TALLIED:
+        parts = members.view(np.uint8).reshape(-1, 8)
+        tally = sum((parts[:, None, i] == parts[None, :, i]).astype(np.uint8) for i in range(8))
+        a, b = np.nonzero(tally >= 8 - max_bits)
+        near = np.zeros(tally.shape, bool)
+        near[a, b] = np.bitwise_count(members[a] ^ members[b]) <= max_bits
         while True:
             least = np.where(near, first[None, :], len(members)).min(axis=1)
             if (least == first).all():
@@ -106,18 +113,29 @@ def _stars(max_bits: int) -> Callable[[], Callable[[list[int]], tuple[list[tuple
     return make
 
 
-def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
-    """Links (a, b) that connect all of the distinct ``fingerprint`` values at most ``max_bits`` bits apart."""
+def _postings(fingerprints: DataFrame, sets: list[tuple[int, ...]]) -> DataFrame:
+    """(fingerprint, positions, values): each fingerprint's bytes at each of the ``sets`` of positions."""
     postings = []
-    for positions in combinations(range(8), 8 - max_bits):
+    for positions in sets:
         mask = sum(255 << 8 * p for p in positions)
         shared = F.col("fingerprint").bitwiseAND(F.lit(mask - (1 << 64) if mask >> 63 else mask))
         postings.append(F.struct(F.lit(sum(1 << p for p in positions)).alias("positions"), shared.alias("values")))
-    index = (fingerprints.select("fingerprint", F.explode(F.array(*postings)).alias("posting"))
-             .groupBy("posting.positions", "posting.values")
-             .agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1))
+    return fingerprints.select("fingerprint", F.explode(F.array(*postings)).alias("posting")).select("fingerprint", "posting.*")
+
+
+def fingerprint_links(fingerprints: DataFrame, max_bits: int = MAX_BITS, tallied: int = TALLIED) -> DataFrame:
+    """Links (a, b) that connect all of the distinct ``fingerprint`` values at most ``max_bits`` (up to 6) bits apart."""
+    parts = [tuple(part.tolist()) for part in np.array_split(np.arange(8), max_bits + 2)]
+    # The list is short for its many postings, so all tasks share it.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    index = _postings(fingerprints.select("fingerprint").repartition(tasks), [a + b for a, b in combinations(parts, 2)])
+    key = ["positions", "values"]
+    full = bounded(index.groupBy(key).agg(F.count("*").alias("n")).where(F.col("n") > tallied).select(key))
+    split = _postings(index.join(full, key, "left_semi").select("fingerprint").distinct(), [*combinations(range(8), 8 - max_bits)])
     stars = per_row(_stars(max_bits), "links array<struct<a:long,b:long>>")
-    return index.select(F.explode(stars("members")["links"]).alias("link")).select("link.*")
+    members = [rows.groupBy(key).agg(F.collect_list("fingerprint").alias("members")).where(F.size("members") > 1)
+               for rows in (index.join(full, key, "left_anti"), split)]
+    return members[0].unionByName(members[1]).select(F.explode(stars("members")["links"]).alias("link")).select("link.*")
 
 
 def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
@@ -154,13 +172,13 @@ def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     key = F.col(f"`{doc_id}`")
     least = F.col("component_id").eqNullSafe(key)
     kept = cut_lineage(found.groupBy(doc_id).agg(F.count("*").alias("copies"), F.bool_or(least).alias("least")).where("least"))
-    rows = docs.join(kept.where("copies = 1").select(doc_id), doc_id, "left_semi").select(docs.columns)
+    rows = docs.join(kept.where("copies = 1").select(doc_id), doc_id, "left_semi").select(*map(qcol, docs.columns))
     shared = kept.where(key.isNull() | (F.col("copies") > 1)).select(doc_id)
     if shared.isEmpty():
         return rows
     # An id alone does not tell these rows apart; their fingerprints do.
     make = per_row(lambda: lambda t: (fingerprint(t, shingle_words),), "fingerprint long")
-    unclear = docs.join(shared, doc_id, "left_semi").select(docs.columns).unionByName(docs.where(key.isNull()))
+    unclear = docs.join(shared, doc_id, "left_semi").select(*map(qcol, docs.columns)).unionByName(docs.where(key.isNull()))
     marked = unclear.select(F.struct("*").alias("row"), key.alias("id"), make(text_bytes(text)).alias("made")).select(
         "row", "id", F.lower(F.lpad(F.hex("made.fingerprint"), 16, "0")).alias("fingerprint"))
     chosen = found.where(least).groupBy(key.alias("kept_id"), "component").agg(F.min("fingerprint").alias("kept_fingerprint"))

@@ -58,11 +58,13 @@ def test_groups_equal_all_pairs(spark, monkeypatch):
             centre ^= 3 << 2 * i
             values.append(centre)
     rows = [(v - 2**64 if v >> 63 else v,) for v in values]
-    links = near.fingerprint_links(spark.createDataFrame(rows, "fingerprint long").distinct())
-    got = {r.node: r.component for r in near.components(links).collect()}
-    named = [got.get(v, v) for (v,) in rows]
-    expected = groups(values, 2)
-    assert len({*zip(named, expected)}) == len(set(expected)) == len(set(named))
+    table = spark.createDataFrame(rows, "fingerprint long").distinct()
+    for bits, tallied in ((2, near.TALLIED), (2, 4), (1, 4), (3, 20)):
+        links = near.fingerprint_links(table, bits, tallied)
+        got = {r.node: r.component for r in near.components(links).collect()}
+        named = [got.get(v, v) for (v,) in rows]
+        expected = groups(values, bits)
+        assert len({*zip(named, expected)}) == len(set(expected)) == len(set(named))
 
 
 def test_one_document_of_each_group_stays(spark):
@@ -72,6 +74,7 @@ def test_one_document_of_each_group_stays(spark):
     docs = spark.createDataFrame([(a, b, 1) for a, b in rows], "doc_id long, text string, component_id int")
     found = {r.doc_id: r.component_id for r in near.near_duplicates(docs).where("doc_id is not null").collect()}
     assert found == {5: 2, 2: 2, 7: 7, 9: 8, 8: 8}
+    docs = docs.withColumn("a.b", docs.component_id)
     kept = near.keep_one_per_group(docs)
     assert kept.columns == docs.columns
     assert sorted((r.doc_id or -1, r.text) for r in kept.collect()) == [
