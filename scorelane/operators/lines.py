@@ -82,7 +82,7 @@ def bind_by_position(lines: DataFrame, model: LinearModel) -> DataFrame:
     """
     width = len(model.features)
     parsed = with_fields(lines).where(~F.col("blank"))
-    extra = F.exists(F.slice("fields", width + 1, (1 << 31) - 1), lambda v: v != "")
+    extra = F.size(F.filter("fields", lambda v, i: (i >= width) & (v != ""))) > 0
     head = F.slice("fields", 1, width)
     status = F.when(extra, "too_long").when(any_bad(head), "bad_value").otherwise("ok")
     values = [text.to_float(field_at(F.col("fields"), i + 1)).alias(f.name)
