@@ -140,21 +140,33 @@ def word_tokens(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{Nd}]+"), 0), lambda t: F.lower(t))
 
 
+def term_counts(tokens: Column) -> Column:
+    """token and tf (its occurrences) of each distinct token of an array, in order."""
+
+    def bind(value: Column, body) -> Column:
+        return F.transform(F.array(value), body)[0]  # computes the value once for all its uses
+
+    def starts(found: Column) -> Column:
+        return F.filter(F.transform(found, lambda t, i: F.when((i == 0) | (F.get(found, i - 1) != t), i)), F.isnotnull)
+
+    return bind(F.array_sort(tokens), lambda found: bind(starts(found), lambda at: F.transform(at, lambda i, j: F.struct(
+        F.get(found, i).alias("token"), (F.coalesce(F.get(at, j + 1), F.size(found)) - i).alias("tf")))))
+
+
 def tfidf(docs: DataFrame, key: str, tokens: str, min_df: int = 5, fit_docs: DataFrame | None = None) -> DataFrame:
     """key, token, tf, idf = ln((N + 1) / (df + 1)), tfidf for vocabulary tokens (df >= min_df).
 
-    Document frequencies come from ``fit_docs`` (default: the same documents).
-    Term counts are an aggregate per (document, token); the vocabulary is a
-    table of tokens joined back on the token.
+    Each row is a document. Document frequencies come from ``fit_docs`` (default: the same documents).
+    Terms are counted inside each row; the vocabulary is broadcast if it is small, so the
+    terms of the documents are not shuffled.
     """
     fit = fit_docs if fit_docs is not None else docs
     n_docs = fit.count()
-    fit_terms = fit.select(key, F.explode(tokens).alias("token")).distinct()
-    vocab = (fit_terms.groupBy("token").agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= min_df)
-             .select("token", F.ln(F.lit(float(n_docs + 1)) / (F.col("df") + 1)).alias("idf")))
-    tf = docs.select(key, F.explode(tokens).alias("token")).groupBy(key, "token").agg(F.count(F.lit(1)).alias("tf"))
-    return tf.join(vocab, "token").select(key, "token", F.col("tf").cast("int").alias("tf"), "idf",
-                                          (F.col("tf") * F.col("idf")).alias("tfidf"))
+    vocab = bounded(fit.select(F.explode(F.array_distinct(tokens)).alias("token")).groupBy("token")
+                    .agg(F.count(F.lit(1)).alias("df")).where(F.col("df") >= min_df)
+                    .select("token", F.ln(F.lit(float(n_docs + 1)) / (F.col("df") + 1)).alias("idf")))
+    return docs.select(key, F.inline(term_counts(F.col(tokens)))).join(vocab, "token").select(
+        key, "token", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tfidf"))
 
 
 INTERACTIONS = ("add", "subtract", "multiply", "divide")

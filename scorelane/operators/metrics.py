@@ -5,13 +5,13 @@ medians) need running sums over sorted values; these use a two-level running
 sum instead of a window over a whole group:
 
 1. rows are aggregated per (group, distinct value), combined map-side;
-2. distinct values are placed in ordered range buckets; a window inside each
-   (group, bucket) gives the running sum within the bucket;
-3. per-bucket totals (a small table: groups x buckets) give each bucket's
-   offset by a window over buckets;
-4. offsets are joined back on (group, bucket).
+2. distinct values are sorted into parts of even size that follow each other, with
+   edges sampled from the data; a window inside each (group, part) gives the running
+   sum within the part;
+3. the totals of the parts (a small table) give each part's offset;
+4. offsets are joined back on (group, part).
 
-No group is ever sorted by a single task, whatever its size.
+No group is ever sorted by a single task, whatever its size and its values.
 """
 
 from __future__ import annotations
@@ -21,40 +21,25 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PROBABILITY_BUCKETS = 1024
+from scorelane.operators.positions import ordered_parts
 
-
-def probability_bucket(v: Column, buckets: int = PROBABILITY_BUCKETS) -> Column:
-    """Ordered range bucket for values in [0, 1] (values outside are clipped)."""
-    return F.least(F.greatest(F.floor(v * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
-
-
-def magnitude_bucket(v: Column, per_octave: int = 64) -> Column:
-    """Ordered range bucket for any real value: signed, logarithmic in magnitude."""
-    return (F.signum(v) * F.floor(F.log1p(F.abs(v)) * per_octave)).cast("int")
-
-
-def ordered_cumulative(df: DataFrame, by: Sequence[str], value: str, measures: dict[str, Column],
-                       bucket: Column) -> DataFrame:
+def ordered_cumulative(df: DataFrame, by: Sequence[str], value: str, measures: dict[str, Column]) -> DataFrame:
     """Per group and distinct ``value``: the measures summed at that value, their sums
     over all smaller values (``below_<m>``) and over the whole group (``total_<m>``).
-
-    ``bucket`` must be non-decreasing in ``value``.
     """
     by = list(by)
     names = list(measures)
-    per_value = df.groupBy(*by, value).agg(*[F.sum(c).alias(n) for n, c in measures.items()])
-    per_value = per_value.withColumn("__b", bucket)
-    in_bucket = Window.partitionBy(*by, "__b").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    within = per_value.select("*", *[F.coalesce(F.sum(n).over(in_bucket), F.lit(0)).alias(f"__in_{n}")
+    per_value = ordered_parts(df.groupBy(*by, value).agg(*[F.sum(c).alias(n) for n, c in measures.items()]), [*by, value])
+    in_part = Window.partitionBy(*by, "__part").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    within = per_value.select("*", *[F.coalesce(F.sum(n).over(in_part), F.lit(0)).alias(f"__in_{n}")
                                      for n in names])
-    totals = per_value.groupBy(*by, "__b").agg(*[F.sum(n).alias(f"__t_{n}") for n in names])
-    before = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    totals = per_value.groupBy(*by, "__part").agg(*[F.sum(n).alias(f"__t_{n}") for n in names])
+    before = Window.partitionBy(*by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*by)
-    offsets = totals.select(*by, "__b",
+    offsets = totals.select(*by, "__part",
                             *[F.coalesce(F.sum(f"__t_{n}").over(before), F.lit(0)).alias(f"__o_{n}") for n in names],
                             *[F.sum(f"__t_{n}").over(whole).alias(f"total_{n}") for n in names])
-    joined = within.join(offsets, [*by, "__b"])
+    joined = within.join(offsets, [*by, "__part"])
     return joined.select(*by, value, *names,
                          *[(F.col(f"__o_{n}") + F.col(f"__in_{n}")).alias(f"below_{n}") for n in names],
                          *[F.col(f"total_{n}") for n in names])
@@ -97,8 +82,7 @@ def logloss(df: DataFrame, prob_of_truth: str, by: Sequence[str], eps: float = 1
 def _score_counts(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
     """Positives and negatives per distinct score. Rows without a score count as neither, but keep their group."""
     scored, positive = F.col(score).isNotNull(), F.col(label) == 1
-    return ordered_cumulative(df, by, score, {"pos": (scored & positive).cast("long"), "neg": (scored & ~positive).cast("long")},
-                              F.coalesce(probability_bucket(F.col(score)), F.lit(0)))
+    return ordered_cumulative(df, by, score, {"pos": (scored & positive).cast("long"), "neg": (scored & ~positive).cast("long")})
 
 
 def auc(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
@@ -151,8 +135,7 @@ def exact_median(df: DataFrame, value: str, by: Sequence[str]) -> DataFrame:
 
     Ranks come from the two-level running sum, so no group is buffered whole.
     """
-    c = ordered_cumulative(df.where(F.col(value).isNotNull()), by, value, {"cnt": F.lit(1)},
-                           magnitude_bucket(F.col(value), 256))
+    c = ordered_cumulative(df.where(F.col(value).isNotNull()), by, value, {"cnt": F.lit(1)})
     n = F.col("total_cnt")
     lo_rank = F.floor((n + 1) / 2)
     hi_rank = F.floor(n / 2) + 1
@@ -179,8 +162,7 @@ def relative_error(df: DataFrame, label: str, pred: str, by: Sequence[str]) -> D
 
 
 def _gini_part(df: DataFrame, label: str, order_by: str, by: Sequence[str], tag: str) -> DataFrame:
-    c = ordered_cumulative(df, by, order_by, {"cnt": F.lit(1), "ysum": F.col(label)},
-                           magnitude_bucket(F.col(order_by), 256))
+    c = ordered_cumulative(df, by, order_by, {"cnt": F.lit(1), "ysum": F.col(label)})
     avg_rank = F.col("below_cnt") + (F.col("cnt") + 1) / 2
     return c.groupBy(*by).agg(F.sum(F.col("ysum") * avg_rank).alias(f"yr_{tag}"),
                               F.first("total_cnt").alias(f"n_{tag}"), F.first("total_ysum").alias(f"y_{tag}"))

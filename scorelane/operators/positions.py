@@ -1,9 +1,8 @@
 """Row positions: dense indexes from an explicit order, pairing by position, first row per file.
 
-A DataFrame has no row order, so positions come from an order column. Dense
-indexes are built from ordered range buckets: each bucket is numbered by a
-window over that bucket alone, and a small table of per-bucket counts gives
-the offsets. No window over the data spans the whole table.
+A DataFrame has no row order, so positions come from an order column. The rows
+are sorted in parts that follow each other; a row's position is its place in the
+part plus the rows of all earlier parts. No window over the data spans the whole table.
 """
 
 from __future__ import annotations
@@ -13,38 +12,32 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from scorelane.functions.names import qcol
+from scorelane.session import cut_lineage
 
-def dense_index(df: DataFrame, order: Sequence[str], name: str = "pos", rows_per_bucket: int = 1_000_000,
-                max_buckets: int = 1_000_000) -> DataFrame:
-    """Adds ``name``: 0-based position of each row in ``order`` (which must be unique).
 
-    Rows are placed in ordered range buckets over the first order column
-    (bounds from one min/max/count aggregate, fixed as literals so every use
-    of the plan buckets alike; about ``rows_per_bucket`` rows per bucket).
-    Rows are numbered by a window inside each bucket, and bucket offsets come
-    from a small per-bucket count table.
+def ordered_parts(df: DataFrame, order: Sequence[str], parts: int | None = None) -> DataFrame:
+    """The rows in parts of even size that follow each other in ``order``, each part sorted.
+
+    Adds ``__part`` and ``__row``, the 0-based place in the part. The edges come from a sample of the
+    rows, so values of any type and distribution are spread evenly. The result is checkpointed: a
+    second sample could draw other edges. Without ``parts``, Spark chooses their number by size.
     """
-    first = F.col(order[0])
-    kind = dict(df.dtypes)[order[0]]
-    numeric = kind in ("int", "bigint", "smallint", "tinyint", "double", "float", "timestamp", "date") \
-        or kind.startswith("decimal")
-    bucket = F.lit(0)
-    if numeric:
-        key = first.cast("timestamp").cast("double") if kind in ("timestamp", "date") else first.cast("double")
-        stats = df.agg(F.min(key).alias("lo"), F.max(key).alias("hi"), F.count(F.lit(1)).alias("n")).first()
-        n_buckets = int(min(max(1, stats["n"] // rows_per_bucket), max_buckets))
-        if stats["lo"] is not None and stats["hi"] > stats["lo"] and n_buckets > 1:
-            width = (stats["hi"] - stats["lo"]) / n_buckets
-            bucket = F.least(F.floor((key - F.lit(stats["lo"])) / F.lit(width)), F.lit(n_buckets - 1)).cast("int")
-    staged = df.withColumn("__b", F.coalesce(bucket, F.lit(-1)))
-    counts = staged.groupBy("__b").agg(F.count(F.lit(1)).alias("__n"))
-    before = Window.orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("__b", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
-    in_bucket = Window.partitionBy("__b").orderBy(*order)
-    numbered = staged.withColumn("__rn", F.row_number().over(in_bucket))
-    return (numbered.join(offsets, "__b")
-            .withColumn(name, (F.col("__off") + F.col("__rn") - 1).cast("bigint"))
-            .drop("__b", "__n", "__off", "__rn"))
+    columns = [qcol(c) for c in order]
+    ranged = df.repartitionByRange(parts, *columns) if parts else df.repartitionByRange(*columns)
+    return cut_lineage(ranged.sortWithinPartitions(*columns).withColumn("__part", F.spark_partition_id())
+                       .withColumn("__row", F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)))
+
+
+def dense_index(df: DataFrame, order: Sequence[str], name: str = "pos", parts: int | None = None) -> DataFrame:
+    """Adds ``name``: 0-based position of each row in ``order`` (which must be unique)."""
+    placed = ordered_parts(df, order, parts)
+    before = Window.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each part.
+    offsets = placed.groupBy("__part").agg(F.count("*").alias("__n")).select(
+        "__part", F.coalesce(F.sum("__n").over(before), F.lit(0)).alias("__off"))
+    return (placed.join(F.broadcast(offsets), "__part")
+            .withColumn(name, F.col("__off") + F.col("__row")).drop("__part", "__row", "__off"))
 
 
 def join_by_position(left: DataFrame, left_order: Sequence[str], right: DataFrame, right_order: Sequence[str]

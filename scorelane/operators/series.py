@@ -1,12 +1,9 @@
-"""Previous values per series (lags, trailing windows) without one task per series.
+"""Previous values (lags, trailing windows) and episodes of series, without one task per series.
 
 A plain ``Window.partitionBy(series)`` sends every row of a series to one
 task; a series holding a third of all rows would then be sorted by a single
-task. Instead rows are windowed per (series, time bucket), with buckets sized
-from the data so that groups stay small, and only the first ``k`` rows of each bucket -- the ones whose
-predecessors lie in earlier buckets -- are recomputed over a small table of
-bucket heads and tails (at most ``2k`` rows per bucket). Those few rows are
-joined back by their row key.
+task. Instead, previous values come from rows sorted in parts of even size, where each part
+gets the last rows before it, and episodes from time buckets sized from the data.
 
 The result is exact: for each row, the values of the ``k`` rows immediately
 before it in (order, tie-break key) order within its series.
@@ -14,14 +11,17 @@ before it in (order, tie-break key) order within its series.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from scorelane.operators.keys import one_row_per_key
 from scorelane.functions.dates import utc_date
-from scorelane.operators.joins import bounded
+from scorelane.operators.keys import one_row_per_key
+from scorelane.operators.positions import ordered_parts
 from scorelane.session import cut_lineage
 
 
@@ -37,29 +37,58 @@ def time_bucket(df: DataFrame, series: str, order: str, max_rows: int = 2_000_00
     return F.floor(F.unix_micros(F.col(order).cast("timestamp")) / F.lit(seconds * 1_000_000)).cast("bigint")
 
 
+def _with_previous(codes: np.ndarray, values: pa.Array, skip: int, k: int) -> pa.Array:
+    """For each row after the first ``skip``, the up to ``k`` values before it that have the same code."""
+    n = len(codes)
+    turned = np.r_[True, codes[1:] != codes[:-1]]
+    begin = np.maximum.accumulate(np.where(turned, np.arange(n), 0))[skip:]
+    rows = np.arange(skip, n)
+    first = np.maximum(rows - k, begin)
+    sizes = rows - first
+    ends = sizes.cumsum()
+    taken = np.arange(ends[-1]) - np.repeat(ends - sizes - first, sizes)
+    return pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()),
+                                    pa.StructArray.from_arrays([values.take(pa.array(taken))], ["v"]))
+
+
 def previous_values(df: DataFrame, series: str, order: str, key: str, value: str, k: int,
-                    bucket: Column | None = None, keep: Sequence[str] = (), max_rows: int = 2_000_000) -> DataFrame:
+                    keep: Sequence[str] = (), parts: int | None = None) -> DataFrame:
     """key, ``keep`` columns, and ``prev``: up to ``k`` earlier values (oldest first) as struct(v).
 
-    Null values keep their place (a struct with a null field). ``bucket``
-    defaults to :func:`time_bucket` (days, or shorter spans for hot series).
+    Null values keep their place (a struct with a null field). The rows are sorted once, in parts of
+    even size, and one pass over each part attaches the values. What a part needs from the parts
+    before it are ``k`` rows, which the driver passes on.
     """
-    bucket = bucket if bucket is not None else time_bucket(df, series, order, max_rows)
-    rows = df.select(F.col(series).alias("__s"), F.col(order).alias("__o"), F.col(key).alias("__k"),
-                     F.struct(F.col(value).alias("v")).alias("__v"), bucket.alias("__b"),
-                     *[F.col(c) for c in keep])
-    in_bucket = Window.partitionBy("__s", "__b").orderBy("__o", "__k")
-    ranked = (rows.withColumn("__rn", F.row_number().over(in_bucket))
-              .withColumn("__rd", F.row_number().over(in_bucket.orderBy(F.col("__o").desc(), F.col("__k").desc())))
-              .withColumn("__prev", F.collect_list("__v").over(in_bucket.rowsBetween(-k, -1))))
-    # Heads need predecessors from earlier buckets: recompute them over heads and tails only.
-    edges = ranked.where((F.col("__rn") <= k) | (F.col("__rd") <= k)).select("__s", "__o", "__k", "__v", "__rn")
-    in_series = Window.partitionBy("__s").orderBy("__o", "__k").rowsBetween(-k, -1)
-    heads = bounded(edges.withColumn("__prev2", F.collect_list("__v").over(in_series))
-                    .where(F.col("__rn") <= k).select("__k", "__prev2"))
-    return (ranked.join(heads, "__k", "left")
-            .select(F.col("__k").alias(key), *[F.col(c) for c in keep],
-                    F.when(F.col("__rn") <= k, F.col("__prev2")).otherwise(F.col("__prev")).alias("prev")))
+    rows = ordered_parts(df.select(*dict.fromkeys([series, order, key, value, *keep])), [series, order, key], parts)
+    ends = F.broadcast(rows.groupBy("__part").agg(F.max("__row").alias("__end")))  # one row for each part
+    tails: dict[int, list] = {}
+    for r in rows.select("__part", "__row", F.struct(series, F.col(value).alias("__v")).alias("at")).join(ends, "__part") \
+            .where(F.col("__row") > F.col("__end") - k).orderBy("__part", "__row").collect():
+        tails.setdefault(r["__part"], []).append(r["at"])
+    before, last = {}, []
+    for part in sorted(tails):
+        before[part] = last
+        last = [*last, *tails[part]][-k:]
+    columns = list(dict.fromkeys([key, *keep]))
+
+    def attach(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            now = [batch.column("__s"), batch.column("__v")]
+            if seen is None:
+                carried = before[batch.column("__part")[0].as_py()]
+                seen = [pa.array([r[i] for r in carried], c.type) for i, c in enumerate(now)]
+            names, values = (pa.concat_arrays(pair) for pair in zip(seen, now))
+            codes = names.dictionary_encode(null_encoding="encode").indices.to_numpy()
+            prev = _with_previous(codes, values, len(seen[0]), k)
+            yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in columns], prev], [*columns, "prev"])
+            seen = [names[-k:], values[-k:]]
+
+    prev = T.ArrayType(T.StructType([T.StructField("v", rows.schema[value].dataType)]))
+    out = T.StructType([*[rows.schema[c] for c in columns], T.StructField("prev", prev)])
+    return rows.select(*columns, F.col(series).alias("__s"), F.col(value).alias("__v"), "__part").mapInArrow(attach, out)
 
 
 def episodes(df: DataFrame, series: str, order: str, key: str, flag: str, measure: str,

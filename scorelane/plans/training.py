@@ -11,7 +11,6 @@ from functools import reduce
 import numpy as np
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from scorelane.functions.dates import utc_date, utc_time
 from scorelane.functions.text import normalize_missing, to_double
-from scorelane.operators import explain, keys, metrics, scorers, series, training, trees
+from scorelane.operators import clusters, explain, keys, metrics, scorers, series, training, trees
 from scorelane.operators.conformance import seeded_split
 from scorelane.plans import features as feature_jobs
 from scorelane.plans.readings import CHANNELS, readings
@@ -214,29 +213,15 @@ def _distances(zcols: list[str], centres: list[list[float]]) -> list[Column]:
             for c in centres]
 
 
-def cluster_distance_features(spark: SparkSession, base: str, k: int = 8, seeds: tuple[int, ...] = (1, 2, 3)) -> DataFrame:
+def cluster_distance_features(spark: SparkSession, base: str, k: int = 8) -> DataFrame:
     """Cluster id, distance to each of k centres and the cluster's share of class-3 readings.
 
-    MLlib k-means (k-means|| starts) runs from several seeds concurrently, each
-    until no centre moves (so every centre is the mean of its readings and
-    every reading sits at its nearest centre); the run with the smallest sum
-    of squared distances wins. The final assignment and distances are one
-    projection with the k centres as literals.
+    Every centre is the mean of its readings and every reading sits at its nearest centre. The
+    final assignment and distances are one projection with the k centres as literals.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
     data, zcols = standardized_channels(spark, base, ["cool_cond"])
     data = data.persist()
-    vec = VectorAssembler(inputCols=zcols, outputCol="v").transform(data).select("v").persist()
-
-    def fit(seed: int):
-        return KMeans(k=k, featuresCol="v", seed=seed, maxIter=(1 << 31) - 1, tol=1e-12, initSteps=5).fit(vec)
-
-    with ThreadPoolExecutor(len(seeds)) as pool:
-        fitted = list(pool.map(fit, seeds))
-    vec.unpersist()
-    best_model = min(fitted, key=lambda m: m.summary.trainingCost)
-    centres = [list(map(float, c)) for c in best_model.clusterCenters()]
+    centres = clusters.kmeans(data, zcols, k).tolist()
     d = _distances(zcols, centres)
     best = F.array_min(F.array(*[F.struct(x.alias("d"), F.lit(j).alias("j")) for j, x in enumerate(d)]))["j"]
     out = data.select("reading_id", "cool_cond", best.cast("int").alias("cluster_id"),

@@ -10,8 +10,8 @@ from scorelane.operators import keys, series
 from scorelane.operators.merge import update_by_key
 
 
-@pytest.mark.parametrize("max_rows", [2_000_000, 5])
-def test_previous_values_match_brute_force_across_buckets(spark, max_rows):
+@pytest.mark.parametrize("parts", [None, 7, 300])
+def test_previous_values_match_brute_force_across_parts(spark, parts):
     # made-up readings: one hot series and a few small ones over twenty days
     rnd = random.Random(5)
     start = dt.datetime(2026, 1, 1)
@@ -22,7 +22,7 @@ def test_previous_values_match_brute_force_across_buckets(spark, max_rows):
         x = None if rnd.random() < 0.1 else float(rnd.randint(0, 50))
         rows.append((i, rig, ts, x))
     df = spark.createDataFrame(rows, "id long, rig string, ts timestamp, x double")
-    prev = series.previous_values(df, "rig", "ts", "id", "x", 5, max_rows=max_rows)
+    prev = series.previous_values(df, "rig", "ts", "id", "x", 5, parts=parts)
     stats = prev.select("id", series.lag(F.col("prev"), 1).alias("lag1"), series.lag(F.col("prev"), 2).alias("lag2"),
                         *series.trailing_stats(F.col("prev")))
     got = {r["id"]: r for r in stats.collect()}

@@ -81,3 +81,18 @@ def test_score_lines_carry_their_label(spark, tmp_path):
     files.write_score_lines(lines, str(tmp_path / "lines"), prefix="cooler> ")
     back = sorted(r["value"] for r in spark.read.text(str(tmp_path / "lines")).collect())
     assert back == ["cooler> 0.25,0.75", "cooler> 1,0"]
+
+
+def test_parts_are_even_whatever_the_values(spark):
+    # made-up scores close to zero, and the same as text
+    rows = spark.range(40_000).select(F.pow(F.lit(0.5), F.col("id") / 1000).alias("score"), "id")
+    for order in (rows, rows.select(F.concat(F.lit("row "), F.lpad("id", 8, "0")).alias("score"), "id")):
+        sizes = [r["count"] for r in positions.ordered_parts(order, ["score"], 8).groupBy("__part").count().collect()]
+        assert len(sizes) == 8 and max(sizes) < 2 * 40_000 / 8
+
+
+def test_positions_follow_a_text_column(spark):
+    names = [f"name {i * 7919 % 1000:04d}" for i in range(1000)]
+    df = spark.createDataFrame([(n,) for n in names] + [(None,)], "name string")
+    got = {r["name"]: r["pos"] for r in positions.dense_index(df, ["name"], parts=6).collect()}
+    assert got == {n: i for i, n in enumerate([None, *sorted(names)])}
