@@ -8,6 +8,6 @@ data work that surrounds a deployed model: splitting, profiling, feature
 engineering, training, evaluation metrics and explanations.
 """
 
-from scorelane.models import Feature, LinearModel, load_model, load_models
+from scorelane.models import Feature, LinearModel, load_model
 
-__all__ = ["Feature", "LinearModel", "load_model", "load_models"]
+__all__ = ["Feature", "LinearModel", "load_model"]

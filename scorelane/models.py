@@ -212,11 +212,3 @@ def load_model(specs: DataFrame, name: str, status: str | None = "active",
     if len(rows) != 1:
         raise ValueError(f"expected one model {name!r} (status={status}, version={version}), found {len(rows)}")
     return _model(rows[0])
-
-
-def load_models(specs: DataFrame, limit: int = 10_000) -> list[LinearModel]:
-    """All model rows of a model catalogue (bounded: a catalogue, not data)."""
-    rows = _with_micros(specs).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"model catalogue holds more than {limit} rows")
-    return [_model(r) for r in rows]
