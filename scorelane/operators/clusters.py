@@ -32,19 +32,35 @@ def coreset(df: DataFrame, columns: Sequence[str], rows: int = CORESET_ROWS, see
 
 def nearest(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number of the nearest centre of each point (the first of equal ones), and the squared distance."""
-    squares = np.stack([((points - c) ** 2).sum(axis=1) for c in centres], axis=1)
-    found = squares.argmin(axis=1)
-    return found, squares[np.arange(len(points)), found]
+    # The squared distances less each point's own square, which all centres share.
+    found = ((centres**2).sum(axis=1) - 2 * points @ centres.T).argmin(axis=1)
+    return found, ((points - centres[found]) ** 2).sum(axis=1)
 
 
-def starting_centres(points: np.ndarray, weights: np.ndarray, k: int, tries: int = 8, passes: int = 200) -> np.ndarray:
-    """The best centres of ``tries`` runs on the weighted points.
+def _settled(points: np.ndarray, weights: np.ndarray, centres: np.ndarray, passes: int) -> tuple[np.ndarray, float]:
+    """The centres after at most ``passes`` moves to the means of their points, and the last sum of squares."""
+    before = None
+    for _ in range(passes):
+        found, squares = nearest(points, centres)
+        if before is not None and (found == before).all():
+            break
+        mass = np.bincount(found, weights, len(centres))
+        sums = np.stack([np.bincount(found, weights * x, len(centres)) for x in points.T], axis=1)
+        centres = np.where(mass[:, None] > 0, sums / np.maximum(mass, 1e-300)[:, None], centres)
+        before = found
+    return centres, float(weights @ squares)
+
+
+def starting_centres(points: np.ndarray, weights: np.ndarray, k: int, tries: int = 8) -> np.ndarray:
+    """Centres of the weighted points: the best of ``tries`` short runs, continued until it settles.
 
     Each run starts from points that lie far apart: of a few drawn by their squared distance to the
     centres so far, the one that lowers the sum of squares most is the next centre.
     """
-    best, least = np.zeros((k, points.shape[1])), np.inf
-    for seed in range(tries if len(points) else 0):
+    if not len(points):
+        return np.zeros((k, points.shape[1]))
+    runs = []
+    for seed in range(tries):
         rng = np.random.default_rng(seed)
         centres = points[rng.choice(len(points), 1, p=weights / weights.sum())]
         left = nearest(points, centres)[1]
@@ -54,19 +70,8 @@ def starting_centres(points: np.ndarray, weights: np.ndarray, k: int, tries: int
             lowered = [np.minimum(left, ((points - c) ** 2).sum(axis=1)) for c in drawn]
             chosen = int(np.argmin([weights @ x for x in lowered]))
             centres, left = np.vstack([centres, drawn[chosen]]), lowered[chosen]
-        before = None
-        for _ in range(passes):
-            found, squares = nearest(points, centres)
-            if before is not None and (found == before).all():
-                break
-            mass = np.bincount(found, weights, k)
-            sums = np.stack([np.bincount(found, weights * x, k) for x in points.T], axis=1)
-            centres = np.where(mass[:, None] > 0, sums / np.maximum(mass, 1e-300)[:, None], centres)
-            before = found
-        cost = float(weights @ squares)
-        if cost < least:
-            best, least = centres, cost
-    return best
+        runs.append(_settled(points, weights, centres, 20))
+    return _settled(points, weights, min(runs, key=lambda run: run[1])[0], 500)[0]
 
 
 def kmeans(df: DataFrame, columns: Sequence[str], k: int, rows: int = CORESET_ROWS) -> np.ndarray:
