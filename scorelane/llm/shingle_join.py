@@ -19,6 +19,7 @@ compared by 64-bit hashes, sets by 128-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from zlib import compress, decompress
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ import xxhash
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from scorelane.llm.components import components
 from scorelane.llm.texts import ROWS, per_row, spaced_words, text_bytes
@@ -39,6 +41,8 @@ PERCENT = 90
 BUCKETS, BLOCKS = 1 << 18, 16
 # Hashes of words, or of sets, that a task remembers.
 REMEMBERED = 500_000
+# Columns of the first pass: a document's set, or a block of a task's counts.
+NAMED = ["id", "n", "high", "low", "part", "block", "counts"]
 
 # The set that most documents have leads a block: near copies mostly stem from it. Others take turns.
 LEADING = "struct(-copies, xxhash64(token, node))"
@@ -86,31 +90,39 @@ def _sets(size: int) -> Callable[[], Callable[[bytes], tuple]]:
     return make
 
 
-def _counts(size: int) -> Callable[[Batches], Batches]:
+def _named_and_counted(size: int) -> Callable[[Batches], Batches]:
+    """The size and name of every document's set, then in how many of the task's sets a shingle of each bucket is."""
+
     def run(batches: Batches) -> Batches:
-        words, total = _Words(), np.zeros(BUCKETS, np.int64)
+        words, total, ids = _Words(), np.zeros(BUCKETS, np.int64), None
         for batch in batches:
+            ids = batch.schema.field(0).type
             for start in range(0, len(batch), ROWS):
-                found = np.concatenate([shingle_set(t, size, words) for t in batch.column(0).slice(start, ROWS).to_pylist()])
-                total += np.bincount((found % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
-        task = TaskContext.get().partitionId()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([task % 64] * BLOCKS), pa.array(range(BLOCKS)), pa.array([x.tobytes() for x in np.split(total, BLOCKS)])],
-            ["part", "block", "counts"])
+                rows = batch.slice(start, ROWS)
+                sets = [shingle_set(t, size, words) for t in rows.column(1).to_pylist()]
+                total += np.bincount((np.concatenate(sets) % np.uint64(BUCKETS)).astype(np.int64), minlength=BUCKETS)
+                high, low = np.array([_name(s) for s in sets]).T
+                yield pa.RecordBatch.from_arrays(
+                    [rows.column(0), *(pa.array(np.ascontiguousarray(x)) for x in (np.array([*map(len, sets)]), high, low)),
+                     *(pa.nulls(len(sets), t) for t in (pa.int64(), pa.int64(), pa.binary()))], NAMED)
+        if ids is not None:
+            yield pa.RecordBatch.from_arrays(
+                [pa.nulls(BLOCKS, ids), *[pa.nulls(BLOCKS, pa.int64())] * 3, pa.array([TaskContext.get().partitionId() % 64] * BLOCKS),
+                 pa.array(range(BLOCKS)), pa.array([compress(x.tobytes(), 1) for x in np.split(total, BLOCKS)])], NAMED)
 
     return run
 
 
 def _summed(key: tuple, rows: pa.Table) -> pa.Table:
-    total = sum(np.frombuffer(x, np.int64) for x in rows["counts"].to_pylist())
-    return pa.table({"part": [0], "block": [key[-1].as_py()], "counts": [total.tobytes()]})
+    total = sum(np.frombuffer(decompress(x), np.int64) for x in rows["counts"].to_pylist())
+    return pa.table({"part": [0], "block": [key[-1].as_py()], "counts": [compress(total.tobytes(), 1)]})
 
 
-def shingle_counts(texts: DataFrame, size: int) -> np.ndarray:
-    """How many texts hold a shingle of each bucket; a table of fixed size, summed over all tasks."""
-    rows = texts.mapInArrow(_counts(size), kind := "part long, block long, counts binary")
+def shingle_counts(rows: DataFrame) -> np.ndarray:
+    """In how many texts a shingle of each bucket is: the sums of all tasks' ``rows``, a table of fixed size."""
+    kind = "part long, block long, counts binary"
     rows = rows.groupBy("part", "block").applyInArrow(_summed, kind).groupBy("block").applyInArrow(_summed, kind)
-    blocks = {r.block: np.frombuffer(r.counts, np.int64) for r in rows.collect()}
+    blocks = {r.block: np.frombuffer(decompress(r.counts), np.int64) for r in rows.collect()}
     return np.concatenate([blocks[i] for i in range(BLOCKS)]) if blocks else np.zeros(BUCKETS, np.int64)
 
 
@@ -254,11 +266,9 @@ def _other_pairs(index: DataFrame, groups: DataFrame, compared: DataFrame, perce
     return found.join(compared, ["a", "b"], "left_anti")
 
 
-def _similar_sets(docs: DataFrame, sets: DataFrame, size: int, percent: int) -> DataFrame:
+def _similar_sets(docs: DataFrame, sets: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
     """(high, low, component): the ``sets`` (high, low, least, copies) of ``docs`` (id, text) that are similar to others."""
-    texts = docs.select("text")
-    counts = shingle_counts(texts, size)
-    entries = texts.mapInArrow(_rarest(size, percent, counts), "token long, place long, n long, high long, low long")
+    entries = docs.select("text").mapInArrow(_rarest(size, percent, counts), "token long, place long, n long, high long, low long")
     with staged(entries, "shingle-index") as entries:
         # Lists of one set only; two sets with one half of their names in common are not told apart here alone.
         lists = entries.groupBy("token").agg(F.min("low").alias("least"), F.max("low").alias("most")).where("least != most")
@@ -286,10 +296,13 @@ def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text
     shingle. A document without words has no shingles and no links. Repeated rows stay repeated.
     """
     docs = docs.select(F.col(f"`{doc_id}`").alias("id"), text_bytes(text).alias("text"))
-    make = per_row(_sets(shingle_words), "n long, high long, low long")
-    rows = cut_lineage(docs.select("id", make("text").alias("made")).select("id", "made.*"))
+    kind = T.StructType([T.StructField("id", docs.schema["id"].dataType), *T.StructType.fromDDL(
+        "n long, high long, low long, part long, block long, counts binary").fields])
+    found = cut_lineage(docs.mapInArrow(_named_and_counted(shingle_words), kind))
+    rows = found.where("counts is null").select("id", "n", "high", "low")
+    counts = shingle_counts(found.where("counts is not null").select("part", "block", "counts"))
     sets = cut_lineage(rows.where("n > 0").groupBy("high", "low").agg(F.min("id").alias("least"), F.count("*").alias("copies")))
-    similar = _similar_sets(docs, sets, shingle_words, percent)
+    similar = _similar_sets(docs, sets, counts, shingle_words, percent)
     sets = cut_lineage(sets.join(similar, ["high", "low"], "left").where("copies > 1 or component is not null"))
     groups = sets.where("component is not null").groupBy("component").agg(F.min("least").alias("group_least"))
     known = bounded(sets.join(groups, "component", "left").select(
