@@ -19,6 +19,7 @@ compared by 64-bit hashes, sets by 128-bit hashes.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from zlib import compress, decompress
 
 import numpy as np
@@ -243,16 +244,19 @@ def _pairs(met: DataFrame) -> DataFrame:
         F.col("p.node").alias("a"), F.col("q.node").alias("b"), F.col("p.n").alias("na"), F.col("q.n").alias("nb")).distinct()
 
 
-def _other_pairs(index: DataFrame, groups: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
-    """Pairs that the leaders left open: of different groups, and not ruled out by what both share with a leader."""
+def _led(index: DataFrame, groups: DataFrame, compared: DataFrame) -> DataFrame:
+    """``index`` with each set's component, its block's leader, and how many shingles it shares with that."""
     both = compared.select("a", "b", "shared").unionByName(
         compared.select(F.col("b").alias("a"), F.col("a").alias("b"), "shared"))
     leader = index.groupBy("token", "band").agg(F.min_by("node", F.expr(LEADING)).alias("leader"))
-    known = (index.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-             .join(leader, ["token", "band"])
-             .join(both.select(F.col("a").alias("node"), F.col("b").alias("leader"), "shared"), ["node", "leader"], "left")
-             .withColumn("shared", F.when(F.col("node") == F.col("leader"), F.col("n")).otherwise(F.col("shared"))))
-    known = cut_lineage(known)
+    return (index.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+            .join(leader, ["token", "band"])
+            .join(both.select(F.col("a").alias("node"), F.col("b").alias("leader"), "shared"), ["node", "leader"], "left")
+            .withColumn("shared", F.when(F.col("node") == F.col("leader"), F.col("n")).otherwise(F.col("shared"))))
+
+
+def _other_pairs(known: DataFrame, compared: DataFrame, percent: int) -> DataFrame:
+    """Pairs that the leaders left open: of different groups, and not ruled out by what both share with a leader."""
     # A pair of two groups has a side outside the group of a leader, which is the largest in a list of near copies.
     main = known.groupBy("token").agg(
         F.min("component").alias("least"), F.max("component").alias("most"),
@@ -269,21 +273,25 @@ def _other_pairs(index: DataFrame, groups: DataFrame, compared: DataFrame, perce
 def _similar_sets(docs: DataFrame, sets: DataFrame, counts: np.ndarray, size: int, percent: int) -> DataFrame:
     """(high, low, component): the ``sets`` (high, low, least, copies) of ``docs`` (id, text) that are similar to others."""
     entries = docs.select("text").mapInArrow(_rarest(size, percent, counts), "token long, place long, n long, high long, low long")
-    with staged(entries, "shingle-index") as entries:
-        # Lists of one set only; two sets with one half of their names in common are not told apart here alone.
-        lists = entries.groupBy("token").agg(F.min("low").alias("least"), F.max("low").alias("most")).where("least != most")
-        index = cut_lineage(entries.join(lists.select("token"), "token", "left_semi").dropDuplicates(["token", "high", "low"]))
-    sets = cut_lineage(index.select("high", "low").distinct().join(sets, ["high", "low"]).withColumn("node", F.monotonically_increasing_id()))
-    index = cut_lineage(index.join(sets, ["high", "low"]).select(
-        "token", "place", "n", "node", "copies", _band(F.col("n"), percent).alias("band")))
-    compare = _Comparison(docs, sets, index, size, percent)
-
-    similar = F.col("shared") >= _needed(F.col("na"), F.col("nb"), percent)
-    first = compare(_leader_pairs(index, percent))
-    links = first.where(similar).select("a", "b")
-    rest = compare(_other_pairs(index, components(links), first, percent))
-    groups = components(links.unionByName(rest.where(similar).select("a", "b")))
-    return groups.join(sets, "node").select("high", "low", "component")
+    with ExitStack() as files:
+        with staged(entries, "shingles") as entries:
+            # Lists of one set only; two sets with one half of their names in common are not told apart here alone.
+            lists = entries.groupBy("token").agg(F.min("low").alias("least"), F.max("low").alias("most")).where("least != most")
+            shared = files.enter_context(staged(
+                entries.join(lists.select("token"), "token", "left_semi").dropDuplicates(["token", "high", "low"]), "shared-shingles"))
+        sets = cut_lineage(shared.select("high", "low").distinct().join(sets, ["high", "low"])
+                           .withColumn("node", F.monotonically_increasing_id()))
+        index = files.enter_context(staged(shared.join(sets, ["high", "low"]).select(
+            "token", "place", "n", "node", "copies", _band(F.col("n"), percent).alias("band")), "shingle-index"))
+        compare = _Comparison(docs, sets, index, size, percent)
+
+        similar = F.col("shared") >= _needed(F.col("na"), F.col("nb"), percent)
+        first = compare(_leader_pairs(index, percent))
+        links = first.where(similar).select("a", "b")
+        with staged(_led(index, components(links), first), "led-index") as known:
+            rest = compare(_other_pairs(known, first, percent))
+        groups = components(links.unionByName(rest.where(similar).select("a", "b")))
+        return groups.join(sets, "node").select("high", "low", "component")
 
 
 def similar_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", shingle_words: int = SHINGLE_WORDS,
