@@ -87,3 +87,18 @@ def test_realtime_stream_first_row_mode(spark, tmp_path):
     got = sorted((r["file_path"].rsplit("/", 1)[-1], r["line_no"]) for r in spark.read.parquet(f"{out}/scores").collect())
     # The first row of the second file holds no number, so nothing of that file is scored.
     assert got == [("one.csv", 1)]
+
+
+def test_small_files_share_batches_and_tasks(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    for i in range(300):
+        (landing / f"{i}.csv").write_text(f"{i}\n")
+    seen = []
+    name = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(name)
+    streams.run(streams.line_stream(spark, str(landing)),
+                lambda batch, _: seen.append((batch.count(), batch.rdd.getNumPartitions())), str(tmp_path / "ckpt"))
+    # By default Spark reads no more than 32 small files in a task.
+    assert [n for n, _ in seen] == [300] and seen[0][1] < 300 / 32
+    assert spark.conf.get(name) == before
