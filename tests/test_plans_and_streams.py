@@ -102,3 +102,18 @@ def test_small_files_share_batches_and_tasks(spark, tmp_path):
     # By default Spark reads no more than 32 small files in a task.
     assert [n for n, _ in seen] == [300] and seen[0][1] < 300 / 32
     assert spark.conf.get(name) == before
+
+
+def test_seen_paths_are_kept_in_few_parts(spark, tmp_path):
+    schema = "file_path string, layout string"
+    spark.createDataFrame([(f"{i}.csv", "batch") for i in range(50)], schema).write.parquet(str(tmp_path / "listing"))
+    name, parts = "spark.sql.shuffle.partitions", []
+    before = spark.conf.get(name)
+    spark.conf.set(name, "40")
+    try:
+        streams.run(streams.new_paths(spark.readStream.schema(schema).parquet(str(tmp_path / "listing"))),
+                    lambda batch, _: parts.append((batch.rdd.getNumPartitions(), batch.count())), str(tmp_path / "ckpt"))
+        assert spark.conf.get(name) == "40"
+    finally:
+        spark.conf.set(name, before)
+    assert (streams.STATE_PARTS, 50) in parts and max(parts)[0] == streams.STATE_PARTS
