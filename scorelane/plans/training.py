@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, CountVectorizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from scorelane.functions.dates import utc_date, utc_time
@@ -208,24 +208,14 @@ def standardized_channels(spark: SparkSession, base: str, extra: list[str]) -> t
     return rows.select("reading_id", *extra, *z), [f"z_{c}" for c in CHANNELS]
 
 
-def _distances(zcols: list[str], centres: list[list[float]]) -> list[Column]:
-    return [F.sqrt(sum((F.col(z) - F.lit(float(c[i]))) ** 2 for i, z in enumerate(zcols)))
-            for c in centres]
-
-
 def cluster_distance_features(spark: SparkSession, base: str, k: int = 8) -> DataFrame:
     """Cluster id, distance to each of k centres and the cluster's share of class-3 readings.
 
-    Every centre is the mean of its readings and every reading sits at its nearest centre. The
-    final assignment and distances are one projection with the k centres as literals.
+    Every centre is the mean of its readings and every reading sits at its nearest centre.
     """
     data, zcols = standardized_channels(spark, base, ["cool_cond"])
     data = data.persist()
-    centres = clusters.kmeans(data, zcols, k).tolist()
-    d = _distances(zcols, centres)
-    best = F.array_min(F.array(*[F.struct(x.alias("d"), F.lit(j).alias("j")) for j, x in enumerate(d)]))["j"]
-    out = data.select("reading_id", "cool_cond", best.cast("int").alias("cluster_id"),
-                      *[x.alias(f"dist_{j}") for j, x in enumerate(d)])
+    out = clusters.with_distances(data, zcols, clusters.kmeans(data, zcols, k))
     te = out.groupBy("cluster_id").agg(
         F.try_divide(F.count(F.when(F.col("cool_cond") == 3, 1)).cast("double"),
                      F.count("cool_cond").cast("double")).alias("cluster_te"))

@@ -23,6 +23,30 @@ def test_centres_are_a_fixed_point_near_the_best_cost(spark):
         assert squares.sum() <= 1.05 * min(others)
 
 
+def test_few_passes_settle_an_even_cloud(spark):
+    # Without gaps between clusters, centres creep: moving them once in a pass takes over a hundred passes.
+    cloud = spark.range(0, 200_000, 1, 4).select(F.rand(1).alias("a"), F.rand(2).alias("b"))
+    df = cloud.select(*[((F.col(c) - 0.5) * 12**0.5).alias(c) for c in ("a", "b")]).persist()
+    context = spark.sparkContext
+    context.setJobGroup("passes", "k-means")
+    try:
+        centres = clusters.kmeans(df, ["a", "b"], 8)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup("passes")) <= 20
+    points = df.toPandas().to_numpy()
+    found = clusters.nearest(points, centres)[0]
+    assert np.allclose(centres, [points[found == j].mean(0) for j in range(8)], atol=1e-9)
+    df.unpersist()
+
+
+def test_distances_to_each_centre(spark):
+    df = spark.createDataFrame([(1, 0.0, 0.0), (2, 3.0, 4.0)], "id int, a double, b double")
+    got = clusters.with_distances(df, ["a", "b"], np.array([[3.0, 4.0], [0.0, 1.0]]))
+    assert got.columns == ["id", "cluster_id", "dist_0", "dist_1"]
+    assert sorted(map(tuple, got.collect())) == [(1, 1, 5.0, 1.0), (2, 0, 0.0, 18**0.5)]
+
+
 def test_clusters_of_few_or_no_rows(spark):
     same = spark.createDataFrame([(1.0, 2.0)] * 4 + [(-4.0, -8.0)], "a double, b double")
     centres = clusters.kmeans(same, ["a", "b"], 4)
