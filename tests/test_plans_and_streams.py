@@ -89,6 +89,26 @@ def test_realtime_stream_first_row_mode(spark, tmp_path):
     assert got == [("one.csv", 1)]
 
 
+def test_attributes_are_taken_from_the_kept_scores(spark):
+    from scorelane.models import Feature, LinearModel
+
+    # a made-up two-feature model and made-up files: a good one, one with a bad value, one without lines
+    model = LinearModel("m", "t", 1, "active", 0, "logistic", "y",
+                        (Feature("a", "Float32", 0.0, 0.0, None, (0.5,)), Feature("b", "Float32", 0.0, 0.0, None, (-0.5,))),
+                        ("y.0", "y.1"), (0.0,)).check()
+    lines = spark.createDataFrame([("good.csv", 1, "b,a"), ("good.csv", 2, "1,1"), ("good.csv", 3, "1,2"),
+                                   ("bad.csv", 1, "a,b"), ("bad.csv", 2, "1,x")], "file_path string, line_no int, line string")
+    paths = spark.createDataFrame([("good.csv",), ("bad.csv",), ("empty.csv",)], "file_path string")
+    scores, attributes = streams.file_attributes(lines, paths, model)
+    got = {r["file_path"]: tuple(r)[1:] for r in attributes.collect()}
+    assert got == {"good.csv": ("success", 2, "m", 0.5, 0.5), "bad.csv": ("failure", 0, "m", None, None),
+                   "empty.csv": ("success", 0, "m", None, None)}
+    # Lines are parsed by a generator: a plan with one would parse and score them again.
+    assert "Generate" not in attributes._jdf.queryExecution().executedPlan().toString()
+    assert "InMemoryTableScan" in scores.groupBy().count()._jdf.queryExecution().executedPlan().toString()
+    scores.unpersist()
+
+
 def test_small_files_share_batches_and_tasks(spark, tmp_path):
     landing = tmp_path / "landing"
     landing.mkdir()
